@@ -25,12 +25,12 @@ def parse_location(c: Column) -> Column:
         .otherwise(F.lit("invalid"))
     )
     lat = (
-        F.when(kind == "array", variant_number(F.try_variant_get(v, "$[0]")))
-        .when(kind == "object", variant_number(F.try_variant_get(v, "$.lat")))
+        F.when(kind == "array", variant_number(F.try_variant_get(v, "$[0]", "variant")))
+        .when(kind == "object", variant_number(F.try_variant_get(v, "$.lat", "variant")))
     )
     lon = (
-        F.when(kind == "array", variant_number(F.try_variant_get(v, "$[1]")))
-        .when(kind == "object", variant_number(F.try_variant_get(v, "$.lon")))
+        F.when(kind == "array", variant_number(F.try_variant_get(v, "$[1]", "variant")))
+        .when(kind == "object", variant_number(F.try_variant_get(v, "$.lon", "variant")))
     )
     return F.struct(form.alias("form"), lat.alias("lat"), lon.alias("lon"))
 

@@ -20,7 +20,7 @@ def strict_json(c: Column) -> Column:
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
     values = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.array_size(values) == 1, F.try_variant_get(wrapped, "$[0]"))
+    return F.when(F.array_size(values) == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def variant_kind(v: Column) -> Column:
@@ -40,7 +40,7 @@ def variant_kind(v: Column) -> Column:
 
 def variant_string(v: Column, path: str) -> Column:
     """String at ``path`` only when the value there is a JSON string."""
-    x = F.try_variant_get(v, path)
+    x = F.try_variant_get(v, path, "variant")
     return F.when(variant_kind(x) == "string", F.try_variant_get(x, "$", "string"))
 
 
