@@ -7,6 +7,7 @@ from difflib import SequenceMatcher
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _ratio(a, b):
@@ -29,8 +30,8 @@ def _ratio_arrays(a: pd.Series, names: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-_ratio_udf = F.pandas_udf(_ratio_series, "double")
-_ratio_array_udf = F.pandas_udf(_ratio_arrays, "array<double>")
+_ratio_udf = F.pandas_udf(_ratio_series, T.DoubleType())
+_ratio_array_udf = F.pandas_udf(_ratio_arrays, T.ArrayType(T.DoubleType()))
 
 
 def ratcliff_obershelp(a: Column, b: Column) -> Column:

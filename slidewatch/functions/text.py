@@ -7,6 +7,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slidewatch.schemas import GENERIC_PLACE_WORDS
 
@@ -56,7 +57,7 @@ def _unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda x: html.unescape(x) if isinstance(x, str) and "&" in x else x)
 
 
-_html_unescape = F.pandas_udf(_unescape, "string")
+_html_unescape = F.pandas_udf(_unescape, T.StringType())
 
 
 def unescape_html(c: Column) -> Column:

@@ -120,11 +120,17 @@ def reply_per_query(replies: DataFrame) -> DataFrame:
 
 
 def geocode_mentions(articles: DataFrame, replies: DataFrame, keep: tuple[str, ...] = ("link",),
-                     rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                     rows_per_task: int = ROWS_PER_TASK, pending_only: bool = False) -> DataFrame:
     """Confirmed mentions with the best coordinates of the latest status-200 reply for
     their address: ok; empty when that reply has no items; error when no 200 reply
-    exists (kept apart from empty so errors can be retried)."""
+    exists (kept apart from empty so errors can be retried).
+
+    With ``pending_only`` mentions that already hold a stored location are skipped
+    before the lookup.
+    """
     m = mentions_with_query(articles, keep=keep)
+    if pending_only:
+        m = m.where(F.col("location").isNull())
     per_query = reply_per_query(replies)
     joined = skew_join(m, per_query, ["query"], how="left", rows_per_task=rows_per_task)
     return joined.select(
