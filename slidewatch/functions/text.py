@@ -57,7 +57,12 @@ def _unescape(s: pd.Series) -> pd.Series:
     return s.map(lambda x: html.unescape(x) if isinstance(x, str) and "&" in x else x)
 
 
+def _unescape_or_null(s: pd.Series) -> pd.Series:
+    return _unescape(s).map(lambda x: None if x == "" else x)
+
+
 _html_unescape = F.pandas_udf(_unescape, T.StringType())
+_html_unescape_or_null = F.pandas_udf(_unescape_or_null, T.StringType())
 
 
 def unescape_html(c: Column) -> Column:
@@ -69,6 +74,11 @@ def unescape_html(c: Column) -> Column:
     return _html_unescape(c)
 
 
+def unescape_html_or_null(c: Column) -> Column:
+    """``unescape_html``, with '' returned as null."""
+    return _html_unescape_or_null(c)
+
+
 LATIN1_ONLY = r"^[\x00-\xff]*[\x80-\xff][\x00-\xff]*$"
 
 

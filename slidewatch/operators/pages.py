@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slidewatch.functions.text import unescape_html
+from slidewatch.functions.text import unescape_html, unescape_html_or_null
+from slidewatch.operators import spread
 from slidewatch.schemas import CONSENT_PAGE
 
 # Script and style elements and comments carry no text (and may hold a literal "</p>").
@@ -39,17 +40,22 @@ def paragraphs(html: Column) -> Column:
 def paragraph_text_of(html: Column) -> Column:
     """Concatenation of ' ' + text of every paragraph, entities decoded once and CR/LF
     turned into spaces. No paragraph gives ''. ' a b c' for '<p>a\\nb</p><p><b>c</b></p>'."""
-    joined = F.array_join(F.transform(paragraphs(html), lambda x: F.concat(F.lit(" "), x)), "")
+    return joined_paragraph_text(paragraphs(html))
+
+
+def joined_paragraph_text(paras: Column) -> Column:
+    joined = F.array_join(F.transform(paras, lambda x: F.concat(F.lit(" "), x)), "")
     return F.translate(unescape_html(joined), "\r\n", "  ")
 
 
 def paragraph_text(pages: DataFrame) -> DataFrame:
     """Paragraph text of each page fetch with status 200 and a body."""
-    ok = pages.where((F.col("status") == 200) & F.col("body").isNotNull())
-    return ok.select(
+    ok = spread(pages.where((F.col("status") == 200) & F.col("body").isNotNull()))
+    split = ok.select("url", "fetched_at", paragraphs(F.col("body")).alias("paras"))
+    return split.select(
         "url", "fetched_at",
-        paragraph_text_of(F.col("body")).alias("text"),
-        F.size(paragraphs(F.col("body"))).cast("int").alias("n_paragraphs"),
+        joined_paragraph_text(F.col("paras")).alias("text"),
+        F.size("paras").cast("int").alias("n_paragraphs"),
     )
 
 
@@ -73,38 +79,56 @@ def _region(html: Column) -> Column:
                       F.nullif(body, F.lit("")), html)
 
 
+# Control characters used as markers: they are not white space, so they survive the
+# white-space collapse, and they do not occur in page text.
+LINK_OPEN, LINK_CLOSE, BLOCK_SEP = "\u0001", "\u0002", "\u001e"
+
+
 def main_text_of(html: Column, min_words: int = 10, max_link_density: float = 0.33) -> Column:
     """Main article body: blocks of the <article>, <main> or <body> region that have at
     least ``min_words`` words and at most ``max_link_density`` of their characters in
     links, joined by newlines. Navigation, asides, headers, footers and forms are
-    removed first. Null when no block qualifies."""
-    region = F.regexp_replace(_region(strip_non_content(html)), BOILERPLATE, "")
-    blocks = F.split(region, BLOCK_SPLIT)
-
-    def measure(b: Column) -> Column:
-        text = F.trim(F.regexp_replace(F.regexp_replace(b, TAG, ""), r"(?U)\s+", " "))
-        links = F.regexp_replace(
-            F.array_join(F.regexp_extract_all(b, F.lit(LINK_TEXT), 1), " "), TAG, "")
+    removed first. Null when no block qualifies.
+
+    Tags are handled in whole-document regular expression passes (link text and block
+    boundaries become marker characters); only the per-block counting runs in lambdas.
+    """
+    r = F.regexp_replace(_region(strip_non_content(html)), BOILERPLATE, "")
+    r = F.regexp_replace(r, LINK_TEXT, LINK_OPEN + "$1" + LINK_CLOSE)
+    r = F.regexp_replace(r, BLOCK_SPLIT, BLOCK_SEP)
+    r = F.regexp_replace(F.regexp_replace(r, TAG, ""), r"(?U)\s+", " ")
+    blocks = F.split(r, BLOCK_SEP)
+
+    def strip(b: Column) -> Column:
+        links = F.regexp_extract_all(b, F.lit(LINK_OPEN + "([^" + LINK_CLOSE + "]*)" + LINK_CLOSE), 1)
+        return F.struct(
+            F.trim(F.translate(b, LINK_OPEN + LINK_CLOSE, "")).alias("text"),
+            F.length(F.array_join(links, "")).alias("link_chars"),
+        )
+
+    def measure(m: Column) -> Column:
+        text = m.getField("text")
         return F.struct(
             text.alias("text"),
             F.size(F.split(text, " ")).alias("words"),
             F.length(text).alias("chars"),
-            F.length(F.regexp_replace(links, r"(?U)\s+", "")).alias("link_chars"),
+            m.getField("link_chars").alias("link_chars"),
         )
 
-    measured = F.transform(blocks, measure)
+    measured = F.transform(F.transform(F.filter(blocks, lambda b: (b != "") & (b != " ")), strip), measure)
     kept = F.filter(
         measured,
         lambda m: (m["chars"] > 0) & (m["words"] >= min_words)
         & (m["link_chars"] <= m["chars"] * max_link_density),
     )
+    # Kept blocks are never empty, so '' means that none qualified.
     text = F.array_join(F.transform(kept, lambda m: m["text"]), "\n")
-    return F.when(F.size(kept) > 0, unescape_html(text))
+    return unescape_html_or_null(text)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Main body of each page fetch with status 200 and a body; null when none."""
-    ok = pages.where((F.col("status") == 200) & F.col("body").isNotNull())
+    ok = spread(pages.where((F.col("status") == 200) & F.col("body").isNotNull()))
     return ok.select("url", "fetched_at", main_text_of(F.col("body")).alias("text"))
 
 
