@@ -32,3 +32,14 @@ def parse_published(c: Column) -> Column:
 def month_key(ts: Column) -> Column:
     """'yyyy-MM' of a timestamp; null stays null."""
     return F.date_format(ts, "yyyy-MM")
+
+
+def published_sql(col: str) -> str:
+    """The same parse as ``parse_published``, as a DuckDB expression over ``col``."""
+    p = PUBLISHED_PATTERN
+    parts = " || ' ' || ".join(f"regexp_extract({col}, '{p}', {i})" for i in (1, 2, 3, 4))
+    return (f"CASE WHEN regexp_full_match({col}, '{p}') "
+            f"THEN try_strptime({parts}, '%d %b %Y %H:%M:%S') END")
+
+
+PARSE_PUBLISHED_SQL = f"SELECT link, published, {published_sql('published')} AS date FROM articles"

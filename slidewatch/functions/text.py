@@ -105,3 +105,11 @@ def blank_if_null(c: Column) -> Column:
 def region_key(c: Column) -> Column:
     """Upper-cased, trimmed, white-space-collapsed region name; null and '' become ''."""
     return F.coalesce(F.upper(collapse_ws(c)), F.lit(""))
+
+
+def clean_place_sql(col: str) -> str:
+    """``clean_place`` over a nullable column blanked to '', as a DuckDB expression.
+    DuckDB's regular expressions are RE2, whose word boundary and white space are ASCII."""
+    words = "|".join(GENERIC_PLACE_WORDS)
+    return (f"trim(regexp_replace(regexp_replace(coalesce({col}, ''), '(?i)\\b({words})\\b', '', 'g'), "
+            f"'\\s+', ' ', 'g'))")

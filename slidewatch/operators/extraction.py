@@ -202,3 +202,53 @@ def records_from_replies(articles: DataFrame, replies: DataFrame) -> DataFrame:
         F.coalesce(F.col("landslide_record"), record_of(F.col("reply"))),
     ).drop("reply")
 
+
+
+# Reference SQL (DuckDB) for the extraction jobs.
+RESUME_EXTRACTION_SQL = """
+SELECT link, length(contents)::INTEGER AS contents_chars FROM articles
+WHERE landslide_record IS NULL AND contents IS NOT NULL AND contents <> ''
+"""
+
+EXTRACTION_BUDGET_1500_SQL = """
+SELECT link, row_number() OVER (ORDER BY link, contents) <= 1500 AS selected FROM articles
+WHERE landslide_record IS NULL AND contents IS NOT NULL AND contents <> ''
+"""
+
+VALID_REPLIES_SQL = """
+SELECT *, CASE WHEN error IS NULL AND reply IS NOT NULL AND json_valid(reply) THEN json_type(reply) = 'OBJECT'
+               ELSE false END AS valid
+FROM model_replies
+"""
+
+PARSE_REPLIES_SQL = f"""
+WITH v AS ({VALID_REPLIES_SQL})
+SELECT reply_id, article_url, valid,
+  CASE WHEN valid AND json_type(reply, '$.landslide_report') = 'VARCHAR'
+       THEN json_extract_string(reply, '$.landslide_report') END AS landslide_report,
+  CASE WHEN valid AND json_type(reply, '$.source_name') = 'VARCHAR'
+       THEN json_extract_string(reply, '$.source_name') END AS source_name,
+  CASE WHEN valid AND json_type(reply, '$.locations') = 'ARRAY'
+       THEN json_array_length(reply, '$.locations')::INTEGER END AS n_locations
+FROM v
+"""
+
+REPLY_QUALITY_REPORT_SQL = f"""
+WITH p AS ({PARSE_REPLIES_SQL})
+SELECT r.model, strftime(r.requested_at, '%Y-%m') AS month, count(*) AS n_calls,
+  count(*) FILTER (WHERE r.error IS NOT NULL) AS n_errors,
+  count(*) FILTER (WHERE NOT p.valid AND r.error IS NULL) AS n_invalid,
+  count(*) FILTER (WHERE p.valid AND p.landslide_report = 'yes') AS n_yes,
+  count(*) FILTER (WHERE p.valid AND p.landslide_report = 'no') AS n_no,
+  count(*) FILTER (WHERE p.valid AND coalesce(p.landslide_report NOT IN ('yes', 'no'), true)) AS n_other_flag
+FROM model_replies r JOIN p USING (reply_id) GROUP BY ALL
+"""
+
+LATEST_MODEL_REPLY_SQL = f"""
+WITH p AS ({PARSE_REPLIES_SQL}),
+ranked AS (SELECT p.*, row_number() OVER (PARTITION BY p.article_url ORDER BY r.requested_at DESC, p.reply_id DESC) AS rn
+           FROM p JOIN model_replies r USING (reply_id) WHERE p.valid)
+SELECT a.article_url, ranked.reply_id, a.n_calls, ranked.landslide_report
+FROM (SELECT article_url, count(*) AS n_calls FROM model_replies GROUP BY 1) a
+LEFT JOIN ranked ON ranked.article_url = a.article_url AND ranked.rn = 1
+"""

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slidewatch.functions.similarity import is_subsequence
-from slidewatch.functions.text import collapse_ws, strip_ascii_punct
+from slidewatch.functions.text import clean_place_sql, collapse_ws, strip_ascii_punct
 from slidewatch.operators.joins import skew_join
-from slidewatch.operators.mentions import cleaned_mentions
-from slidewatch.sources.tables import load_gazetteer
+from slidewatch.operators.mentions import MENTION_ROWS_SQL, cleaned_mentions
+from slidewatch.sources.tables import LOAD_GAZETTEER_SQL, load_gazetteer
 
 ROWS_PER_TASK = 2_000_000
 MAX_SPLITS = 256
@@ -183,3 +183,66 @@ def gazetteer_geocode(articles: DataFrame, postal: DataFrame,
     )
     parts = F.lit(1) + F.when(F.col("branch") != "plain", 1).otherwise(0) + F.when(has_state, 1).otherwise(0)
     return joined.select("link", "pos", "office_id", (agree / parts).alias("score"), "lat", "lon")
+
+
+# Reference SQL (DuckDB) for the gazetteer jobs.
+GAZETTEER_DEDUP_SQL = """
+WITH k AS (
+  SELECT office_id, pincode,
+    lower(trim(regexp_replace(office_name, '\\s+', ' ', 'g'))) AS k1,
+    lower(trim(regexp_replace(district, '\\s+', ' ', 'g'))) AS k2,
+    lower(trim(regexp_replace(state_name, '\\s+', ' ', 'g'))) AS k3
+  FROM postal_offices)
+SELECT min(office_id) AS office_id, count(*) AS copies, arg_min(pincode, office_id) AS pincode FROM k GROUP BY k1, k2, k3
+"""
+
+STRIP_PUNCTUATION_KEYS_SQL = """
+SELECT office_id, regexp_replace(office_name, '[!-/:-@\\[-`{-~]', '', 'g') AS name_key FROM postal_offices
+"""
+
+PLACE_NAMES_SQL = f"""
+WITH mr AS ({MENTION_ROWS_SQL})
+SELECT DISTINCT {clean_place_sql('m."village_name/town_name"')} AS name FROM mr WHERE confirmed
+"""
+
+GAZETTEER_MATCHES_SQL = f"""
+WITH n AS ({PLACE_NAMES_SQL})
+SELECT n.name, o.office_id FROM n JOIN postal_offices o ON contains(lower(o.office_name), lower(n.name))
+WHERE n.name <> ''
+"""
+
+SUBSEQUENCE_MATCHES_SQL = f"""
+WITH mr AS ({MENTION_ROWS_SQL}),
+p AS (SELECT DISTINCT {clean_place_sql('m."village_name/town_name"')} AS place,
+             {clean_place_sql('m.state_name')} AS state_name FROM mr WHERE confirmed)
+SELECT p.place, p.state_name, o.office_id
+FROM p JOIN postal_offices o ON lower(trim(p.state_name)) = lower(trim(o.state_name))
+WHERE regexp_full_match(o.office_name,
+        '.*' || array_to_string(list_transform(string_split(p.place, ''), c -> regexp_escape(c)), '.*') || '.*')
+"""
+
+ADDRESS_ROWS_SQL = f"""
+WITH mr AS ({MENTION_ROWS_SQL}),
+c AS (SELECT link, pos, {clean_place_sql('m."village_name/town_name"')} AS place,
+             {clean_place_sql('m.district_name')} AS district_name, {clean_place_sql('m.state_name')} AS state_name,
+             coalesce(m.pincode, '') AS pin
+      FROM mr WHERE confirmed),
+b AS (SELECT *, CASE WHEN district_name <> '' THEN 'district' WHEN pin <> '' THEN 'pincode' ELSE 'plain' END AS branch
+      FROM c)
+SELECT *, replace(CASE branch WHEN 'district' THEN concat_ws('+', place, district_name, state_name)
+                              WHEN 'pincode' THEN concat_ws('+', place, pin, state_name)
+                              ELSE concat_ws('+', place, state_name) END, ' ', '+') AS query
+FROM b
+"""
+
+GAZETTEER_GEOCODE_SQL = f"""
+WITH a AS ({ADDRESS_ROWS_SQL}), g AS ({LOAD_GAZETTEER_SQL})
+SELECT a.link, a.pos, g.office_id,
+  (1 + CASE WHEN a.branch = 'district' AND lower(trim(a.district_name)) = lower(trim(g.district)) THEN 1 ELSE 0 END
+     + CASE WHEN a.branch = 'pincode' AND trim(a.pin) = trim(g.pincode) THEN 1 ELSE 0 END
+     + CASE WHEN a.state_name <> '' AND lower(trim(a.state_name)) = lower(trim(g.state_name)) THEN 1 ELSE 0 END
+  )::DOUBLE / (1 + CASE WHEN a.branch <> 'plain' THEN 1 ELSE 0 END + CASE WHEN a.state_name <> '' THEN 1 ELSE 0 END)
+  AS score,
+  g.lat, g.lon
+FROM a JOIN g ON a.place <> '' AND contains(lower(g.office_name), lower(a.place))
+"""

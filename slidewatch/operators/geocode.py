@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slidewatch.operators.gazetteer import address_parts
+from slidewatch.operators.gazetteer import ADDRESS_ROWS_SQL, address_parts
 from slidewatch.operators.joins import skew_join
-from slidewatch.operators.mentions import cleaned_mentions
+from slidewatch.operators.mentions import MENTION_ROWS_SQL, cleaned_mentions
 from slidewatch.schemas import GEOCODE_REPLY_SCHEMA, JSON_OPTIONS
 
 ROWS_PER_TASK = 2_000_000
@@ -174,3 +174,54 @@ def hosted_geocode_requests(articles: DataFrame, base_url: str) -> DataFrame:
     """Distinct geocoder request URLs (credentials are added by the transport)."""
     return geocode_addresses(articles).select("query").distinct().select(
         "query", F.concat(F.lit(base_url), F.col("query")).alias("url"))
+
+
+# Reference SQL (DuckDB) for the geocoding jobs.
+GEOCODE_CANDIDATES_SQL = """
+WITH g AS (SELECT *, CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.items'), 0) ELSE 0 END AS n
+           FROM geocode_replies WHERE status = 200)
+SELECT g.reply_id, g.query, r.i::INTEGER AS cand_pos,
+  TRY_CAST(json_extract(g.body, '$.items[' || r.i || '].scoring.queryScore') AS DOUBLE) AS score,
+  TRY_CAST(json_extract(g.body, '$.items[' || r.i || '].position.lat') AS DOUBLE) AS lat,
+  TRY_CAST(json_extract(g.body, '$.items[' || r.i || '].position.lng') AS DOUBLE) AS lon
+FROM g, range(g.n) r(i)
+"""
+
+BEST_GEOCODE_SQL = f"""
+WITH c AS ({GEOCODE_CANDIDATES_SQL}),
+b AS (SELECT reply_id, lat, lon, score,
+             row_number() OVER (PARTITION BY reply_id ORDER BY score IS NULL, score DESC, cand_pos) AS rn FROM c)
+SELECT g.reply_id,
+  CASE WHEN g.status <> 200 OR g.body IS NULL OR NOT json_valid(g.body) THEN 'error'
+       WHEN coalesce(json_array_length(g.body, '$.items'), 0) = 0 THEN 'empty' ELSE 'ok' END AS status,
+  b.lat, b.lon, b.score
+FROM geocode_replies g LEFT JOIN b ON b.reply_id = g.reply_id AND b.rn = 1
+"""
+
+GEOCODE_CACHE_SQL = """
+WITH ok AS (SELECT query, reply_id,
+                   row_number() OVER (PARTITION BY query ORDER BY requested_at DESC, reply_id DESC) AS rn
+            FROM geocode_replies WHERE status = 200),
+q AS (SELECT query, count(*) AS n_requests, count(*) FILTER (WHERE status = 200) AS n_ok
+      FROM geocode_replies GROUP BY query)
+SELECT q.query, ok.reply_id, q.n_requests, q.n_ok FROM q LEFT JOIN ok ON ok.query = q.query AND ok.rn = 1
+"""
+
+GEOCODE_ADDRESSES_SQL = f"WITH a AS ({ADDRESS_ROWS_SQL}) SELECT link, pos, query FROM a"
+
+GEOCODE_MENTIONS_SQL = f"""
+WITH a AS ({ADDRESS_ROWS_SQL}),
+latest AS (SELECT query, reply_id, body,
+                  row_number() OVER (PARTITION BY query ORDER BY requested_at DESC, reply_id DESC) AS rn
+           FROM geocode_replies WHERE status = 200),
+r AS (SELECT query, reply_id, CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.items'), 0)
+                                   ELSE 0 END AS n_items
+      FROM latest WHERE rn = 1),
+c AS ({GEOCODE_CANDIDATES_SQL}),
+b AS (SELECT reply_id, lat, lon,
+             row_number() OVER (PARTITION BY reply_id ORDER BY score IS NULL, score DESC, cand_pos) AS rn FROM c)
+SELECT a.link, a.pos, a.query,
+  CASE WHEN r.reply_id IS NULL THEN 'error' WHEN r.n_items = 0 THEN 'empty' ELSE 'ok' END AS geocode_status,
+  CASE WHEN r.n_items > 0 THEN b.lat END AS lat, CASE WHEN r.n_items > 0 THEN b.lon END AS lon, a.state_name
+FROM a LEFT JOIN r ON r.query = a.query LEFT JOIN b ON b.reply_id = r.reply_id AND b.rn = 1
+"""

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slidewatch.functions.dates import month_key, parse_published
+from slidewatch.functions.dates import month_key, parse_published, published_sql
 from slidewatch.functions.geo import parse_location
-from slidewatch.operators.mentions import explode_raw
+from slidewatch.functions.json import DECIMAL_TEXT
+from slidewatch.operators.mentions import MENTION_ROWS_SQL, explode_raw
 
 IDENTITY = ("url", "lat", "lon", "state")
 
@@ -89,3 +90,63 @@ def merge_inventory(previous: DataFrame, run: DataFrame) -> DataFrame:
     cond = [previous[c].eqNullSafe(new[c]) for c in IDENTITY]
     kept = previous.join(new, cond, "left_anti").select(*IDENTITY, "date")
     return new.select(*IDENTITY, "date").unionByName(kept)
+
+
+def _number_sql(j: str) -> str:
+    text = f"trim(json_extract_string({j}, '$'))"
+    return (f"CASE WHEN json_type({j}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST({j} AS DOUBLE) "
+            f"WHEN json_type({j}) = 'VARCHAR' AND regexp_full_match({text}, '{DECIMAL_TEXT}') "
+            f"THEN TRY_CAST({text} AS DOUBLE) END")
+
+
+# Reference SQL (DuckDB) for the coordinate and inventory jobs.
+COORDINATES_SQL = f"""
+WITH mr AS ({MENTION_ROWS_SQL}),
+c AS (
+  SELECT link, published, pos, confirmed, m.state_name AS state_name, m.location AS loc,
+    CASE WHEN m.location IS NULL THEN NULL
+         WHEN json_valid(m.location) AND json_type(m.location) = 'ARRAY' THEN 'list'
+         WHEN json_valid(m.location) AND json_type(m.location) = 'OBJECT' THEN 'object'
+         ELSE 'invalid' END AS form
+  FROM mr),
+p AS (
+  SELECT *,
+    CASE form WHEN 'list' THEN json_extract(loc, '$[0]') WHEN 'object' THEN json_extract(loc, '$.lat') END AS jlat,
+    CASE form WHEN 'list' THEN json_extract(loc, '$[1]') WHEN 'object' THEN json_extract(loc, '$.lon') END AS jlon
+  FROM c)
+SELECT link, published, pos, confirmed, state_name, form, {_number_sql('jlat')} AS lat, {_number_sql('jlon')} AS lon FROM p
+"""
+
+NORMALIZE_COORDINATES_SQL = f"WITH k AS ({COORDINATES_SQL}) SELECT link, pos, form, lat, lon FROM k"
+
+LOCATED_MENTIONS_SQL = f"""
+WITH k AS ({COORDINATES_SQL})
+SELECT link, pos, lat, lon, state_name FROM k
+WHERE form IN ('list', 'object') AND (lat IS NOT NULL OR lon IS NOT NULL)
+"""
+
+INVENTORY_ROWS_SQL = f"""
+WITH k AS ({COORDINATES_SQL})
+SELECT link AS url, {published_sql('published')} AS date, lat, lon, state_name AS state FROM k
+WHERE form IN ('list', 'object') AND (lat IS NOT NULL OR lon IS NOT NULL)
+"""
+
+STORE_INVENTORY_SQL = f"""
+WITH inv AS ({INVENTORY_ROWS_SQL})
+SELECT strftime(date, '%Y-%m') AS month, count(*) AS rows FROM inv GROUP BY ALL
+"""
+
+RETRACT_URLS_SQL = f"""
+WITH inv AS ({INVENTORY_ROWS_SQL}), t AS (SELECT DISTINCT url FROM retractions)
+SELECT t.url, count(inv.url) AS removed FROM t LEFT JOIN inv ON inv.url = t.url GROUP BY t.url
+"""
+
+DELETE_BY_URL_SQL = f"""
+WITH inv AS ({INVENTORY_ROWS_SQL}), t AS (SELECT min(url) AS url FROM inv)
+SELECT t.url, count(inv.url) AS removed FROM t LEFT JOIN inv ON inv.url = t.url GROUP BY t.url
+"""
+
+INVENTORY_UPSERT_SQL = f"""
+WITH inv AS ({INVENTORY_ROWS_SQL})
+SELECT url, lat, lon, state, max(date) AS date FROM inv GROUP BY url, lat, lon, state
+"""

@@ -145,3 +145,55 @@ def article_dedup(articles: DataFrame) -> DataFrame:
     )
     names = F.array(*[F.lit(s) for s in STAGE_ORDER])
     return agg.select("link", "copies", F.get(names, F.col("rank")).alias("stage"), "title")
+
+
+# Reference SQL (DuckDB, tables as views under their own names) stating what the jobs
+# above return. MENTION_ROWS is one row per element of an article's locations list.
+MENTION_ROWS_SQL = """
+SELECT a.link, a.published, r.i::INTEGER AS pos,
+       coalesce(a.landslide_record.landslide_report = 'yes', false) AS confirmed,
+       a.landslide_record.locations[r.i + 1] AS m
+FROM articles a, range(coalesce(len(a.landslide_record.locations), 0)) r(i)
+WHERE a.landslide_record IS NOT NULL
+"""
+
+CONFIRMED_REPORTS_SQL = """
+SELECT link, coalesce(landslide_record.landslide_report = 'yes', false) AS confirmed,
+       coalesce(len(landslide_record.locations), 0)::INTEGER AS n_locations
+FROM articles WHERE landslide_record IS NOT NULL
+"""
+
+EXPLODE_MENTIONS_SQL = f"""
+WITH mr AS ({MENTION_ROWS_SQL})
+SELECT link, pos, m."village_name/town_name" AS place, m.district_name, m.state_name, m.location, confirmed
+FROM mr
+"""
+
+BLANK_MENTION_NULLS_SQL = f"""
+WITH mr AS ({MENTION_ROWS_SQL})
+SELECT link, pos,
+  coalesce(m.nearby, '') AS nearby, coalesce(m.road_name, '') AS road_name,
+  coalesce(m."village/town", '') AS place_kind, coalesce(m."village_name/town_name", '') AS place,
+  coalesce(m.area_name, '') AS area_name, coalesce(m.district_name, '') AS district_name,
+  coalesce(m.state_name, '') AS state_name, coalesce(m.landslide_type, '') AS landslide_type,
+  coalesce(m.casualty_description, '') AS casualty_description, coalesce(m.landslide_size, '') AS landslide_size,
+  coalesce(m.triggering_factor, '') AS triggering_factor,
+  coalesce(m.infrastructural_damage, '') AS infrastructural_damage,
+  coalesce(m.date, '') AS date, coalesce(m.time, '') AS time
+FROM mr WHERE confirmed
+"""
+
+RESUME_GEOCODE_SQL = f"""
+WITH mr AS ({MENTION_ROWS_SQL})
+SELECT link, pos, m."village_name/town_name" AS place FROM mr WHERE confirmed AND m.location IS NULL
+"""
+
+LOAD_ARTICLE_FILE_SQL = """
+SELECT link,
+  row_number() OVER (PARTITION BY link, title, published, summary, contents, landslide_record)::INTEGER AS occurrence,
+  CASE WHEN coalesce(len(list_filter(landslide_record.locations, x -> x.location IS NOT NULL)), 0) > 0 THEN 'geocoded'
+       WHEN landslide_record IS NOT NULL THEN 'extracted'
+       WHEN contents IS NOT NULL THEN 'fetched' ELSE 'listed' END AS stage,
+  coalesce(len(landslide_record.locations), 0)::INTEGER AS n_locations
+FROM articles
+"""

@@ -222,3 +222,24 @@ def fetch_latency_quantiles(pages: DataFrame, published: DataFrame, accuracy: in
     q = F.percentile_approx("lateness_hours", [0.5, 0.95], accuracy)
     return df.groupBy("host").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "host", "n", F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p95_hours"))
+
+
+# Reference SQL (DuckDB) for the fetch reports.
+FETCH_FAILURE_REPORT_SQL = """
+SELECT lower(regexp_extract(coalesce(final_url, url), '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#:@]+)', 1)) AS host,
+  count(*) AS n_fetches,
+  count(*) FILTER (WHERE status = 200 AND coalesce(final_url <> 'https://consent.aggr.example/', true)) AS n_ok,
+  count(*) FILTER (WHERE final_url = 'https://consent.aggr.example/') AS n_consent,
+  count(*) FILTER (WHERE status = 404) AS n_not_found,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_server_error,
+  count(*) FILTER (WHERE status IS NULL) AS n_timeout
+FROM page_responses GROUP BY 1
+"""
+
+RESOLVED_LINKS_SQL = """
+WITH ok AS (
+  SELECT url, final_url, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, final_url DESC) AS rn
+  FROM page_responses WHERE status = 200 AND final_url IS NOT NULL)
+SELECT u.url, coalesce(ok.final_url, u.url) AS link, ok.final_url IS NOT NULL AS resolved
+FROM (SELECT DISTINCT url FROM page_responses) u LEFT JOIN ok ON ok.url = u.url AND ok.rn = 1
+"""

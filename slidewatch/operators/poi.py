@@ -107,3 +107,21 @@ def best_poi(poi_replies: DataFrame) -> DataFrame:
         F.when(use_poi, best.getField("lat")).otherwise(nan_to_null(F.col("seed_lat"))).alias("lat"),
         F.when(use_poi, best.getField("lon")).otherwise(nan_to_null(F.col("seed_lon"))).alias("lon"),
     )
+
+
+# Reference SQL (DuckDB) for routing and reply parsing.
+ROUTE_MENTIONS_SQL = """
+SELECT reply_id, CASE WHEN seed_lat IS NOT NULL AND NOT isnan(seed_lat) AND seed_lon IS NOT NULL
+                            AND NOT isnan(seed_lon) THEN 'nearby' ELSE 'address' END AS route
+FROM poi_replies
+"""
+
+POI_CANDIDATES_SQL = """
+WITH g AS (SELECT *, CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.results'), 0) ELSE 0 END AS n
+           FROM poi_replies WHERE status = 200)
+SELECT g.reply_id, r.i::INTEGER AS result_pos,
+  json_extract_string(g.body, '$.results[' || r.i || '].poi.name') AS name,
+  TRY_CAST(json_extract(g.body, '$.results[' || r.i || '].position.lat') AS DOUBLE) AS lat,
+  TRY_CAST(json_extract(g.body, '$.results[' || r.i || '].position.lon') AS DOUBLE) AS lon
+FROM g, range(g.n) r(i)
+"""

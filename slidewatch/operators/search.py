@@ -64,3 +64,27 @@ def missing_searches(planned: DataFrame, responses: DataFrame) -> DataFrame:
         .join(attempts, "url", "left")
         .select("url", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"))
     )
+
+
+# Reference SQL (DuckDB) for July and August 2024. The encoding is spelled out for the
+# characters a lower-case ASCII region phrase and ISO dates can hold.
+SEARCH_REQUESTS_2024_07_X2_SQL = f"""
+WITH w AS (
+  SELECT r.state, g.i::INTEGER AS window_no, (DATE '2024-07-01' + INTERVAL (g.i) MONTH)::DATE AS start_date,
+         last_day((DATE '2024-07-01' + INTERVAL (g.i) MONTH)::DATE) AS end_date,
+         trim(regexp_replace(regexp_replace(lower(r.state) || ' {DEFAULT_TOPIC}', '\\band\\b', '', 'g'),
+                             '\\s+', ' ', 'g')) AS phrase
+  FROM regions r CROSS JOIN range(2) g(i))
+SELECT state, window_no, start_date, end_date, phrase,
+  '{DEFAULT_BASE_URL}?q=' || replace(replace(phrase || ' after:' || start_date || ' before:' || end_date, ':', '%3A'),
+                                     ' ', '+') || '&hl=en&gl=IN&ceid=IN%3Aen' AS url
+FROM w
+"""
+
+MISSING_SEARCHES_2024_07_X2_SQL = f"""
+WITH planned AS (SELECT DISTINCT url FROM ({SEARCH_REQUESTS_2024_07_X2_SQL}))
+SELECT p.url, count(s.request_url) AS attempts
+FROM planned p LEFT JOIN search_responses s ON s.request_url = p.url
+WHERE p.url NOT IN (SELECT request_url FROM search_responses WHERE status = 200)
+GROUP BY p.url
+"""

@@ -45,3 +45,24 @@ def yearly_windows(regions: DataFrame, year: int, n: int) -> DataFrame:
         F.make_date(y, F.lit(1), F.lit(1)).alias("start_date"),
         F.make_date(y, F.lit(12), F.lit(31)).alias("end_date"),
     )
+
+
+# Reference SQL (DuckDB) for the windows of the registered jobs' parameters.
+WEEKLY_WINDOWS_2024_07_X4_SQL = """
+WITH p AS (SELECT DATE '2024-07-01' + ((8 - isodow(DATE '2024-07-01')) % 7)::INTEGER AS monday)
+SELECT r.state, g.i::INTEGER AS window_no, p.monday + 7 * g.i::INTEGER AS start_date,
+       p.monday + 7 * g.i::INTEGER + 6 AS end_date
+FROM regions r CROSS JOIN p CROSS JOIN range(4) g(i)
+"""
+
+MONTHLY_WINDOWS_2024_07_X2_SQL = """
+SELECT r.state, g.i::INTEGER AS window_no, (DATE '2024-07-01' + INTERVAL (g.i) MONTH)::DATE AS start_date,
+       last_day((DATE '2024-07-01' + INTERVAL (g.i) MONTH)::DATE) AS end_date
+FROM regions r CROSS JOIN range(2) g(i)
+"""
+
+YEARLY_WINDOWS_2022_X3_SQL = """
+SELECT r.state, g.i::INTEGER AS window_no, make_date(2022 + g.i::INTEGER, 1, 1) AS start_date,
+       make_date(2022 + g.i::INTEGER, 12, 31) AS end_date
+FROM regions r CROSS JOIN range(3) g(i)
+"""

@@ -84,3 +84,16 @@ def read_article_file(spark: SparkSession, path: str, fmt: str = "json") -> Data
     if fmt == "json":
         reader = reader.option("multiLine", True)
     return reader.json(path)
+
+
+# Reference SQL (DuckDB) for the readers.
+REGION_LIST_SQL = "SELECT state, language_code FROM regions"
+
+LOAD_GAZETTEER_SQL = """
+SELECT office_id, office_name, district, state_name, pincode,
+  CASE WHEN regexp_full_match(trim(latitude), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+       THEN TRY_CAST(trim(latitude) AS DOUBLE) END AS lat,
+  CASE WHEN regexp_full_match(trim(longitude), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+       THEN TRY_CAST(trim(longitude) AS DOUBLE) END AS lon
+FROM postal_offices
+"""

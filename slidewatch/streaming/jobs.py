@@ -99,3 +99,35 @@ def geocode_stream_status(replies: DataFrame) -> DataFrame:
         F.count(F.when(empty, 1)).alias("n_empty"),
         F.count(F.when(~error & ~empty, 1)).alias("n_ok"),
     )
+
+
+# Reference SQL (DuckDB) for the final tables over the whole input.
+PAGE_STREAM_LATEST_SQL = """
+WITH ok AS (SELECT url, final_url, fetched_at,
+                   row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, final_url DESC) AS rn
+            FROM page_responses WHERE status = 200)
+SELECT ok.url, ok.final_url, ok.fetched_at::TIMESTAMP AS fetched_at, c.fetches
+FROM ok JOIN (SELECT url, count(*) AS fetches FROM page_responses GROUP BY url) c USING (url) WHERE ok.rn = 1
+"""
+
+FETCH_HOURLY_WINDOWS_SQL = """
+SELECT date_trunc('hour', fetched_at::TIMESTAMP) AS window_start, count(*) AS n_fetches,
+  count(*) FILTER (WHERE status = 200) AS n_ok, count(*) FILTER (WHERE status IS NULL OR status <> 200) AS n_failed
+FROM page_responses GROUP BY 1
+"""
+
+REPLY_STREAM_LATEST_SQL = """
+SELECT article_url, reply_id, requested_at::TIMESTAMP AS requested_at, reply FROM (
+  SELECT *, row_number() OVER (PARTITION BY article_url ORDER BY requested_at DESC, reply_id DESC) AS rn
+  FROM model_replies WHERE reply IS NOT NULL) WHERE rn = 1
+"""
+
+GEOCODE_STREAM_STATUS_SQL = """
+WITH g AS (SELECT requested_at::TIMESTAMP::DATE AS day,
+                  status <> 200 OR body IS NULL OR NOT json_valid(body) AS error,
+                  CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.items'), 0) ELSE 0 END AS n
+           FROM geocode_replies)
+SELECT day, count(*) AS n_calls, count(*) FILTER (WHERE error) AS n_error,
+  count(*) FILTER (WHERE NOT error AND n = 0) AS n_empty, count(*) FILTER (WHERE NOT error AND n > 0) AS n_ok
+FROM g GROUP BY day
+"""
