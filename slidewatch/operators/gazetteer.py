@@ -218,7 +218,7 @@ p AS (SELECT DISTINCT {clean_place_sql('m."village_name/town_name"')} AS place,
 SELECT p.place, p.state_name, o.office_id
 FROM p JOIN postal_offices o ON lower(trim(p.state_name)) = lower(trim(o.state_name))
 WHERE regexp_full_match(o.office_name,
-        '.*' || array_to_string(list_transform(string_split(p.place, ''), c -> regexp_escape(c)), '.*') || '.*')
+        '.*' || array_to_string(list_transform(string_split(p.place, ''), lambda c: regexp_escape(c)), '.*') || '.*')
 """
 
 ADDRESS_ROWS_SQL = f"""

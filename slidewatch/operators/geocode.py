@@ -184,7 +184,7 @@ SELECT g.reply_id, g.query, r.i::INTEGER AS cand_pos,
   TRY_CAST(json_extract(g.body, '$.items[' || r.i || '].scoring.queryScore') AS DOUBLE) AS score,
   TRY_CAST(json_extract(g.body, '$.items[' || r.i || '].position.lat') AS DOUBLE) AS lat,
   TRY_CAST(json_extract(g.body, '$.items[' || r.i || '].position.lng') AS DOUBLE) AS lon
-FROM g, range(g.n) r(i)
+FROM g, range(CAST(g.n AS BIGINT)) r(i)
 """
 
 BEST_GEOCODE_SQL = f"""

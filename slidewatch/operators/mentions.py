@@ -153,7 +153,7 @@ MENTION_ROWS_SQL = """
 SELECT a.link, a.published, r.i::INTEGER AS pos,
        coalesce(a.landslide_record.landslide_report = 'yes', false) AS confirmed,
        a.landslide_record.locations[r.i + 1] AS m
-FROM articles a, range(coalesce(len(a.landslide_record.locations), 0)) r(i)
+FROM articles a, range(CAST(coalesce(len(a.landslide_record.locations), 0) AS BIGINT)) r(i)
 WHERE a.landslide_record IS NOT NULL
 """
 
@@ -191,7 +191,7 @@ SELECT link, pos, m."village_name/town_name" AS place FROM mr WHERE confirmed AN
 LOAD_ARTICLE_FILE_SQL = """
 SELECT link,
   row_number() OVER (PARTITION BY link, title, published, summary, contents, landslide_record)::INTEGER AS occurrence,
-  CASE WHEN coalesce(len(list_filter(landslide_record.locations, x -> x.location IS NOT NULL)), 0) > 0 THEN 'geocoded'
+  CASE WHEN coalesce(len(list_filter(landslide_record.locations, lambda x: x.location IS NOT NULL)), 0) > 0 THEN 'geocoded'
        WHEN landslide_record IS NOT NULL THEN 'extracted'
        WHEN contents IS NOT NULL THEN 'fetched' ELSE 'listed' END AS stage,
   coalesce(len(landslide_record.locations), 0)::INTEGER AS n_locations

@@ -123,5 +123,5 @@ SELECT g.reply_id, r.i::INTEGER AS result_pos,
   json_extract_string(g.body, '$.results[' || r.i || '].poi.name') AS name,
   TRY_CAST(json_extract(g.body, '$.results[' || r.i || '].position.lat') AS DOUBLE) AS lat,
   TRY_CAST(json_extract(g.body, '$.results[' || r.i || '].position.lon') AS DOUBLE) AS lon
-FROM g, range(g.n) r(i)
+FROM g, range(CAST(g.n AS BIGINT)) r(i)
 """
