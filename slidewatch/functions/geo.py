@@ -5,34 +5,44 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slidewatch.functions.json import strict_json, variant_kind, variant_number
+from slidewatch.functions.json import decimal_text
 from slidewatch.schemas import EARTH_RADIUS_M
 
 
-def parse_location(c: Column) -> Column:
-    """Struct(form, lat, lon) of a stored location.
+def parsed_location(location: Column) -> Column:
+    """The stored location text parsed as JSON inside '[...]'; see ``location_parts``.
+    Computed once per mention, where the mentions are exploded."""
+    return F.try_parse_json(F.concat(F.lit("["), location, F.lit("]")))
+
+
+def location_parts(location: Column, parsed: Column) -> tuple[Column, Column, Column]:
+    """(form, lat, lon) of a stored location, given ``parsed_location`` of it.
 
     form is null for a null location, 'list' for a JSON array ``[lat, lon]``, 'object'
-    for ``{"lat": .., "lon": ..}`` and 'invalid' otherwise. A part is a JSON number, or
-    a string holding a decimal number; anything else (including '') is null.
+    for ``{"lat": .., "lon": ..}`` and 'invalid' otherwise (including text that is not
+    exactly one JSON value). A part is a JSON number, or a string holding a decimal
+    number after trimming; anything else (including '') is null.
+
+    An array path finds nothing in an object and a key path nothing in an array, so
+    one ``coalesce`` reads the part of either form. Reading it as text gives a number's
+    digits or a string's content, and one decimal test covers both; booleans, nulls,
+    nested values and blank text fail it.
     """
-    v = strict_json(c)
-    kind = variant_kind(v)
+    single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    v = F.when(single, F.try_variant_get(parsed, "$[0]", "variant"))
+    kind = F.schema_of_variant(v)
     form = (
-        F.when(c.isNull(), F.lit(None))
-        .when(kind == "array", F.lit("list"))
-        .when(kind == "object", F.lit("object"))
+        F.when(location.isNull(), F.lit(None))
+        .when(kind.startswith("ARRAY"), F.lit("list"))
+        .when(kind.startswith("OBJECT"), F.lit("object"))
         .otherwise(F.lit("invalid"))
     )
-    lat = (
-        F.when(kind == "array", variant_number(F.try_variant_get(v, "$[0]", "variant")))
-        .when(kind == "object", variant_number(F.try_variant_get(v, "$.lat", "variant")))
-    )
-    lon = (
-        F.when(kind == "array", variant_number(F.try_variant_get(v, "$[1]", "variant")))
-        .when(kind == "object", variant_number(F.try_variant_get(v, "$.lon", "variant")))
-    )
-    return F.struct(form.alias("form"), lat.alias("lat"), lon.alias("lon"))
+
+    def part(index: int, key: str) -> Column:
+        return decimal_text(F.coalesce(F.try_variant_get(v, f"$[{index}]", "string"),
+                                       F.try_variant_get(v, f"$.{key}", "string")))
+
+    return form, part(0, "lat"), part(1, "lon")
 
 
 def nan_to_null(c: Column) -> Column:

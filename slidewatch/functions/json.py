@@ -44,16 +44,6 @@ def variant_string(v: Column, path: str) -> Column:
     return F.when(variant_kind(x) == "string", F.try_variant_get(x, "$", "string"))
 
 
-def variant_number(x: Column) -> Column:
-    """A JSON number as DOUBLE, or a JSON string holding a decimal number after trimming."""
-    kind = variant_kind(x)
-    text = F.trim(F.try_variant_get(x, "$", "string"))
-    return (
-        F.when(kind == "number", F.try_variant_get(x, "$", "double"))
-        .when((kind == "string") & text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    )
-
-
 def decimal_text(c: Column) -> Column:
     """Text parsed as a decimal number after trimming; 'NA', '' and other text give null."""
     t = F.trim(c)

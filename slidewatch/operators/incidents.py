@@ -90,9 +90,13 @@ def incident_groups(inventory: DataFrame, radius_m: float = 5000.0, max_days: fl
     """One row per group of inventory points linked within ``radius_m`` metres and
     ``max_days`` days, transitively. The anchor is the member least by (date, url,
     lat, lon)."""
+    checkpoint_root(inventory.sparkSession)
+    # The points feed the node list, both sides of the grid join, its hot-cell count
+    # and the final membership join; materialize them once instead of re-deriving the
+    # inventory for each.
     points = inventory.select("url", "date", "lat", "lon").where(
         F.col("url").isNotNull() & F.col("date").isNotNull() & usable(F.col("lat")) & usable(F.col("lon"))
-    ).distinct()
+    ).distinct().checkpoint()
     node = F.struct("date", "lat", "lon")
     sites = points.select("date", "lat", "lon").distinct().withColumn("node", node)
     edges = proximity_edges(sites, radius_m, max_days, cell_deg, rows_per_task)

@@ -10,19 +10,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slidewatch.functions.dates import month_key, parse_published, published_sql
-from slidewatch.functions.geo import parse_location
+from slidewatch.functions.geo import location_parts, parsed_location
 from slidewatch.functions.json import DECIMAL_TEXT
-from slidewatch.operators.mentions import MENTION_ROWS_SQL, explode_raw
+from slidewatch.operators.mentions import MENTION_ROWS_SQL, is_confirmed
 
 IDENTITY = ("url", "lat", "lon", "state")
 
 
+def mention_locations(articles: DataFrame, keep: tuple[str, ...] = ("link",),
+                      confirmed_only: bool = False) -> DataFrame:
+    """One row per mention: ``keep``, ``pos``, the mention's ``state_name`` and
+    ``location`` as stored, and ``parsed`` (see ``parsed_location``).
+
+    The location is parsed inside the explode, once per mention. A filter on the
+    coordinates can then not be pushed below the parse and inline it again.
+    """
+    rec = F.col("landslide_record")
+    df = articles.where(rec.isNotNull())
+    if confirmed_only:
+        df = df.where(is_confirmed(rec.getField("landslide_report")))
+    mentions = F.transform(rec.getField("locations"), lambda m: F.struct(
+        m.getField("state_name").alias("state_name"), m.getField("location").alias("location"),
+        parsed_location(m.getField("location")).alias("parsed")))
+    return df.select(*keep, F.posexplode(mentions).alias("pos", "m")).select(
+        *keep, F.col("pos").cast("int").alias("pos"), "m.state_name", "m.location", "m.parsed")
+
+
 def normalize_coordinates(articles: DataFrame, keep: tuple[str, ...] = ("link",)) -> DataFrame:
     """Every mention (any flag) with its stored location read as form, lat, lon."""
-    m = explode_raw(articles, keep=keep)
-    loc = parse_location(F.col("m.location"))
-    return m.select(*keep, "pos", loc.getField("form").alias("form"), loc.getField("lat").alias("lat"),
-                    loc.getField("lon").alias("lon"), F.col("m.state_name").alias("state_name"))
+    form, lat, lon = location_parts(F.col("location"), F.col("parsed"))
+    return mention_locations(articles, keep).select(
+        *keep, "pos", form.alias("form"), lat.alias("lat"), lon.alias("lon"), "state_name")
 
 
 def located_mentions(articles: DataFrame) -> DataFrame:

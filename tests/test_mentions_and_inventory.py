@@ -70,6 +70,24 @@ def test_coordinates_and_inventory(spark):
     assert inv == sorted(expected, key=repr)
 
 
+def test_location_forms(spark):
+    texts = [
+        '[25.1, 93.0]', '{"lat": 25.1, "lon": 93}', '[" 25.5 ", "93"]', '{"lon": 93.5, "lat": "-1e1"}',
+        '[]', '["", ""]', '{"lat": "", "lon": ""}', '[25.1, ""]', '[true, null]', '[[1], {"a": 2}]',
+        '"25.1"', '7', 'bad', '[1, 2] [3]', '  [1.5, 2.5]  ', '{"lat": "NaN", "lon": "x"}', None,
+    ]
+    a = spark.createDataFrame(
+        [("u", "t", "p", "s", "c", rec("yes", [loc(f"P{i}", "X", t) for i, t in enumerate(texts)]))], ARTICLE_SCHEMA)
+    got = {r.pos: (r.form, r.lat, r.lon) for r in normalize_coordinates(a).collect()}
+    assert [got[i] for i in range(len(texts))] == [
+        ("list", 25.1, 93.0), ("object", 25.1, 93.0), ("list", 25.5, 93.0), ("object", -10.0, 93.5),
+        ("list", None, None), ("list", None, None), ("object", None, None), ("list", 25.1, None),
+        ("list", None, None), ("list", None, None),
+        ("invalid", None, None), ("invalid", None, None), ("invalid", None, None), ("invalid", None, None),
+        ("list", 1.5, 2.5), ("object", None, None), (None, None, None),
+    ]
+
+
 def test_delete_retract_and_store(spark, scratch):
     inv = inventory_rows(articles(spark))
     d = delete_by_url(inv, "u1", f"{scratch}/v1").collect()
