@@ -324,10 +324,11 @@ def store_inventory(spark, base_dir):
 
 def store_articles(spark, base_dir, batch_size=100, pause_s=0.0):
     """Appends every article row, nested record included, to a JSON batch store."""
-    root = f"{run_folder(spark, 'article-store')}/articles"
+    out = run_folder(spark, "article-store")
+    root = f"{out}/articles"
     stats = sinks.store_documents(_t(spark, base_dir, "articles"), lambda: sinks.JsonBatchStore(root),
-                                  batch_size=batch_size, pause_s=pause_s)
-    return stats.select("rows_written", "rows_failed", "batches")
+                                  f"{out}/writers", batch_size=batch_size, pause_s=pause_s)
+    return sinks.store_totals(stats).select("rows_written", "rows_failed", "batches")
 
 
 def retract_urls(spark, base_dir):

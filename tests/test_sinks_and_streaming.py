@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from slidewatch.sources.sinks import JsonBatchStore, store_documents
+from slidewatch.sources.sinks import JsonBatchStore, store_documents, store_totals
 from slidewatch.streaming import jobs as streams
 from slidewatch.streaming.keyed import read_keyed, run_update, stream_table
 
@@ -19,9 +19,11 @@ class FailSecondBatch(JsonBatchStore):
 def test_batches_continue_after_failure(spark, scratch):
     df = spark.range(250).select(F.col("id"), F.struct(F.lit("x").alias("a")).alias("nested")).coalesce(1)
     root = f"{scratch}/store"
-    stats = store_documents(df, lambda: FailSecondBatch(root), batch_size=100, pause_s=0).first()
-    assert (stats.rows_written, stats.rows_failed, stats.batches) == (150, 100, 3)
-    assert len(stats.errors) == 1
+    writers = store_documents(df, lambda: FailSecondBatch(root), f"{scratch}/writers", batch_size=100, pause_s=0)
+    stats = store_totals(writers).first()
+    assert (stats.rows_written, stats.rows_failed, stats.batches, stats.n_errors) == (150, 100, 3, 1)
+    # Reading the result again must not store the rows a second time.
+    assert store_totals(writers).first().rows_written == 150
     back = spark.read.json(root)
     assert back.count() == 150 and "nested" in back.columns
 
