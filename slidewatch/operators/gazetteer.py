@@ -16,6 +16,7 @@ from slidewatch.functions.similarity import is_subsequence
 from slidewatch.functions.text import clean_place_sql, collapse_ws, strip_ascii_punct
 from slidewatch.operators.joins import skew_join
 from slidewatch.operators.mentions import MENTION_ROWS_SQL, cleaned_mentions
+from slidewatch.session import materialize
 from slidewatch.sources.tables import LOAD_GAZETTEER_SQL, load_gazetteer
 
 ROWS_PER_TASK = 2_000_000
@@ -58,8 +59,9 @@ def substring_matches(names: DataFrame, offices: DataFrame, k: int = 3,
     name on itself against the offices' shorter grams. Every candidate is then checked
     with ``contains``, so the result is exact.
     """
-    n = (names.select("name").where(F.length("name") > 0).distinct()
-         .withColumn("lname", F.lower("name")))
+    # Distinct names feed the short-name keys, the name grams and the final check.
+    n = materialize(names.select("name").where(F.length("name") > 0).distinct()
+                    .withColumn("lname", F.lower("name")))
     o = offices.select("office_id", F.lower("office_name").alias("ltext"))
     long_index = o.select("office_id", "ltext", F.explode(kgrams(F.col("ltext"), k)).alias("gram"))
     short_keys = n.where(F.length("lname") < k).select(F.col("lname").alias("gram")).distinct()
@@ -108,7 +110,7 @@ def gazetteer_matches(articles: DataFrame, postal: DataFrame, **kw) -> DataFrame
 def place_hierarchy(articles: DataFrame, postal: DataFrame, **kw) -> DataFrame:
     """Per searched name: the sorted (state, district, office) path of every match, or an
     empty list. Equal states are not merged."""
-    names = place_names(articles)
+    names = materialize(place_names(articles))
     matches = substring_matches(names, postal, **kw)
     paths = matches.join(postal.select("office_id", "state_name", "district", "office_name"), "office_id")
     grouped = paths.groupBy("name").agg(F.array_sort(F.collect_list(F.struct(
@@ -127,8 +129,8 @@ def subsequence_matches(articles: DataFrame, postal: DataFrame,
     Offices are indexed by (region, character); each place joins on its rarest
     character within its region, then the fold in ``is_subsequence`` checks order.
     """
-    places = cleaned_mentions(articles, extra=()).select("place", "state_name").distinct().withColumn(
-        "region", F.lower(F.trim("state_name")))
+    places = materialize(cleaned_mentions(articles, extra=()).select("place", "state_name").distinct().withColumn(
+        "region", F.lower(F.trim("state_name"))))
     offices = postal.select("office_id", "office_name", F.lower(F.trim("state_name")).alias("region"))
     index = offices.select("region", "office_id", "office_name", F.explode(chars(F.col("office_name"))).alias("ch"))
     freq = index.groupBy("region", "ch").agg(F.count(F.lit(1)).alias("cnt"))
@@ -165,8 +167,10 @@ def gazetteer_geocode(articles: DataFrame, postal: DataFrame,
     pincode, then region) that agree with the office, ignoring case and surrounding
     spaces; the place always agrees.
     """
-    m = address_parts(cleaned_mentions(articles, extra=("pincode",))).select(
-        "link", "pos", "place", "district_name", "state_name", "pin", "branch")
+    # The cleaned mentions give the names to match and are the split side of the join
+    # back; clean them once.
+    m = materialize(address_parts(cleaned_mentions(articles, extra=("pincode",))).select(
+        "link", "pos", "place", "district_name", "state_name", "pin", "branch"))
     matches = substring_matches(m.select(F.col("place").alias("name")), postal,
                                 rows_per_task=rows_per_task, max_splits=max_splits)
     gaz = load_gazetteer(postal).select(

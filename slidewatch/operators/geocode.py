@@ -14,6 +14,7 @@ from slidewatch.operators.gazetteer import ADDRESS_ROWS_SQL, address_parts
 from slidewatch.operators.joins import skew_join
 from slidewatch.operators.mentions import MENTION_ROWS_SQL, cleaned_mentions
 from slidewatch.schemas import GEOCODE_REPLY_SCHEMA, JSON_OPTIONS
+from slidewatch.session import materialize
 
 ROWS_PER_TASK = 2_000_000
 
@@ -156,8 +157,9 @@ def nest_mentions(articles: DataFrame, replies: DataFrame, rows_per_task: int =
     """
     rec = F.col("landslide_record")
     yes = articles.where(F.coalesce(rec.getField("landslide_report") == "yes", F.lit(False)))
-    distinct_rows = yes.groupBy("link", "landslide_record").agg(F.count(F.lit(1)).alias("_copies")).withColumn(
-        "akey", F.sha2(F.to_json(F.struct("link", "landslide_record")), 256))
+    distinct_rows = materialize(yes.groupBy("link", "landslide_record").agg(
+        F.count(F.lit(1)).alias("_copies")).withColumn(
+        "akey", F.sha2(F.to_json(F.struct("link", "landslide_record")), 256)))
     geo = geocode_mentions(distinct_rows.select("akey", "link", "landslide_record"), replies,
                            keep=("akey",), rows_per_task=rows_per_task)
     nested = geo.groupBy("akey").agg(F.array_sort(F.collect_list(F.struct(

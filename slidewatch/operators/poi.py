@@ -11,6 +11,7 @@ from slidewatch.functions.similarity import ratcliff_obershelp, ratcliff_obershe
 from slidewatch.operators.joins import skew_join
 from slidewatch.operators.spatial import within_radius
 from slidewatch.schemas import JSON_OPTIONS, POI_REPLY_SCHEMA
+from slidewatch.session import materialize
 
 
 def route_mentions(poi_replies: DataFrame) -> DataFrame:
@@ -77,7 +78,9 @@ def top_pois(poi_replies: DataFrame, k: int = 10, **kw) -> DataFrame:
     """At most ``k`` nearby points per seed, by name similarity, then distance, then
     name, lat, lon. The row_number filter is planned as a per-partition group limit
     before the shuffle."""
-    scored = scored_pairs(nearby_pois(poi_replies, **kw), "query", "name")
+    # The pairs feed the distinct-pair scoring, its join back and that join's hot-key
+    # count; store them once rather than re-parsing every reply for each.
+    scored = scored_pairs(materialize(nearby_pois(poi_replies, **kw)), "query", "name")
     w = Window.partitionBy("reply_id").orderBy(
         F.col("score").desc_nulls_last(), "distance_m", "name", "lat", "lon")
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "slidewatch", master: str | None = None,
@@ -55,3 +55,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder path under the shared checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/slidewatch/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str = "stored") -> DataFrame:
+    """``df`` computed once, written as Parquet to a fresh folder under the shared
+    checkpoint root, and read back.
+
+    For a derived table that feeds several branches of one plan (both sides of a
+    skew-split join, a count and a join, a distinct and a join back): each branch then
+    reads the stored rows, with column pruning, instead of re-parsing and re-cleaning
+    the raw input, and a lost executor recomputes from the stored rows, not from the
+    start.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
