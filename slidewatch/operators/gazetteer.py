@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slidewatch.functions.similarity import is_subsequence
 from slidewatch.functions.text import clean_place_sql, collapse_ws, strip_ascii_punct
-from slidewatch.operators.joins import skew_join
+from slidewatch.operators.joins import CHUNK, COPIES, collapse_copies, restore_copies, skew_join
 from slidewatch.operators.mentions import MENTION_ROWS_SQL, cleaned_mentions
 from slidewatch.session import materialize
 from slidewatch.sources.tables import LOAD_GAZETTEER_SQL, load_gazetteer
@@ -169,8 +169,8 @@ def gazetteer_geocode(articles: DataFrame, postal: DataFrame,
     """
     # The cleaned mentions give the names to match and are the split side of the join
     # back; clean them once.
-    m = materialize(address_parts(cleaned_mentions(articles, extra=("pincode",))).select(
-        "link", "pos", "place", "district_name", "state_name", "pin", "branch"))
+    m = materialize(collapse_copies(address_parts(cleaned_mentions(articles, extra=("pincode",))).select(
+        "link", "pos", "place", "district_name", "state_name", "pin", "branch")))
     matches = substring_matches(m.select(F.col("place").alias("name")), postal,
                                 rows_per_task=rows_per_task, max_splits=max_splits)
     gaz = load_gazetteer(postal).select(
@@ -186,7 +186,8 @@ def gazetteer_geocode(articles: DataFrame, postal: DataFrame,
         + F.when(has_state & same_text(F.col("state_name"), F.col("o_state")), 1).otherwise(0)
     )
     parts = F.lit(1) + F.when(F.col("branch") != "plain", 1).otherwise(0) + F.when(has_state, 1).otherwise(0)
-    return joined.select("link", "pos", "office_id", (agree / parts).alias("score"), "lat", "lon")
+    return restore_copies(joined.select(
+        "link", "pos", "office_id", (agree / parts).alias("score"), "lat", "lon", CHUNK, COPIES))
 
 
 # Reference SQL (DuckDB) for the gazetteer jobs.

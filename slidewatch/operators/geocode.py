@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slidewatch.operators.gazetteer import ADDRESS_ROWS_SQL, address_parts
-from slidewatch.operators.joins import skew_join
+from slidewatch.operators.joins import CHUNK, COPIES, collapse_copies, restore_copies, skew_join
 from slidewatch.operators.mentions import MENTION_ROWS_SQL, cleaned_mentions
 from slidewatch.schemas import GEOCODE_REPLY_SCHEMA, JSON_OPTIONS
 from slidewatch.session import materialize
@@ -132,13 +132,16 @@ def geocode_mentions(articles: DataFrame, replies: DataFrame, keep: tuple[str, .
     m = mentions_with_query(articles, keep=keep)
     if pending_only:
         m = m.where(F.col("location").isNull())
+    # Repeated article rows repeat their mentions; merge the copies so a hot address
+    # can be spread over tasks, and restore them after the lookup.
+    m = collapse_copies(m.select(*keep, "pos", "query", "state_name", "place", "location"))
     per_query = reply_per_query(replies)
     joined = skew_join(m, per_query, ["query"], how="left", rows_per_task=rows_per_task)
-    return joined.select(
+    return restore_copies(joined.select(
         *keep, "pos", "query",
         F.coalesce("geocode_status", F.lit("error")).alias("geocode_status"),
-        "lat", "lon", "state_name", "place", "location",
-    )
+        "lat", "lon", "state_name", "place", "location", CHUNK, COPIES,
+    ))
 
 
 def location_json(lat: Column, lon: Column) -> Column:

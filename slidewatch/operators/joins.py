@@ -28,13 +28,19 @@ def skew_join(split_side: DataFrame, copy_side: DataFrame, on: list[str], how: s
     buckets by a hash of the whole row, and the matching ``copy_side`` rows are copied
     into every bucket of their key.
 
-    ``how`` is 'inner' or 'left' (split side kept). The hot-key table is broadcast: its
-    size is bounded by count(split_side) / rows_per_task, so a billion-row side with
-    the default gives at most 500 entries.
+    ``how`` is 'inner' or 'left' (split side kept). Hot keys are counted once, in a
+    job over the key columns of ``split_side`` only. Their list is bounded by
+    count(split_side) / rows_per_task (at most 500 entries for a billion rows with
+    the default) and comes back as a small local relation that is broadcast to both
+    sides; with no hot key the join is a plain equi-join with no salt.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = F.broadcast(hot_keys(split_side, on, rows_per_task, max_splits))
+    counted = hot_keys(split_side, on, rows_per_task, max_splits)
+    found = counted.collect()
+    if not found:
+        return split_side.join(copy_side, on, how)
+    hot = F.broadcast(split_side.sparkSession.createDataFrame(found, counted.schema))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in split_side.columns])
     left = split_side.join(hot, on, "left").withColumn(
         SALT, F.when(F.col(SPLITS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(SPLITS))).cast("int")
@@ -43,3 +49,28 @@ def skew_join(split_side: DataFrame, copy_side: DataFrame, on: list[str], how: s
         SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SPLITS), F.lit(1)) - 1))
     ).drop(SPLITS)
     return left.join(right, on + [SALT], how).drop(SALT)
+
+
+COPIES = "_copies"
+CHUNK = "_chunk"
+
+
+def collapse_copies(df: DataFrame, copies_per_row: int = 100_000) -> DataFrame:
+    """Identical rows merged into numbered chunks of at most ``copies_per_row`` copies.
+
+    Adds ``_chunk`` and ``_copies``. The merge is a partial aggregate, so a row that
+    holds a third of the table reaches the shuffle once per map task; it comes out as
+    several distinct chunk rows, which a row-hash salt then spreads over tasks.
+    ``restore_copies`` undoes it after the expensive step.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    last_chunk = F.floor((F.col("_n") - 1) / F.lit(copies_per_row)).cast("int")
+    return counted.select(*cols, F.col("_n"), F.explode(F.sequence(F.lit(0), last_chunk)).alias(CHUNK)).select(
+        *cols, CHUNK,
+        F.least(F.lit(copies_per_row), F.col("_n") - F.col(CHUNK) * F.lit(copies_per_row)).cast("int").alias(COPIES))
+
+
+def restore_copies(df: DataFrame) -> DataFrame:
+    """Each row repeated ``_copies`` times; drops the helper columns."""
+    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(COPIES)))).drop("_copy", COPIES, CHUNK)

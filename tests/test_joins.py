@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slidewatch.operators.gazetteer import substring_matches
 from slidewatch.operators.incidents import connected_components, incident_groups
-from slidewatch.operators.joins import skew_join
+from slidewatch.operators.joins import collapse_copies, restore_copies, skew_join
 from slidewatch.operators.spatial import within_radius
 from slidewatch.schemas import EARTH_RADIUS_M
 
@@ -28,6 +28,22 @@ def test_skew_join_equals_plain_join(spark):
         assert salted == sorted(expected, key=repr)
 
 
+def test_hot_copies_spread_and_restore(spark):
+    # One row repeated 1,000 times holds most of the table; a null key and a cold key ride along.
+    rows = [(0, "hot")] * 1000 + [(1, "cold"), (None, "nokey"), (0, "warm"), (0, "warm")]
+    big = spark.createDataFrame(rows, "k int, v string")
+    small = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c")], "k int, w string")
+    collapsed = collapse_copies(big, copies_per_row=64)
+    hot = collapsed.where("v = 'hot'").collect()
+    assert len(hot) == 16 and sum(r._copies for r in hot) == 1000
+    assert restore_copies(collapsed).count() == big.count()
+    for how in ("inner", "left"):
+        got = restore_copies(skew_join(collapsed, small, ["k"], how=how, rows_per_task=50, max_splits=8))
+        expected = big.join(small, "k", how)
+        assert sorted(map(tuple, got.select("k", "v", "w").collect()), key=repr) == \
+            sorted(map(tuple, expected.select("k", "v", "w").collect()), key=repr)
+
+
 def test_substring_matches_equal_brute_force(spark):
     # Made-up office and place names for the test.
     offices = ["Haflong S.O", "Sao", "Kelum B.O", "Kelumpur H.O", "a", "Ab Bazar S.O", "Tuwa.bari", "ÉCOLE S.O"]
