@@ -100,51 +100,76 @@ def resume_geocode(articles: DataFrame) -> DataFrame:
     )
 
 
+STAGE_ORDER = ("listed", "fetched", "extracted", "geocoded")
+
+
+def stage_rank(articles_rec: Column, contents: Column) -> Column:
+    """How far an article row has progressed, as an index into ``STAGE_ORDER``:
+    geocoded when any mention holds a stored location, else extracted when it has a
+    record, else fetched when it has text (even empty), else listed."""
+    locs = articles_rec.getField("locations")
+    return (
+        F.when(F.coalesce(F.exists(locs, lambda x: x.getField("location").isNotNull()), F.lit(False)), 3)
+        .when(articles_rec.isNotNull(), 2)
+        .when(contents.isNotNull(), 1)
+        .otherwise(0)
+    )
+
+
+def stage_name(rank: Column) -> Column:
+    return F.get(F.array(*[F.lit(s) for s in STAGE_ORDER]), rank)
+
+
+def row_key(df: DataFrame) -> Column:
+    """SHA-256 of the whole row as JSON: equal exactly when the rows are equal."""
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])), 256)
+
+
 def load_article_file(articles: DataFrame) -> DataFrame:
     """One row per article row: a number telling identical rows apart, its stage and
     list length.
 
-    Identical rows are grouped exactly (on every column) with a partial aggregate, so a
-    row repeated very often collapses map-side; copies are then numbered 1..n.
+    Identical rows are grouped on a key of the whole row plus the few output columns,
+    so the shuffle carries no article text, and the partial aggregate collapses a row
+    repeated very often map-side; copies are then numbered 1..n.
     """
     rec = F.col("landslide_record")
-    locs = rec.getField("locations")
-    stage = (
-        F.when(F.coalesce(F.exists(locs, lambda x: x.getField("location").isNotNull()), F.lit(False)), "geocoded")
-        .when(rec.isNotNull(), "extracted")
-        .when(F.col("contents").isNotNull(), "fetched")
-        .otherwise("listed")
+    per_row = articles.select(
+        row_key(articles).alias("_row"), "link",
+        stage_name(stage_rank(rec, F.col("contents"))).alias("stage"),
+        F.coalesce(F.size(rec.getField("locations")), F.lit(0)).cast("int").alias("n_locations"),
     )
-    grouped = articles.groupBy(*articles.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = per_row.groupBy("_row", "link", "stage", "n_locations").agg(F.count(F.lit(1)).alias("_copies"))
     return grouped.select(
         "link",
         F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("occurrence"),
-        stage.alias("stage"),
-        F.coalesce(F.size(locs), F.lit(0)).cast("int").alias("n_locations"),
+        "stage", "n_locations",
     )
 
 
-STAGE_ORDER = ("listed", "fetched", "extracted", "geocoded")
+def stage_progress(articles: DataFrame) -> DataFrame:
+    """Rows and distinct links of the article stage table at each stage, every stage
+    listed (zero when none), to watch a run advance."""
+    rec = F.col("landslide_record")
+    per_row = articles.select("link", stage_rank(rec, F.col("contents")).alias("rank"))
+    counts = per_row.groupBy("rank").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("link").alias("n_links"))
+    stages = articles.sparkSession.range(len(STAGE_ORDER)).select(F.col("id").cast("int").alias("rank"))
+    return stages.join(F.broadcast(counts), "rank", "left").select(
+        stage_name(F.col("rank")).alias("stage"),
+        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+    )
 
 
 def article_dedup(articles: DataFrame) -> DataFrame:
     """One article per link: copies, the furthest stage, and a title from that stage."""
-    rec = F.col("landslide_record")
-    rank = (
-        F.when(F.coalesce(F.exists(rec.getField("locations"), lambda x: x.getField("location").isNotNull()),
-                          F.lit(False)), 3)
-        .when(rec.isNotNull(), 2)
-        .when(F.col("contents").isNotNull(), 1)
-        .otherwise(0)
-    )
-    per_row = articles.select("link", "title", rank.alias("rank"))
+    per_row = articles.select("link", "title", stage_rank(F.col("landslide_record"), F.col("contents")).alias("rank"))
     agg = per_row.groupBy("link").agg(
         F.count(F.lit(1)).alias("copies"),
         F.max("rank").alias("rank"),
         F.max_by("title", F.struct("rank", "title")).alias("title"),
     )
-    names = F.array(*[F.lit(s) for s in STAGE_ORDER])
-    return agg.select("link", "copies", F.get(names, F.col("rank")).alias("stage"), "title")
+    return agg.select("link", "copies", stage_name(F.col("rank")).alias("stage"), "title")
 
 
 # Reference SQL (DuckDB, tables as views under their own names) stating what the jobs
@@ -197,3 +222,16 @@ SELECT link,
   coalesce(len(landslide_record.locations), 0)::INTEGER AS n_locations
 FROM articles
 """
+
+STAGE_PROGRESS_SQL = """
+WITH s AS (
+  SELECT link,
+    CASE WHEN coalesce(len(list_filter(landslide_record.locations, lambda x: x.location IS NOT NULL)), 0) > 0 THEN 'geocoded'
+         WHEN landslide_record IS NOT NULL THEN 'extracted'
+         WHEN contents IS NOT NULL THEN 'fetched' ELSE 'listed' END AS stage
+  FROM articles),
+stages(stage) AS (VALUES ('listed'), ('fetched'), ('extracted'), ('geocoded'))
+SELECT st.stage, count(s.link) AS n_rows, count(DISTINCT s.link) AS n_links
+FROM stages st LEFT JOIN s ON s.stage = st.stage
+GROUP BY st.stage
+"""

@@ -151,6 +151,10 @@ def load_article_file(spark, base_dir):
     return mentions.load_article_file(_t(spark, base_dir, "articles"))
 
 
+def stage_progress(spark, base_dir):
+    return mentions.stage_progress(_t(spark, base_dir, "articles"))
+
+
 def article_dedup(spark, base_dir):
     return mentions.article_dedup(_t(spark, base_dir, "articles"))
 
@@ -382,6 +386,11 @@ def frequent_places(spark, base_dir, k=20):
     return reports.frequent_places(_t(spark, base_dir, "articles"), k)
 
 
+def geocode_agreement(spark, base_dir):
+    return reports.geocode_agreement(_t(spark, base_dir, "articles"), _t(spark, base_dir, "postal_offices"),
+                                     _t(spark, base_dir, "geocode_replies"))
+
+
 def incident_groups(spark, base_dir):
     return incidents.incident_groups(_inventory(spark, base_dir))
 
