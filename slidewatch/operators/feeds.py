@@ -155,6 +155,34 @@ def feed_coverage(responses: DataFrame) -> DataFrame:
     )
 
 
+def feed_overlap(responses: DataFrame) -> DataFrame:
+    """How much each region and month's searches overlap with other searches.
+
+    Each search (request URL) counts with its latest parsable 200 response, as a
+    harvest reads it. Per stored state and window_start: n_items, the items of those
+    feeds; n_links, their distinct links; n_shared, the links that also appear in the
+    feed of a different search; share_shared = n_shared / n_links (null with no
+    links). Links are counted per (group, link) and per link with partial aggregates,
+    so a link found by very many searches never gathers its rows in one task.
+    """
+    parsed = with_feed(responses).where("feed_ok")
+    latest = parsed.groupBy("request_url").agg(
+        F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
+    entries = feed_entries(responses.join(latest, ["request_url", "response_id"], "left_semi"),
+                           keep=("request_url", "state", "window_start"))
+    per_link = entries.groupBy("state", "window_start", "link").agg(F.count(F.lit(1)).alias("copies"))
+    searches = (entries.where(F.col("link").isNotNull()).select("link", "request_url").distinct()
+                .groupBy("link").agg(F.count(F.lit(1)).alias("n_searches")))
+    counts = per_link.join(searches, "link", "left").groupBy("state", "window_start").agg(
+        F.sum("copies").alias("n_items"),
+        F.count("link").alias("n_links"),
+        F.count(F.when(F.col("n_searches") > 1, 1)).alias("n_shared"),
+    )
+    return counts.select(
+        "state", "window_start", F.col("n_items").cast("long").alias("n_items"), "n_links", "n_shared",
+        F.when(F.col("n_links") > 0, F.col("n_shared") / F.col("n_links")).alias("share_shared"))
+
+
 def first_published(entries: DataFrame) -> DataFrame:
     """Earliest parsable pubDate per item link."""
     return (

@@ -91,6 +91,10 @@ def feed_coverage(spark, base_dir):
     return feeds.feed_coverage(_t(spark, base_dir, "search_responses"))
 
 
+def feed_overlap(spark, base_dir):
+    return feeds.feed_overlap(_t(spark, base_dir, "search_responses"))
+
+
 def resolved_links(spark, base_dir):
     return pages.resolved_links(_t(spark, base_dir, "page_responses"))
 

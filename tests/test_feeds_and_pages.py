@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from slidewatch.operators.feeds import feed_channels, feed_entries, validate_search_responses
+from slidewatch.operators.feeds import feed_channels, feed_entries, feed_overlap, validate_search_responses
 from slidewatch.operators.pages import main_text_of, paragraph_text, paragraph_text_of, resolved_links, resume_harvest
 
 RSS = ('<?xml version="1.0"?><rss version="2.0"><channel><title>T &amp;amp; U</title><link>L</link>'
@@ -97,3 +97,33 @@ def test_links_and_resume(spark):
     entries = spark.createDataFrame([("a",), ("b",), ("d",), ("b",)], "link string")
     pend = {r.link: (r.attempts, r.last_attempt is not None) for r in resume_harvest(entries, pages).collect()}
     assert pend == {"b": (2, True), "d": (0, False)}
+
+
+def rss(*links):
+    items = "".join(f"<item><title>t</title>{'' if l is None else f'<link>{l}</link>'}</item>" for l in links)
+    return f'<?xml version="1.0"?><rss version="2.0"><channel><title>c</title>{items}</channel></rss>'
+
+
+def test_feed_overlap_counts_latest_feed_per_search(spark):
+    # Made-up search fetches: search q1 fetched twice (only the later one counts), q2 and
+    # q3 share one link, q4's body is not XML, q5 has an item without a link.
+    rows = [
+        (1, "q1", "A", "2024-07-01", "2024-07-01 00:00:00", 200, rss("x", "gone")),
+        (2, "q1", "A", "2024-07-01", "2024-07-02 00:00:00", 200, rss("x", "y", "y")),
+        (3, "q2", "A", "2024-08-01", "2024-08-01 00:00:00", 200, rss("y", "z")),
+        (4, "q3", "B", "2024-07-01", "2024-07-01 00:00:00", 200, rss("z")),
+        (5, "q4", "B", "2024-07-01", "2024-07-03 00:00:00", 200, "<html>blocked</html>"),
+        (6, "q5", "C", "2024-07-01", "2024-07-01 00:00:00", 200, rss(None, "w")),
+    ]
+    df = spark.createDataFrame(rows, "response_id long, request_url string, state string, ws string, "
+                                     "fa string, status int, body string").select(
+        "response_id", "request_url", "state", F.to_date("ws").alias("window_start"),
+        F.to_timestamp("fa").alias("fetched_at"), "status", "body")
+    got = {(r.state, str(r.window_start)): (r.n_items, r.n_links, r.n_shared, r.share_shared)
+           for r in feed_overlap(df).collect()}
+    assert got == {
+        ("A", "2024-07-01"): (3, 2, 1, 0.5),
+        ("A", "2024-08-01"): (2, 2, 2, 1.0),
+        ("B", "2024-07-01"): (1, 1, 1, 1.0),
+        ("C", "2024-07-01"): (2, 1, 0, 0.0),
+    }
