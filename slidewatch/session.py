@@ -13,7 +13,9 @@ def build_session(app_name: str = "slidewatch", master: str | None = None,
 
     On a cluster leave ``master`` unset and size ``shuffle_partitions`` to the data
     (roughly input bytes / 128 MB); adaptive execution coalesces small partitions and
-    splits skewed ones at run time.
+    splits skewed ones at run time. Streaming state (one entry per link or article in
+    the keyed ingest jobs) is kept in RocksDB on local disk rather than in executor
+    memory, and checkpointed with the query.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +26,8 @@ def build_session(app_name: str = "slidewatch", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
