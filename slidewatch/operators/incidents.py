@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from slidewatch.functions.geo import haversine_m, usable
 from slidewatch.operators.joins import skew_join
 from slidewatch.operators.spatial import cover_cells, grid, point_cell
-from slidewatch.session import checkpoint_root
+from slidewatch.session import checkpoint_root, materialize
 
 DAY_S = 86_400
 
@@ -25,33 +25,65 @@ def proximity_edges(sites: DataFrame, radius_m: float, max_days: float, cell_deg
                     rows_per_task: int = 2_000_000) -> DataFrame:
     """(src, dst) with src < dst for sites within ``radius_m`` and ``max_days``.
 
-    ``sites`` has node, date, lat, lon. Each site lives in one (space cell, time
-    bucket); its search box covers the neighbouring cells and buckets.
+    ``sites`` has node, lat, lon and the node's time span lo, hi (equal for a single
+    point). Two spans are within ``max_days`` when max(0, max(lo) - min(hi)) is; that
+    is exact for the nodes ``incident_nodes`` builds, whose members all share one time
+    bucket of width ``max_days``. Each site lives in one (space cell, time bucket) of
+    that width; its search box covers the neighbouring cells and buckets.
     """
     cell, n_lon = grid(cell_deg or max(radius_m / 111_000.0, 1e-4))
-    width = max(max_days, 1.0) * DAY_S
-    t = F.unix_seconds(F.col("date"))
+    width = _bucket_s(max_days)
+    lo_s, hi_s = F.unix_seconds(F.col("lo")), F.unix_seconds(F.col("hi"))
     cy, cx = point_cell(F.col("lat"), F.col("lon"), cell, n_lon)
-    home = sites.select(F.col("node").alias("dst"), F.col("date").alias("d_date"), F.col("lat").alias("d_lat"),
-                        F.col("lon").alias("d_lon"), cy.alias("cy"), cx.alias("cx"),
-                        F.floor(t / width).alias("tb"))
-    lo = F.floor((t - max_days * DAY_S) / width)
-    hi = F.floor((t + max_days * DAY_S) / width)
+    home = sites.select(F.col("node").alias("dst"), F.col("lo").alias("d_lo"), F.col("hi").alias("d_hi"),
+                        F.col("lat").alias("d_lat"), F.col("lon").alias("d_lon"), cy.alias("cy"), cx.alias("cx"),
+                        F.floor(lo_s / width).alias("tb"))
+    first = F.floor((lo_s - max_days * DAY_S) / width)
+    last = F.floor((hi_s + max_days * DAY_S) / width)
     probe = sites.select(
-        F.col("node").alias("src"), F.col("date").alias("s_date"), F.col("lat").alias("s_lat"),
-        F.col("lon").alias("s_lon"),
+        F.col("node").alias("src"), F.col("lo").alias("s_lo"), F.col("hi").alias("s_hi"),
+        F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
         F.explode(cover_cells(F.col("lat"), F.col("lon"), F.lit(float(radius_m)), cell, n_lon)).alias("c"),
-        F.explode(F.sequence(lo, hi)).alias("tb"),
+        F.explode(F.sequence(first, last)).alias("tb"),
     ).select("*", F.col("c.cy").alias("cy"), F.col("c.cx").alias("cx")).drop("c")
     pairs = skew_join(home, probe, ["cy", "cx", "tb"], rows_per_task=rows_per_task)
+    gap = F.greatest(F.lit(0), F.greatest(F.unix_micros("s_lo"), F.unix_micros("d_lo"))
+                     - F.least(F.unix_micros("s_hi"), F.unix_micros("d_hi")))
     close = (
         (F.col("src") < F.col("dst"))
         & (haversine_m(F.col("s_lat"), F.col("s_lon"), F.col("d_lat"), F.col("d_lon")) <= radius_m)
-        & (F.abs(F.unix_micros(F.col("s_date")) - F.unix_micros(F.col("d_date"))) <= int(max_days * DAY_S * 1_000_000))
+        & (gap <= int(max_days * DAY_S * 1_000_000))
     )
     return pairs.where(close).select("src", "dst")
 
 
+def _bucket_s(max_days: float) -> float:
+    """Time bucket width in seconds: the gap itself, or one day when the gap is 0."""
+    return (max_days if max_days > 0 else 1.0) * DAY_S
+
+
+def _node_bucket(date, max_days: float):
+    """The time bucket a point's node is keyed by: its gap-wide bucket, or the exact
+    time when the gap is 0."""
+    if max_days > 0:
+        return F.floor(F.unix_seconds(date) / F.lit(_bucket_s(max_days)))
+    return F.unix_micros(date)
+
+
+def incident_nodes(points: DataFrame, max_days: float) -> DataFrame:
+    """Graph nodes for ``points`` (date, lat, lon): points at the same coordinates whose
+    dates fall in one bucket of width ``max_days`` are all within the gap of each other
+    and at distance 0, so they form one node with its span lo..hi. A place reported by
+    very many articles thus gives one node per bucket, not one per report. With a gap
+    of 0 only identical points merge.
+
+    Returns lat, lon, tb, lo, hi and ``node`` = struct(lo, lat, lon), unique per node.
+    """
+    keyed = points.select("lat", "lon", _node_bucket(F.col("date"), max_days).alias("tb"), "date")
+    nodes = keyed.groupBy("lat", "lon", "tb").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    return nodes.withColumn("node", F.struct("lo", "lat", "lon"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
                          rows_per_task: int = 2_000_000) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
@@ -97,11 +129,11 @@ def incident_groups(inventory: DataFrame, radius_m: float = 5000.0, max_days: fl
     points = inventory.select("url", "date", "lat", "lon").where(
         F.col("url").isNotNull() & F.col("date").isNotNull() & usable(F.col("lat")) & usable(F.col("lon"))
     ).distinct().checkpoint()
-    node = F.struct("date", "lat", "lon")
-    sites = points.select("date", "lat", "lon").distinct().withColumn("node", node)
-    edges = proximity_edges(sites, radius_m, max_days, cell_deg, rows_per_task)
-    labels = connected_components(sites.select("node"), edges, rows_per_task=rows_per_task)
-    members = points.withColumn("node", node).join(labels, "node")
+    nodes = materialize(incident_nodes(points, max_days), "incident-nodes")
+    edges = proximity_edges(nodes, radius_m, max_days, cell_deg, rows_per_task)
+    labels = connected_components(nodes.select("node"), edges, rows_per_task=rows_per_task)
+    keyed = nodes.join(labels, "node").select("lat", "lon", "tb", "label")
+    members = points.withColumn("tb", _node_bucket(F.col("date"), max_days)).join(keyed, ["lat", "lon", "tb"])
     g = members.groupBy("label").agg(
         F.min(F.struct("date", "url", "lat", "lon")).alias("a"),
         F.count(F.lit(1)).alias("n_points"),

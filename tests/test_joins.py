@@ -117,3 +117,25 @@ def test_incident_groups_chain(spark):
         "url", F.to_timestamp("t").alias("date"), "lat", "lon", F.lit("X").alias("state"))
     got = sorted((r.anchor_url, r.n_points, r.n_urls) for r in incident_groups(inv).collect())
     assert got == [("a", 3, 3), ("d", 1, 1), ("e", 1, 1)]
+
+
+def test_incident_groups_equal_brute_force_with_hot_places(spark):
+    # Made-up reports: most share a few coordinates (a hot place reported by many
+    # articles), dates spread over weeks, so same-place nodes chain across buckets.
+    rnd = random.Random(11)
+    places = [(25.0, 93.0), (25.03, 93.0), (25.2, 93.4), (-33.9, 151.2), (0.0, 179.99), (0.0, -179.99)]
+    rows = []
+    for i in range(160):
+        lat, lon = places[rnd.randrange(len(places))] if i % 5 else (25.0 + rnd.random() / 10, 93.0)
+        rows.append((f"u{rnd.randrange(40)}", rnd.randrange(0, 40 * 86400, 3600 * 7), lat, lon))
+    inv = spark.createDataFrame(rows, "url string, s long, lat double, lon double").select(
+        "url", F.timestamp_seconds("s").alias("date"), "lat", "lon")
+    pts = sorted(set(rows), key=lambda p: (p[1], p[0], p[2], p[3]))
+    for radius, days in ((5000.0, 3.0), (5000.0, 0.5), (20000.0, 0.0)):
+        edges = [(i, j) for i in range(len(pts)) for j in range(i + 1, len(pts))
+                 if abs(pts[i][1] - pts[j][1]) <= days * 86400
+                 and haversine(pts[i][2], pts[i][3], pts[j][2], pts[j][3]) <= radius]
+        roots = union_find(len(pts), edges)
+        expected = sorted((pts[r][0], sum(1 for x in roots if x == r)) for r in set(roots))
+        got = sorted((row.anchor_url, row.n_points) for row in incident_groups(inv, radius, days).collect())
+        assert got == expected, (radius, days)
