@@ -145,3 +145,30 @@ def incident_groups(inventory: DataFrame, radius_m: float = 5000.0, max_days: fl
         F.col("a.lat").alias("anchor_lat"), F.col("a.lon").alias("anchor_lon"),
         "n_points", "n_urls", "last_date",
     )
+
+
+def incident_region_summary(inventory: DataFrame, radius_m: float = 5000.0, max_days: float = 3.0,
+                            **kw) -> DataFrame:
+    """Incidents per region and year of their first report.
+
+    Incidents are the groups of ``incident_groups``. An incident's region is that of
+    its anchor (first) report: the upper-cased, trimmed state of the anchor's inventory
+    rows, the least one when they disagree ('' when none has a state). Per region and
+    year: incidents, points, incidents reported by more than one article, the largest
+    incident's points and the longest span in days from first to last report.
+    """
+    groups = incident_groups(inventory, radius_m, max_days, **kw)
+    states = inventory.select(
+        F.col("url").alias("anchor_url"), F.col("date").alias("anchor_date"), F.col("lat").alias("anchor_lat"),
+        F.col("lon").alias("anchor_lon"), F.coalesce(F.upper(F.trim("state")), F.lit("")).alias("region"),
+    ).groupBy("anchor_url", "anchor_date", "anchor_lat", "anchor_lon").agg(F.min("region").alias("region"))
+    keyed = groups.join(states, ["anchor_url", "anchor_date", "anchor_lat", "anchor_lon"], "left")
+    span = (F.unix_micros("last_date") - F.unix_micros("anchor_date")) / F.lit(DAY_S * 1_000_000)
+    return keyed.groupBy(F.coalesce("region", F.lit("")).alias("region"),
+                         F.year("anchor_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_incidents"),
+        F.sum("n_points").cast("long").alias("n_points"),
+        F.count(F.when(F.col("n_urls") > 1, 1)).alias("n_multi_article"),
+        F.max("n_points").alias("max_points"),
+        F.max(span).alias("max_span_days"),
+    )

@@ -463,6 +463,12 @@ def incident_groups(spark, base_dir):
     return incidents.incident_groups(_inventory(spark, base_dir))
 
 
+def incident_region_summary(spark, base_dir):
+    """Incidents per region and year of their first report: counts, points, multi-article
+    incidents, the largest and the longest-running."""
+    return incidents.incident_region_summary(_inventory(spark, base_dir))
+
+
 def end_to_end_inventory(spark, base_dir, year=2024, month=7, n=2):
     """Harvest, extraction from stored replies, geocoding and publish, each stage
     written before the next reads it."""

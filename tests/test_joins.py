@@ -4,7 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from slidewatch.operators.gazetteer import substring_matches
-from slidewatch.operators.incidents import connected_components, incident_groups
+from slidewatch.operators.incidents import connected_components, incident_groups, incident_region_summary
 from slidewatch.operators.joins import collapse_copies, restore_copies, skew_join
 from slidewatch.operators.spatial import within_radius
 from slidewatch.schemas import EARTH_RADIUS_M
@@ -139,3 +139,20 @@ def test_incident_groups_equal_brute_force_with_hot_places(spark):
         expected = sorted((pts[r][0], sum(1 for x in roots if x == r)) for r in set(roots))
         got = sorted((row.anchor_url, row.n_points) for row in incident_groups(inv, radius, days).collect())
         assert got == expected, (radius, days)
+
+
+def test_incident_region_summary(spark):
+    rows = [
+        ("a", "2024-01-01 00:00:00", 25.0, 93.0, " lekshi"), ("b", "2024-01-03 00:00:00", 25.03, 93.0, "LEKSHI"),
+        ("c", "2024-01-05 12:00:00", 25.06, 93.0, None), ("d", "2024-01-20 00:00:00", 25.0, 93.0, "Lekshi"),
+        ("e", "2023-12-31 00:00:00", 26.0, 93.0, None), ("a", "2024-01-01 00:00:00", 25.0, 93.0, "Benboruk"),
+        ("f", None, 25.0, 93.0, "Lekshi"),
+    ]
+    inv = spark.createDataFrame(rows, "url string, t string, lat double, lon double, state string").select(
+        "url", F.to_timestamp("t").alias("date"), "lat", "lon", "state")
+    got = {(r.region, r.year): (r.n_incidents, r.n_points, r.n_multi_article, r.max_points, r.max_span_days)
+           for r in incident_region_summary(inv).collect()}
+    # a, b and c chain into one incident anchored at a, whose rows disagree on the state
+    # (the least wins); d stands alone in Lekshi; e has no state.
+    assert got == {("BENBORUK", 2024): (1, 3, 1, 3, 4.5), ("LEKSHI", 2024): (1, 1, 0, 1, 0.0),
+                   ("", 2023): (1, 1, 0, 1, 0.0)}
