@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slidewatch.functions.dates import parse_published
 from slidewatch.functions.text import repair_mojibake, unescape_html
 from slidewatch.schemas import RSS_SCHEMA, XML_OPTIONS
+from slidewatch.session import materialize
 
 # Name of the root element, after an optional XML declaration, doctype and comments.
 _ROOT_TAG = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?s:.*?)-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.:-]*)"
@@ -130,20 +131,23 @@ def feed_coverage(responses: DataFrame) -> DataFrame:
 
     n_fetches rows; n_ok parsable 200 rows; n_items of the latest ok row (greatest
     fetched_at, then response_id); n_links distinct item links over all ok rows.
+
+    Each body is parsed once into a compact row (counts and the feed's distinct links,
+    no body), stored, and both aggregates read that.
     """
-    df = with_feed(responses)
-    per_row = df.select(
+    per_row = materialize(with_feed(responses).select(
         "state", "window_start", "fetched_at", "response_id", "feed_ok",
         F.when(F.col("feed_ok"), n_items(F.col("feed"))).alias("items"),
-    )
+        F.when(F.col("feed_ok"), F.array_distinct(F.col("feed.channel.item.link"))).alias("links"),
+    ), "feed-rows")
     counts = per_row.groupBy("state", "window_start").agg(
         F.count(F.lit(1)).alias("n_fetches"),
         F.count(F.when(F.col("feed_ok"), 1)).alias("n_ok"),
         F.max_by("items", F.when(F.col("feed_ok"), F.struct("fetched_at", "response_id"))).alias("n_items"),
     )
     links = (
-        df.where("feed_ok")
-        .select("state", "window_start", F.explode("feed.channel.item.link").alias("link"))
+        per_row.where("feed_ok")
+        .select("state", "window_start", F.explode("links").alias("link"))
         .where(F.col("link").isNotNull())
         .groupBy("state", "window_start")
         .agg(F.count_distinct("link").alias("n_links"))
