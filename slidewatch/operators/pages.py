@@ -168,12 +168,14 @@ def resume_harvest(entries: DataFrame, pages: DataFrame) -> DataFrame:
     last_attempt describe every fetch of the link so far.
     """
     links = entries.select("link").where(F.col("link").isNotNull()).distinct()
-    done = pages.where(F.col("status") == 200).select(F.col("url").alias("link"))
+    # One pass over the fetches gives attempts, the last attempt and whether any
+    # succeeded, so the fetch table is read and shuffled once.
     tried = pages.groupBy(F.col("url").alias("link")).agg(
-        F.count(F.lit(1)).alias("attempts"), F.max("fetched_at").alias("last_attempt"))
+        F.count(F.lit(1)).alias("attempts"), F.max("fetched_at").alias("last_attempt"),
+        F.bool_or(F.coalesce(F.col("status") == 200, F.lit(False))).alias("done"))
     return (
-        links.join(done, "link", "left_anti")
-        .join(tried, "link", "left")
+        links.join(tried, "link", "left")
+        .where(~F.coalesce(F.col("done"), F.lit(False)))
         .select("link", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_attempt")
     )
 
