@@ -118,12 +118,13 @@ def _n_locations(v: Column) -> Column:
     return F.array_size(F.try_variant_get(v, "$.locations", "array<variant>")).cast("int")
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
-    """Each stored reply parsed as an incident record; invalid replies give nulls."""
+def parse_replies(replies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each stored reply parsed as an incident record; invalid replies give nulls.
+    ``keep`` names stored columns to carry along."""
     df = with_validity(replies)
     valid = F.col("valid")
     return df.select(
-        "reply_id", "article_url", "valid",
+        "reply_id", "article_url", *keep, "valid",
         F.when(valid, variant_string(F.col("v"), "$.landslide_report")).alias("landslide_report"),
         F.when(valid, variant_string(F.col("v"), "$.source_name")).alias("source_name"),
         F.when(valid, _n_locations(F.col("v"))).alias("n_locations"),
@@ -161,7 +162,7 @@ def quarantine_replies(replies: DataFrame) -> DataFrame:
 
 def latest_model_reply(replies: DataFrame) -> DataFrame:
     """Per article: the latest valid reply (ties: larger reply_id), and the call count."""
-    df = parse_replies(replies).join(replies.select("reply_id", "requested_at"), "reply_id")
+    df = parse_replies(replies, keep=("requested_at",))
     order = F.when(F.col("valid"), F.struct("requested_at", "reply_id"))
     best = F.max_by(F.struct("reply_id", "landslide_report"), order)
     return df.groupBy("article_url").agg(best.alias("b"), F.count(F.lit(1)).alias("n_calls")).select(
@@ -171,8 +172,7 @@ def latest_model_reply(replies: DataFrame) -> DataFrame:
 
 def reply_quality_report(replies: DataFrame) -> DataFrame:
     """Per model and request month: calls, failures, invalid replies and flag values."""
-    parsed = parse_replies(replies).join(
-        replies.select("reply_id", "model", "requested_at", "error"), "reply_id")
+    parsed = parse_replies(replies, keep=("model", "requested_at", "error"))
     flag = F.col("landslide_report")
     return parsed.groupBy("model", month_key(F.col("requested_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_calls"),

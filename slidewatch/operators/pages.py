@@ -152,9 +152,12 @@ def latest_ok_fetch(pages: DataFrame, with_body: bool = True) -> DataFrame:
 def resolved_links(pages: DataFrame) -> DataFrame:
     """Each distinct aggregator link -> the URL its latest successful fetch reached
     (the link itself when none succeeded)."""
-    urls = pages.select("url").distinct()
-    best = latest_ok_fetch(pages, with_body=False)
-    return urls.join(best, "url", "left").select(
+    ok = (F.col("status") == 200) & F.col("final_url").isNotNull()
+    # One aggregate per link: rows that are not successful fetches have a null
+    # ordering value and are skipped by max_by.
+    best = pages.groupBy("url").agg(
+        F.max_by("final_url", F.when(ok, F.struct("fetched_at", "final_url"))).alias("final_url"))
+    return best.select(
         "url",
         F.coalesce("final_url", "url").alias("link"),
         F.col("final_url").isNotNull().alias("resolved"),
