@@ -53,15 +53,17 @@ def search_requests(regions: DataFrame, year: int = 2024, month: int = 7, n: int
 def missing_searches(planned: DataFrame, responses: DataFrame) -> DataFrame:
     """Planned URLs with no status-200 archived response, and how often each was tried.
 
-    Attempts are counted per request URL with a map-side partial aggregate before the
-    shuffle, so a URL fetched many times costs one row per map task.
+    Attempts and success are found per request URL in one pass with a map-side
+    partial aggregate before the shuffle, so a URL fetched many times costs one row
+    per map task.
     """
     urls = planned.select("url").distinct()
-    ok = responses.where(F.col("status") == 200).select(F.col("request_url").alias("url"))
-    attempts = responses.groupBy(F.col("request_url").alias("url")).agg(F.count(F.lit(1)).alias("attempts"))
+    tried = responses.groupBy(F.col("request_url").alias("url")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.bool_or(F.coalesce(F.col("status") == 200, F.lit(False))).alias("done"))
     return (
-        urls.join(ok, "url", "left_anti")
-        .join(attempts, "url", "left")
+        urls.join(tried, "url", "left")
+        .where(~F.coalesce(F.col("done"), F.lit(False)))
         .select("url", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"))
     )
 
