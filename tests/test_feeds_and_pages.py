@@ -1,7 +1,11 @@
 from pyspark.sql import functions as F
 
-from slidewatch.operators.feeds import feed_channels, feed_entries, feed_overlap, validate_search_responses
-from slidewatch.operators.pages import main_text_of, paragraph_text, paragraph_text_of, resolved_links, resume_harvest
+from slidewatch.operators.feeds import (
+    feed_channels, feed_coverage, feed_entries, feed_overlap, first_published, validate_search_responses,
+)
+from slidewatch.operators.pages import (
+    late_fetches, main_text_of, paragraph_text, paragraph_text_of, resolved_links, resume_harvest,
+)
 
 RSS = ('<?xml version="1.0"?><rss version="2.0"><channel><title>T &amp;amp; U</title><link>L</link>'
        '<description>D</description>'
@@ -127,3 +131,22 @@ def test_feed_overlap_counts_latest_feed_per_search(spark):
         ("B", "2024-07-01"): (1, 1, 1, 1.0),
         ("C", "2024-07-01"): (2, 1, 0, 0.0),
     }
+
+
+def test_feed_coverage_counts_fetches_items_and_links(spark):
+    df = responses(spark).withColumn("state", F.lit("A")).withColumn(
+        "fetched_at", F.timestamp_seconds(F.col("response_id") * 3600))
+    got = {(r.state, str(r.window_start)): (r.n_fetches, r.n_ok, r.n_items, r.n_links)
+           for r in feed_coverage(df).collect()}
+    # January: six fetches, two parse (the later one is empty), one distinct link.
+    assert got == {("A", "2024-01-01"): (6, 2, 0, 1), ("A", "2024-02-01"): (1, 1, 0, 0)}
+
+
+def test_late_fetches_measure_from_first_publication(spark):
+    published = first_published(feed_entries(responses(spark)))
+    pages = spark.createDataFrame([
+        ("https://a.example/1", "2024-03-01 00:00:00"), ("https://a.example/1", "2024-01-20 00:00:00"),
+        ("https://a.example/1", "2024-03-01 00:00:00"), ("https://other.example/", "2025-01-01 00:00:00"),
+    ], "url string, t string").select("url", F.to_timestamp("t").alias("fetched_at"))
+    got = sorted((r.url, str(r.fetched_at), r.lateness_hours) for r in late_fetches(pages, published, 30).collect())
+    assert got == [("https://a.example/1", "2024-03-01 00:00:00", 1096.0)] * 2
