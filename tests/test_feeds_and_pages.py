@@ -4,7 +4,8 @@ from slidewatch.operators.feeds import (
     feed_channels, feed_coverage, feed_entries, feed_overlap, first_published, validate_search_responses,
 )
 from slidewatch.operators.pages import (
-    late_fetches, main_text_of, paragraph_text, paragraph_text_of, resolved_links, resume_harvest,
+    fetch_latency_quantiles, late_fetches, main_text_of, paragraph_text, paragraph_text_of, resolved_links,
+    resume_harvest,
 )
 
 RSS = ('<?xml version="1.0"?><rss version="2.0"><channel><title>T &amp;amp; U</title><link>L</link>'
@@ -150,3 +151,18 @@ def test_late_fetches_measure_from_first_publication(spark):
     ], "url string, t string").select("url", F.to_timestamp("t").alias("fetched_at"))
     got = sorted((r.url, str(r.fetched_at), r.lateness_hours) for r in late_fetches(pages, published, 30).collect())
     assert got == [("https://a.example/1", "2024-03-01 00:00:00", 1096.0)] * 2
+
+
+def test_latency_quantiles_are_observed_values_at_the_exact_rank(spark):
+    published = spark.createDataFrame([("https://a.example/1", "2024-01-15 08:00:00"),
+                                       ("https://a.example/2", "2024-01-15 08:00:00")],
+                                      "link string, t string").select("link", F.to_timestamp("t").alias("published"))
+    rows = [("https://a.example/1", "https://news.example/x", 200, h) for h in range(1, 11)]
+    rows += [("https://a.example/1", "https://news.example/x", 404, 500),
+             ("https://a.example/2", "https://Other.Example/y?utm_source=z", 200, -2)]
+    pages = spark.createDataFrame(rows, "url string, final_url string, status int, h int").select(
+        "url", "final_url", "status",
+        (F.to_timestamp(F.lit("2024-01-15 08:00:00")) + F.make_interval(hours=F.col("h"))).alias("fetched_at"))
+    got = {r.host: (r.n, r.p50_hours, r.p95_hours) for r in fetch_latency_quantiles(pages, published).collect()}
+    # Ranks ceil(0.5 * 10) = 5 and ceil(0.95 * 10) = 10 of the hours 1..10.
+    assert got == {"news.example": (10, 5.0, 10.0), "other.example": (1, -2.0, -2.0)}
