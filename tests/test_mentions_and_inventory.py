@@ -6,7 +6,7 @@ from slidewatch.operators.inventory import (
     delete_by_url, inventory_rows, merge_inventory, normalize_coordinates, retract_urls, store_inventory,
 )
 from slidewatch.operators.mentions import (
-    blank_mention_nulls, clean_place_names, confirmed_reports, explode_mentions, load_article_file,
+    article_dedup, blank_mention_nulls, clean_place_names, confirmed_reports, explode_mentions, load_article_file,
 )
 from slidewatch.schemas import ARTICLE_SCHEMA, MENTION_KEYS
 
@@ -109,3 +109,16 @@ def test_upsert_is_idempotent(spark):
     twice = merge_inventory(once, run)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
     assert once.count() == 3
+
+
+def test_article_dedup_keeps_the_furthest_stage(spark):
+    rows = [
+        ("u1", "listed title", "p", "s", None, None),
+        ("u1", "geocoded title", "p", "s", "c", rec("no", [loc("A", "X", "[1, 2]")])),
+        ("u1", "extracted title", "p", "s", "c", rec("yes", [loc("A", "X")])),
+        ("U1", "other case", "p", "s", "", None),
+        ("u2", "only", "p", "s", None, None),
+    ]
+    got = {r.link: (r.copies, r.stage, r.title) for r in article_dedup(spark.createDataFrame(rows, ARTICLE_SCHEMA)).collect()}
+    assert got == {"u1": (3, "geocoded", "geocoded title"), "U1": (1, "fetched", "other case"),
+                   "u2": (1, "listed", "only")}
