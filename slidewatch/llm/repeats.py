@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from slidewatch.llm.blocks import mixed, span_hashes, text_blocks
 
-#: Bytes of the shortest passage, and of the strings that give a piece its key.
-LEAST, GRAM = 50, 16
+#: Bytes of the shortest passage, and of the strings that give a piece its key (a multiple of 8).
+#: Shorter keys make fewer pieces, but more that meet and have no passage in common.
+LEAST, GRAM = 50, 24
 #: Text for each shard of keys, on average.
 SHARD_BYTES = 16 << 20
+#: Text that is cut at once, and bytes of pieces that share a suffix order, if keys allow.
+SLICE_BYTES, ORDER_BYTES = 8 << 20, 1 << 18
 SEPARATOR = 255
 
 
@@ -50,13 +53,17 @@ class Pieces:
 def cut(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> tuple[Pieces, np.ndarray]:
     """The pieces of some texts, with ``start`` counted in each text, and where they begin in ``data``.
 
-    A 50-byte string's key is the least scrambled value of the 16-byte strings in it, so it depends
+    A 50-byte string's key is the least scrambled value of the ``GRAM``-byte strings in it, so it depends
     on nothing else, and neighbouring strings mostly have the same.
     """
     if len(data) < LEAST:
         return Pieces.joined([]), np.zeros(0, np.int64)
     eight = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
-    least = mixed(eight[:-8] * np.uint64(0x9E3779B97F4A7C15) + eight[8:])
+    value = eight[:len(data) - GRAM + 1].copy()
+    for at in range(8, GRAM, 8):
+        value *= np.uint64(0x9E3779B97F4A7C15)
+        value += eight[at:at + len(value)]
+    least = mixed(value)
     width = 1
     while 2 * width <= LEAST - GRAM + 1:
         least = np.minimum(least[:-width], least[width:])
@@ -106,9 +113,9 @@ def common_prefixes(transform: np.ndarray, stop: int = LEAST) -> np.ndarray:
     byte do. So, level by level, a border between suffixes of common length n becomes, extended to
     the left by each byte, one of length n + 1, unless a shorter one was found there before.
     """
-    after = np.argsort(transform, kind="stable")  # for each suffix, the place of the one that begins a byte later
+    after = np.argsort(transform, kind="stable").astype(np.int32)  # for each suffix, the place of the one that begins a byte later
     first = transform[after]
-    common = np.full(len(transform), stop)
+    common = np.full(len(transform), stop, np.int32)
     common[np.flatnonzero(np.append(True, first[1:] != first[:-1]))] = 0
     open_places = np.flatnonzero(common == stop)
     low, high = after[open_places - 1], after[open_places]
@@ -138,6 +145,21 @@ def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _shared_runs(texts: np.ndarray, docs: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece, start and end of the runs of bytes that pieces share with pieces of smaller documents."""
+    sizes = lengths + 1
+    ends = np.cumsum(sizes)
+    text = np.full(int(ends[-1]), SEPARATOR, np.uint8)
+    inside = np.ones(len(text), bool)
+    inside[ends - 1] = False
+    text[inside] = texts
+    whole = np.arange(len(text)) < np.repeat(ends - LEAST, sizes)
+    low, high = _runs(shared_starts(text, np.where(whole, np.repeat(docs, sizes), np.iinfo(np.int64).max)) & whole)
+    piece = np.searchsorted(ends, low, "right")
+    begins = (ends - sizes)[piece]
+    return piece, low - begins, high - begins + LEAST - 1
+
+
 def settled(pieces: Pieces, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Spans (doc, start, end) of pieces that a smaller document has too; ``texts`` are the pieces' bytes."""
     lengths = pieces.grams + LEAST - 1
@@ -152,20 +174,17 @@ def settled(pieces: Pieces, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     # of each text one piece is left; only pieces with the same key can overlap
     kept = order[new]
     _, key, partners = np.unique(pieces.key[kept], return_inverse=True, return_counts=True)
-    kept = kept[partners[key] > 1]
+    several = partners[key] > 1
+    kept, key = kept[several], key[several]
     if len(kept):
-        sizes = lengths[kept] + 1
-        ends = np.cumsum(sizes)
-        text = np.full(int(ends[-1]), SEPARATOR, np.uint8)
-        inside = np.ones(len(text), bool)
-        inside[ends - 1] = False
-        text[inside] = _bytes_at(texts, begins[kept], lengths[kept])
-        owner = np.repeat(pieces.doc[kept], sizes)
-        whole = np.arange(len(text)) < np.repeat(ends - LEAST, sizes)
-        owner[~whole] = np.iinfo(np.int64).max
-        low, high = _runs(shared_starts(text, owner) & whole)
-        piece = np.searchsorted(ends, low, "right")
-        low, high = low - (ends - sizes)[piece], high - (ends - sizes)[piece] + LEAST - 1
+        order = np.argsort(key, kind="stable")
+        kept, key = kept[order], key[order]
+        new = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        ends = np.cumsum(lengths[kept])
+        bounds = np.unique(np.append(new[np.searchsorted(ends[new], np.arange(0, ends[-1], ORDER_BYTES)).clip(max=len(new) - 1)], [0, len(kept)]))
+        shared = [_shared_runs(_bytes_at(texts, begins[rows], lengths[rows]), pieces.doc[rows], lengths[rows]) for rows in map(kept.__getitem__, map(slice, bounds, bounds[1:]))]
+        piece = np.concatenate([part + first for (part, _, _), first in zip(shared, bounds)])
+        low, high = (np.concatenate(column) for column in list(zip(*shared))[1:])
         # what holds for a piece holds for its repeats in the same document
         equal = np.flatnonzero(~later)
         equal = equal[np.argsort(first[equal], kind="stable")]
@@ -202,7 +221,7 @@ def shared_keys(docs: DataFrame, shards: int) -> DataFrame:
     to be shared, and of each such key only two documents are sent on to meet those of other batches.
     """
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
+        for batch in _slices(batches):
             pieces, _ = _batch_pieces(batch, False)
             code = _code(pieces.key, shards)
             order = np.lexsort((pieces.doc, code))
@@ -239,6 +258,13 @@ def shared_keys(docs: DataFrame, shards: int) -> DataFrame:
     return asked.groupBy("shard").applyInArrow(answer, "doc_id long, code long")
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with about ``SLICE_BYTES`` of text each."""
+    for batch in batches:
+        for row, _, offsets in text_blocks(batch.column(1), SLICE_BYTES):
+            yield batch.slice(row, len(offsets) - 1)
+
+
 def _packed(shard: int, code: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array([shard]), pa.array([code.tobytes()], pa.binary()), pa.array([doc.tobytes()], pa.binary())], ["shard", "codes", "docs"])
 
@@ -251,11 +277,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     which also begin in a document with a smaller doc_id. Spans may overlap; every such byte is in one."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = int(size // SHARD_BYTES + 1)
-    keys = shared_keys(docs, shards).groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
+    keys = shared_keys(docs.where("doc_id is not null"), shards).groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
+        for batch in _slices(batches):
+            batch = batch.filter(batch.column(2).is_valid())
+            if not len(batch):
+                continue
             known = np.unique(batch.column(2).flatten().to_numpy())
 
             def wanted(keys: np.ndarray, known=known) -> np.ndarray:
@@ -298,7 +327,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             spans = settled(pieces, np.concatenate(texts))
         yield pa.record_batch([pa.array(c.astype(np.int64)) for c in spans], ["doc_id", "start", "end"])
 
-    sent = docs.select("doc_id", "text").join(keys, "doc_id").mapInArrow(send, "shard long, key binary, doc binary, start binary, grams binary, text binary")
+    # an outer join, like that of ``without_repeats``, so that both use the same shuffled texts
+    sent = docs.join(keys, "doc_id", "left").mapInArrow(send, "shard long, key binary, doc binary, start binary, grams binary, text binary")
     return sent.groupBy("shard").applyInArrow(settle, SPANS)
 
 
@@ -309,7 +339,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     as they are, not on what is left of them. Rows without a doc_id lose nothing.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    spans = (repeated_spans(texts.where("doc_id is not null")).groupBy("doc_id")
+    spans = (repeated_spans(texts).groupBy("doc_id")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
