@@ -153,7 +153,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: i != F.col("block"))))
     placed = (members.join(blocks, "component").withColumn("block", block).withColumn("other", other)
               .select("doc_id", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
-    links = placed.join(texts, "doc_id").groupBy("component", "one", "two").applyInArrow(_compare, "a long, b long")
+    # candidates grow with the corpus, so they are never broadcast to the texts
+    links = texts.join(placed.hint("merge"), "doc_id").groupBy("component", "one", "two").applyInArrow(_compare, "a long, b long")
     groups = connected_components(links).select(F.col("node").alias("first_id"), "component")
     found = firsts.join(groups, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
     return found.unionByName(sketches.where("digest is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
