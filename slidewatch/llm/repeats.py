@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidewatch.llm.blocks import mixed, span_hashes, text_blocks
+from slidewatch.llm.blocks import BLOCK_BYTES, mixed, span_hashes, text_blocks
 
 #: Bytes of the shortest passage, and of the strings that give a piece its key (a multiple of 8).
 #: Shorter keys make fewer pieces, but more that meet and have no passage in common.
@@ -82,6 +82,27 @@ def cut(data: np.ndarray, offsets: np.ndarray, docs: np.ndarray) -> tuple[Pieces
     return Pieces(mixed(least[starts]), docs[text], starts - offsets[text], grams), starts
 
 
+def _packed_numbers(values: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte place by byte place; numbers of like size take little room."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T))
+
+
+def _unpacked_numbers(packed: bytes) -> np.ndarray:
+    places = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(places.T).view(np.int64).ravel()
+
+
+def _text_hashes(texts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash for each of some texts that follow one another, made for about a megabyte at a time."""
+    ends = np.cumsum(lengths)
+    bounds = np.unique(np.append(np.searchsorted(ends, np.arange(0, len(texts), BLOCK_BYTES)), [0, len(ends)]))
+    hashes = [np.zeros(0, np.uint64)]
+    for low, high in zip(bounds, bounds[1:]):
+        first = ends[low] - lengths[low]
+        hashes.append(span_hashes(texts[first:ends[high - 1]], ends[low:high] - lengths[low:high] - first, ends[low:high] - first))
+    return np.concatenate(hashes)
+
+
 def _bytes_at(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The spans of ``data`` one after the other."""
     shift = starts - (np.cumsum(lengths) - lengths)
@@ -164,7 +185,7 @@ def settled(pieces: Pieces, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """Spans (doc, start, end) of pieces that a smaller document has too; ``texts`` are the pieces' bytes."""
     lengths = pieces.grams + LEAST - 1
     begins = np.cumsum(lengths) - lengths
-    same = span_hashes(texts, begins, begins + lengths)
+    same = _text_hashes(texts, lengths)
     order = np.lexsort((pieces.doc, same))
     new = np.append(True, same[order][1:] != same[order][:-1])[:len(order)]
     first = np.empty(len(order), np.int64)
@@ -243,7 +264,7 @@ def shared_keys(docs: DataFrame, shards: int) -> DataFrame:
                 yield _packed(shard, code[part], doc[part])
 
     def answer(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(np.frombuffer(c, np.int64), np.frombuffer(d, np.int64)) for batch in rows for c, d in zip(batch.column("codes").to_pylist(), batch.column("docs").to_pylist())]
+        parts = [(np.cumsum(_unpacked_numbers(c)), _unpacked_numbers(d)) for batch in rows for c, d in zip(batch.column("codes").to_pylist(), batch.column("docs").to_pylist())]
         code, doc = (np.concatenate(column) for column in zip(*parts))
         if key[0].as_py() >= 0:
             order = np.lexsort((doc, code))
@@ -266,7 +287,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _packed(shard: int, code: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([shard]), pa.array([code.tobytes()], pa.binary()), pa.array([doc.tobytes()], pa.binary())], ["shard", "codes", "docs"])
+    """A row of codes in ascending order, as differences, with their documents."""
+    return pa.record_batch([pa.array([shard]), pa.array([_packed_numbers(np.diff(code, prepend=0))], pa.binary()), pa.array([_packed_numbers(doc)], pa.binary())], ["shard", "codes", "docs"])
 
 
 SPANS = "doc_id long, start long, end long"
@@ -280,7 +302,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     keys = shared_keys(docs.where("doc_id is not null"), shards).groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         for batch in _slices(batches):
             batch = batch.filter(batch.column(2).is_valid())
             if not len(batch):
@@ -297,20 +319,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             lengths = pieces.grams + LEAST - 1
             begins = np.cumsum(lengths) - lengths
             # a piece that a smaller document of the batch has too is settled; the others are sent on
-            same = span_hashes(texts, begins, begins + lengths)
+            same = _text_hashes(texts, lengths)
             _, first, back = np.unique(same[np.argsort(pieces.doc, kind="stable")], return_index=True, return_inverse=True)
             by_doc = np.argsort(pieces.doc, kind="stable")
             least = np.empty(len(by_doc), np.int64)
             least[by_doc] = pieces.doc[by_doc[first]][back]
             later = pieces.doc > least
-            shard = np.where(later, -1 - int(pieces.doc[0]) % shards, _code(pieces.key, shards) % shards)
+            pieces.key = _code(pieces.key, shards).view(np.uint64)
+            shard = np.where(later, -1 - int(pieces.doc[0]) % shards, pieces.key.view(np.int64) % shards)
             order = np.argsort(shard, kind="stable")
             names, bounds = np.unique(shard[order], return_index=True)
             for name, low, high in zip(names.tolist(), bounds, [*bounds[1:], len(order)]):
                 rows = order[low:high]
                 part = pieces.take(rows)
                 text = _bytes_at(texts, begins[rows], lengths[rows]) if name >= 0 else np.zeros(0, np.uint8)
-                columns = [pack(c.tobytes()) for c in (part.key, part.doc, part.start, part.grams, text)]
+                columns = [*(_packed_numbers(c) for c in (part.key, part.doc, part.start, part.grams)), pack(text)]
                 yield pa.record_batch([pa.array([name]), *(pa.array([c], pa.binary()) for c in columns)], ["shard", "key", "doc", "start", "grams", "text"])
 
     def settle(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,7 +341,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         parts, texts = [], []
         for batch in rows:
             for row in batch.to_pylist():
-                parts.append(Pieces(np.frombuffer(unpack(row["key"]), np.uint64), *(np.frombuffer(unpack(row[c]), np.int64) for c in ("doc", "start", "grams"))))
+                parts.append(Pieces(_unpacked_numbers(row["key"]).view(np.uint64), *(_unpacked_numbers(row[c]) for c in ("doc", "start", "grams"))))
                 texts.append(np.frombuffer(unpack(row["text"]), np.uint8))
         pieces = Pieces.joined(parts)
         if key[0].as_py() < 0:
