@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from functools import lru_cache
 
 import ahocorasick
@@ -50,7 +51,11 @@ class Vocabulary:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids) or any("\n" in piece for piece in self.ids):
             raise ValueError("pieces that go on after a space or over a line end aren't supported")
         self.finder.make_automaton()
-        self.beside: dict[tuple[str, str], bool] = {}
+        self.size = max(map(len, self.ids))
+        self.packed = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
+        self.packed_bytes = [i.to_bytes(4, "little") for i in self.byte_ids]
+        self.beside: defaultdict[str, dict[str, bool]] = defaultdict(dict)  # what ``fits`` said
+        self.options: dict[str, tuple[str, ...]] = {}
         self.grown: dict[str, tuple[list, list] | None] = {}
         self.words: dict[str, bytes] = {}
 
@@ -78,14 +83,6 @@ class Vocabulary:
     def fits(self, before: str, after: str) -> bool:
         """Whether merging the characters of both pieces anew gives the same two pieces: at no time
         may the parts on either side of their border merge before one of them grows inwards."""
-        known = self.beside.get((before, after))
-        if known is None:
-            if len(self.beside) > WORDS_KEPT:
-                self.beside.clear()
-            known = self.beside[before, after] = self._stay_apart(before, after)
-        return known
-
-    def _stay_apart(self, before: str, after: str) -> bool:
         grown = self._known_edges(after)
         if grown is None or before and self._known_edges(before) is None:
             return False
@@ -106,51 +103,59 @@ class Vocabulary:
             else:
                 j += 1
 
+    def _choices(self, start: str) -> tuple[str, ...]:
+        """The pieces that a text can begin with, the longest first; ``start`` is as much of it as any
+        piece begins with. The first character is always one, even if the vocabulary lacks it."""
+        return tuple(start[:n] for n in range(len(start), 1, -1) if start[:n] in self.ids) + (start[:1],)
+
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text; a character that the vocabulary lacks is a piece of its own."""
-        if text in self.ids and len(text) < 3:
-            return [text]
-        lengths: list[list[int]] = [[] for _ in text]
-        for last, length in self.finder.iter(text):
-            lengths[last - length + 1].append(length)
-        for at, options in enumerate(lengths):
-            if not options or options[0] != 1:
-                options.insert(0, 1)
-        failed = bytearray(len(text) // 8 + 1)  # a bit for each place from which no way leads on
-        taken: list[tuple[int, int]] = []
-        at, option, before = 0, len(lengths[0]) - 1, ""
-        while at < len(text):
-            while option >= 0:
-                end = at + lengths[at][option]
-                if not failed[end >> 3] >> (end & 7) & 1 and self.fits(before, text[at:end]):
-                    break
-                option -= 1
-            if option < 0:
-                failed[at >> 3] |= 1 << (at & 7)
-                at, option = taken.pop()
-                option -= 1
-                before = text[taken[-1][0]:at] if taken else ""
-                continue
-            taken.append((at, option))
-            before, at = text[at:end], end
-            option = len(lengths[at]) - 1 if at < len(text) else 0
-        starts = [start for start, _ in taken] + [len(text)]
-        return [text[a:b] for a, b in zip(starts, starts[1:])]
+        longest, size, stop, beside, options = self.finder.longest_prefix, self.size, len(text), self.beside, self.options
+        failed: bytearray | None = None  # a bit for each place from which no way leads on
+        found: list[str] = []
+        tried = []
+        at, before = 0, ""
+        while at < stop:
+            start = text[at:at + (longest(text[at:at + size]) or 1)]
+            known = options.get(start)
+            if known is None:
+                known = options[start] = self._choices(start)
+            choices, after = iter(known), beside[before]
+            while True:
+                for piece in choices:
+                    fits = after.get(piece)
+                    if fits is None:
+                        fits = after[piece] = self.fits(before, piece)
+                    if fits and (failed is None or not failed[at + len(piece) >> 3] >> (at + len(piece) & 7) & 1):
+                        break
+                else:
+                    failed = failed or bytearray(stop // 8 + 1)
+                    failed[at >> 3] |= 1 << (at & 7)
+                    at -= len(found.pop())
+                    before = found[-1] if found else ""
+                    choices, after = tried.pop(), beside[before]
+                    continue
+                break
+            found.append(piece)
+            tried.append(choices)
+            at += len(piece)
+            before = piece
+        return found
 
     def _packed(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.pieces(text) if text else ():
-            known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        return np.array(ids, "<u4").tobytes()
+        if not text:
+            return b""
+        return b"".join([self.packed.get(piece) or b"".join([self.packed_bytes[b] for b in piece.encode()])
+                         for piece in self.pieces(text)])
 
     def _word(self, word: str) -> bytes:
         """Ids of a word and the space before it; a word that begins with a line end has no such space."""
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
+            if sum(map(len, self.beside.values())) > 4 * WORDS_KEPT:
+                self.beside.clear()
         text = word if word.startswith("\n") else SPACE + word
-        lines = re.split("(\n)", text)
-        packed = self.words[word] = b"".join(map(self._packed, lines))
+        packed = self.words[word] = b"".join(map(self._packed, re.split("(\n)", text))) if "\n" in text else self._packed(text)
         return packed
 
     def encode(self, text: str) -> bytes:
