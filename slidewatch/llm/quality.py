@@ -188,8 +188,9 @@ def scored(docs: DataFrame, labels: DataFrame, column: str = "score") -> DataFra
     vectors = word_vectors(docs)
     known = labels.where("quality in (0, 1)").where(~F.coalesce(held_out(), F.lit(True))).select("doc_id", "quality")
     share = TRAINING_ROWS / max(TRAINING_ROWS, known.count())
+    # bounded by TRAINING_ROWS, so it can go to the texts, which are never shuffled
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
-    rows = pooled(docs.select("doc_id", "text").join(sample, "doc_id"), vectors).select("doc_id", "quality", "features").toPandas().sort_values("doc_id", kind="stable")
+    rows = pooled(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), vectors).select("doc_id", "quality", "features").toPandas().sort_values("doc_id", kind="stable")
     features = np.array(rows["features"].tolist(), np.float64).reshape(-1, FEATURES)
     network = docs.sparkSession.sparkContext.broadcast(Network.fitted(features, rows["quality"].to_numpy(np.int64)))
 
