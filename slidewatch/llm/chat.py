@@ -52,10 +52,10 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     while open_links:
         further = links.select("tree_id", F.col("message_id").alias("above"), F.col("above").alias("next"),
                                F.col("score").alias("more"), F.col("steps").alias("more_steps"))
-        links = materialize(
-            links.join(further, ["tree_id", "above"], "left")
-            .select("tree_id", "message_id", F.col("next").alias("above"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                    (F.col("steps") + F.coalesce("more_steps", F.lit(0))).alias("steps")), "reply-links")
+        extended = (links.where("above is not null").join(further, ["tree_id", "above"])
+                    .select("tree_id", "message_id", F.col("next").alias("above"), (F.col("score") + F.col("more")).alias("score"),
+                            (F.col("steps") + F.col("more_steps")).alias("steps")))
+        links = materialize(links.where("above is null").unionByName(extended), "reply-links")
         left = links.where("above is not null").count()
         if left == open_links:
             break
