@@ -93,14 +93,20 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     first, last = F.split("before", WORD_BREAK), F.split("after", WORD_BREAK)
     whole = F.concat(F.slice(first, F.lit(2), F.size(first)), F.slice(last, F.lit(1), F.size(last) - 1))  # words at the edges may be cut
     close = materialize(sides.select("doc_id", "value", F.xxhash64("before", "after").alias("context"), F.explode(F.array_distinct(whole)).alias("word")).where("word != ''"), "close-words")
+    total = docs.count()
+
+    def told(with_word: str) -> Column:
+        return F.log2(F.col("both") / F.col(with_word) * total / F.col("with_value")) / F.log2(F.lit(total) / F.col("with_value"))
+
     pairs = (close.groupBy("value", "word").agg(F.approx_count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("both"))
-             .where(F.col("contexts") >= CONTEXTS))
-    pairs = materialize(pairs.join(close.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value")), "value"), "word-pairs")
+             .where(F.col("contexts") >= CONTEXTS)
+             .join(close.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value")), "value").where(F.col("with_value") < total)
+             # a word is in at least as many documents as have it close to any value, which rules out common words
+             .join(close.groupBy("word").agg(F.count_distinct("doc_id").alias("close_to_any")), "word").where(told("close_to_any") >= DISCLOSURE))
+    pairs = materialize(pairs, "word-pairs")
     words = materialize(pairs.select("word").distinct(), "words")
     hits = materialize(docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word")).join(words, "word"), "word-hits")
-    total = docs.count()
-    told = F.log2(F.col("both") / F.col("with_word") * total / F.col("with_value")) / F.log2(F.lit(total) / F.col("with_value"))
-    revealing = pairs.join(hits.groupBy("word").agg(F.count("*").alias("with_word")), "word").where(F.col("with_value") < total).where(told >= DISCLOSURE).select("word").distinct()
+    revealing = pairs.join(hits.groupBy("word").agg(F.count("*").alias("with_word")), "word").where(told("with_word") >= DISCLOSURE).select("word").distinct()
     return materialize(hits.join(revealing, "word").groupBy("doc_id").agg(F.array_sort(F.collect_list("word")).alias("words")), "revealing-words")
 
 
