@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slidewatch.functions.geo import haversine_m, usable
+from slidewatch.operators.components import connected_components
 from slidewatch.operators.joins import skew_join
 from slidewatch.operators.spatial import cover_cells, grid, point_cell
 from slidewatch.session import checkpoint_root, materialize
@@ -84,39 +85,6 @@ def incident_nodes(points: DataFrame, max_days: float) -> DataFrame:
     return nodes.withColumn("node", F.struct("lo", "lat", "lon"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
-                         rows_per_task: int = 2_000_000) -> DataFrame:
-    """(node, label) where label is the smallest node of the node's component.
-
-    ``nodes`` has ``node``; ``edges`` has ``src``, ``dst`` of the same orderable type.
-    """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label"))
-    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    for _ in range(max_rounds):
-        e = e.checkpoint()
-        if e.isEmpty():
-            break
-        both = e.select(F.col("src").alias("n"), F.col("dst").alias("nb")).unionByName(
-            e.select(F.col("dst").alias("n"), F.col("src").alias("nb")))
-        parent = both.groupBy("n").agg(F.least(F.col("n"), F.min("nb")).alias("p"))
-        hop = parent.select(F.col("n").alias("p"), F.col("p").alias("pp"))
-        parent = parent.join(hop, "p", "left").select("n", F.coalesce("pp", "p").alias("p")).checkpoint()
-        ps = parent.select(F.col("n").alias("src"), F.col("p").alias("ps"))
-        pd = parent.select(F.col("n").alias("dst"), F.col("p").alias("pd"))
-        e = skew_join(e, ps, ["src"], how="left", rows_per_task=rows_per_task)
-        e = skew_join(e, pd, ["dst"], how="left", rows_per_task=rows_per_task)
-        e = e.select(F.coalesce("ps", "src").alias("src"), F.coalesce("pd", "dst").alias("dst")).where(
-            F.col("src") != F.col("dst")).select(
-            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-        lp = parent.select(F.col("n").alias("label"), F.col("p").alias("new"))
-        labels = skew_join(labels, lp, ["label"], how="left", rows_per_task=rows_per_task).select(
-            "node", F.coalesce("new", "label").alias("label")).checkpoint()
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels
-
-
 def incident_groups(inventory: DataFrame, radius_m: float = 5000.0, max_days: float = 3.0,
                     cell_deg: float | None = None, rows_per_task: int = 2_000_000) -> DataFrame:
     """One row per group of inventory points linked within ``radius_m`` metres and
@@ -131,7 +99,8 @@ def incident_groups(inventory: DataFrame, radius_m: float = 5000.0, max_days: fl
     ).distinct().checkpoint()
     nodes = materialize(incident_nodes(points, max_days), "incident-nodes")
     edges = proximity_edges(nodes, radius_m, max_days, cell_deg, rows_per_task)
-    labels = connected_components(nodes.select("node"), edges, rows_per_task=rows_per_task)
+    groups = connected_components(edges.select("src", "dst"))
+    labels = nodes.select("node").join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     keyed = nodes.join(labels, "node").select("lat", "lon", "tb", "label")
     members = points.withColumn("tb", _node_bucket(F.col("date"), max_days)).join(keyed, ["lat", "lon", "tb"])
     g = members.groupBy("label").agg(

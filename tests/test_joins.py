@@ -4,7 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from slidewatch.operators.gazetteer import substring_matches
-from slidewatch.operators.incidents import connected_components, incident_groups, incident_region_summary
+from slidewatch.operators.incidents import incident_groups, incident_region_summary
 from slidewatch.operators.joins import collapse_copies, restore_copies, skew_join
 from slidewatch.operators.spatial import within_radius
 from slidewatch.schemas import EARTH_RADIUS_M
@@ -95,15 +95,11 @@ def groups(labels, n):
     return sorted(sorted(k for k in range(n) if labels[k] == g) for g in set(labels.values()))
 
 
-def test_connected_components_equal_union_find(spark):
-    rnd = random.Random(3)
-    n = 60
-    edges = [(i, i + 1) for i in range(0, 20)] + [(rnd.randrange(n), rnd.randrange(n)) for _ in range(25)]
-    nodes = spark.createDataFrame([(i,) for i in range(n)], "node long")
-    e = spark.createDataFrame(edges, "src long, dst long")
-    got = {r.node: r.label for r in connected_components(nodes, e, rows_per_task=2).collect()}
-    uf = union_find(n, edges)
-    assert groups(got, n) == groups(dict(enumerate(uf)), n)
+def test_a_place_reported_daily_for_years_is_one_incident(spark):
+    days = spark.range(1826).select(
+        F.concat(F.lit("u"), "id").alias("url"), F.timestamp_seconds(F.col("id") * 86400 + 1_600_000_000).alias("date"),
+        F.lit(25.0).alias("lat"), F.lit(93.0).alias("lon"), F.lit("X").alias("state"))
+    assert [r.n_points for r in incident_groups(days).collect()] == [1826]
 
 
 def test_incident_groups_chain(spark):
