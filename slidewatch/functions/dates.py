@@ -26,7 +26,7 @@ def parse_published(c: Column) -> Column:
         F.regexp_extract(c, PUBLISHED_PATTERN, 3),
         F.regexp_extract(c, PUBLISHED_PATTERN, 4),
     )
-    return F.when(c.rlike(PUBLISHED_PATTERN), F.try_to_timestamp(parts, F.lit("d MMM yyyy HH:mm:ss")))
+    return F.when(c.rlike(PUBLISHED_PATTERN), F.try_to_timestamp(F.concat(parts, F.lit(" +0000")), F.lit("d MMM yyyy HH:mm:ss Z")))
 
 
 def month_key(ts: Column) -> Column:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slidewatch.functions.json import decimal_text
+from slidewatch.functions.json import closed, decimal_text
 from slidewatch.schemas import EARTH_RADIUS_M
 
 
 def parsed_location(location: Column) -> Column:
     """The stored location text parsed as JSON inside '[...]'; see ``location_parts``.
     Computed once per mention, where the mentions are exploded."""
-    return F.try_parse_json(F.concat(F.lit("["), location, F.lit("]")))
+    return F.when(closed(location), F.try_parse_json(F.concat(F.lit("["), location, F.lit("]"))))
 
 
 def location_parts(location: Column, parsed: Column) -> tuple[Column, Column, Column]:

@@ -16,11 +16,19 @@ def strict_json(c: Column) -> Column:
     allowed), else null.
 
     try_parse_json accepts trailing text, so the text is parsed inside '[...]': trailing
-    values or junk then fail, and a single value yields an array of one.
+    values then make a longer array. Text that closes the bracket itself, such as
+    '{}] and more', must also parse as the value of an object, which it can't.
+    White space of any kind around the value is left out first.
     """
+    c = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
     wrapped = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
     values = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.array_size(values) == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return F.when((F.array_size(values) == 1) & closed(c), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def closed(c: Column) -> Column:
+    """Whether the text is whole as the value of an object, with nothing after it."""
+    return F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}"))).isNotNull()
 
 
 def variant_kind(v: Column) -> Column:

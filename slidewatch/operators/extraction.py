@@ -98,7 +98,7 @@ def extract_records(prompts: DataFrame, model_factory: Callable, model_name: str
                 try:
                     row["reply"] = model.generate(prompt)
                 except Exception as exc:
-                    row["error"] = f"{type(exc).__name__}: {exc}"[:2000]
+                    row["error"] = f"{type(exc).__name__}: {exc}"
                 row["requested_at"] = datetime.now(timezone.utc).replace(tzinfo=None)
                 out.append(row)
             yield pd.DataFrame(out, columns=["link", "model", "requested_at", "reply", "error"])

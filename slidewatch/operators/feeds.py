@@ -19,6 +19,10 @@ from slidewatch.session import materialize
 _ROOT_TAG = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?s:.*?)-->\s*|<!DOCTYPE[^>]*>\s*)*<([A-Za-z_][\w.:-]*)"
 
 
+# Only white space, comments and processing instructions may follow the root element.
+_ROOT_END = r"</rss\s*>\s*(?:<!--(?s:.*?)-->\s*|<\?(?s:.*?)\?>\s*)*$"
+
+
 def parsed_feed(body: Column) -> Column:
     return F.from_xml(body, RSS_SCHEMA, XML_OPTIONS)
 
@@ -32,6 +36,7 @@ def with_feed(responses: DataFrame) -> DataFrame:
         & F.col("feed._corrupt_record").isNull()
         & F.col("feed.channel").isNotNull()
         & (F.regexp_extract(F.col("body"), _ROOT_TAG, 1) == "rss")
+        & F.col("body").rlike(_ROOT_END)
     )
     return df.withColumn("feed_ok", F.coalesce(ok, F.lit(False)))
 
@@ -109,6 +114,7 @@ def validate_search_responses(responses: DataFrame) -> DataFrame:
         F.col("feed._corrupt_record").isNull()
         & F.col("feed.channel").isNotNull()
         & (F.regexp_extract(F.col("body"), _ROOT_TAG, 1) == "rss")
+        & F.col("body").rlike(_ROOT_END)
     )
     after, before = _window_dates(F.col("request_url"))
     same_window = after.eqNullSafe(F.col("window_start")) & before.eqNullSafe(F.col("window_end"))

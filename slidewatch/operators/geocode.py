@@ -178,7 +178,7 @@ def nest_mentions(articles: DataFrame, replies: DataFrame, rows_per_task: int =
 def hosted_geocode_requests(articles: DataFrame, base_url: str) -> DataFrame:
     """Distinct geocoder request URLs (credentials are added by the transport)."""
     return geocode_addresses(articles).select("query").distinct().select(
-        "query", F.concat(F.lit(base_url), F.col("query")).alias("url"))
+        "query", F.concat(F.lit(base_url), F.replace(F.url_encode("query"), F.lit("%2B"), F.lit("+"))).alias("url"))
 
 
 # Reference SQL (DuckDB) for the geocoding jobs.

@@ -16,8 +16,7 @@ from slidewatch.schemas import CONSENT_PAGE
 
 # Script and style elements and comments carry no text (and may hold a literal "</p>").
 NON_CONTENT = (
-    r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
-    r"|<noscript\b[^>]*>.*?</noscript\s*>|<template\b[^>]*>.*?</template\s*>|<!--.*?-->"
+    r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->"
 )
 P_OPEN = r"(?i)<p(?=[\s>/])[^>]*>"
 # A paragraph ends at </p>, or at the close of an enclosing block; the next <p> is
@@ -59,10 +58,10 @@ def paragraph_text(pages: DataFrame) -> DataFrame:
     )
 
 
-# Main-text heuristic: block length and link density (Kohlschuetter, Fankhauser and
+# Main-text heuristic: page region and link density (Kohlschuetter, Fankhauser and
 # Nejdl, "Boilerplate Detection using Shallow Text Features", WSDM 2010).
 BOILERPLATE = (
-    r"(?is)<(nav|aside|footer|header|form|figure|menu|dialog)\b[^>]*>.*?</\1\s*>"
+    r"(?is)<(noscript|template|h[1-6]|nav|aside|footer|header|form|figure|menu|dialog)\b[^>]*>.*?</\1\s*>"
 )
 BLOCK_SPLIT = (
     r"(?i)</?(?:p|div|section|article|main|h[1-6]|li|ul|ol|dl|dt|dd|table|thead|tbody|tr|td|th"
@@ -84,10 +83,9 @@ def _region(html: Column) -> Column:
 LINK_OPEN, LINK_CLOSE, BLOCK_SEP = "\u0001", "\u0002", "\u001e"
 
 
-def main_text_of(html: Column, min_words: int = 10, max_link_density: float = 0.33) -> Column:
-    """Main article body: blocks of the <article>, <main> or <body> region that have at
-    least ``min_words`` words and at most ``max_link_density`` of their characters in
-    links, joined by newlines. Navigation, asides, headers, footers and forms are
+def main_text_of(html: Column, max_link_density: float = 0.33) -> Column:
+    """Main article body: blocks of the <article>, <main> or <body> region with at most
+    ``max_link_density`` of their characters in links, however short, joined by newlines. Navigation, asides, headers, footers and forms are
     removed first. Null when no block qualifies.
 
     Tags are handled in whole-document regular expression passes (link text and block
@@ -110,7 +108,6 @@ def main_text_of(html: Column, min_words: int = 10, max_link_density: float = 0.
         text = m.getField("text")
         return F.struct(
             text.alias("text"),
-            F.size(F.split(text, " ")).alias("words"),
             F.length(text).alias("chars"),
             m.getField("link_chars").alias("link_chars"),
         )
@@ -118,7 +115,7 @@ def main_text_of(html: Column, min_words: int = 10, max_link_density: float = 0.
     measured = F.transform(F.transform(F.filter(blocks, lambda b: (b != "") & (b != " ")), strip), measure)
     kept = F.filter(
         measured,
-        lambda m: (m["chars"] > 0) & (m["words"] >= min_words)
+        lambda m: (m["chars"] > 0)
         & (m["link_chars"] <= m["chars"] * max_link_density),
     )
     # Kept blocks are never empty, so '' means that none qualified.
@@ -184,7 +181,9 @@ def resume_harvest(entries: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def host_of(url: Column) -> Column:
-    return F.lower(F.try_parse_url(url, F.lit("HOST")))
+    """Lower-cased host, also of URLs with characters that strict URL parsers refuse."""
+    host = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)", 1)
+    return F.lower(F.nullif(host, F.lit("")))
 
 
 def fetch_failure_report(pages: DataFrame, consent_page: str = CONSENT_PAGE) -> DataFrame:

@@ -6,6 +6,8 @@ tables, snapshots, stores, streaming state) write under a fresh folder in the sh
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -388,8 +390,8 @@ def store_inventory(spark, base_dir):
 def store_articles(spark, base_dir, batch_size=100, pause_s=0.0):
     """Appends every article row, nested record included, to a JSON batch store."""
     out = run_folder(spark, "article-store")
-    root = f"{out}/articles"
-    stats = sinks.store_documents(_t(spark, base_dir, "articles"), lambda: sinks.JsonBatchStore(root),
+    root, run = f"{out}/articles", uuid.uuid4().hex
+    stats = sinks.store_documents(_t(spark, base_dir, "articles"), lambda: sinks.JsonBatchStore(root, run),
                                   f"{out}/writers", batch_size=batch_size, pause_s=pause_s)
     return sinks.store_totals(stats).select("rows_written", "rows_failed", "batches")
 
@@ -489,7 +491,11 @@ def end_to_end_inventory(spark, base_dir, year=2024, month=7, n=2):
 
 def _stream(spark, base_dir, table, job, keys, columns):
     schema = _t(spark, base_dir, table).schema
-    src = stream_table(spark, base_dir, schema, file_glob=f"{table}.parquet")
+    path = f"{base_dir}/{table}.parquet"
+    first = spark.read.parquet(path).select(F.input_file_name().alias("name")).first()
+    # a table is either one file, picked from its folder by name, or a folder of files
+    single = first is not None and first["name"].endswith(f"/{table}.parquet")
+    src = stream_table(spark, base_dir, schema, file_glob=f"{table}.parquet") if single else stream_table(spark, path, schema)
     out = run_folder(spark, f"stream-{table}")
     run_update(job(src), f"{out}/table", f"{out}/checkpoint")
     return read_keyed(spark, f"{out}/table", keys, columns)

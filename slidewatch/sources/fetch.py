@@ -47,7 +47,7 @@ def _call_all(transport_factory: Callable, max_per_second: float | None):
                     row["content_type"] = reply.get("content_type")
                     row["body"] = reply.get("body")
                 except Exception as exc:
-                    row["error"] = f"{type(exc).__name__}: {exc}"[:2000]
+                    row["error"] = f"{type(exc).__name__}: {exc}"
                 row["fetched_at"] = datetime.now(timezone.utc).replace(tzinfo=None)
                 out.append(row)
             frame = pd.DataFrame(out, columns=["url", "final_url", "status", "content_type",

@@ -19,7 +19,7 @@ class FailSecondBatch(JsonBatchStore):
 def test_batches_continue_after_failure(spark, scratch):
     df = spark.range(250).select(F.col("id"), F.struct(F.lit("x").alias("a")).alias("nested")).coalesce(1)
     root = f"{scratch}/store"
-    writers = store_documents(df, lambda: FailSecondBatch(root), f"{scratch}/writers", batch_size=100, pause_s=0)
+    writers = store_documents(df, lambda: FailSecondBatch(root, "a"), f"{scratch}/writers", batch_size=100, pause_s=0)
     stats = store_totals(writers).first()
     assert (stats.rows_written, stats.rows_failed, stats.batches, stats.n_errors) == (150, 100, 3, 1)
     # Reading the result again must not store the rows a second time.
