@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: A worker forgets its encoded words when it holds so many.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 200_000
 
 
 class Vocabulary:
@@ -152,7 +152,7 @@ class Vocabulary:
         """Ids of a word and the space before it; a word that begins with a line end has no such space."""
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
-            if sum(map(len, self.beside.values())) > 4 * WORDS_KEPT:
+            if sum(map(len, self.beside.values())) > 3 * WORDS_KEPT:
                 self.beside.clear()
         text = word if word.startswith("\n") else SPACE + word
         packed = self.words[word] = b"".join(map(self._packed, re.split("(\n)", text))) if "\n" in text else self._packed(text)

@@ -30,7 +30,7 @@ FIRST_RULE = 1 << 17
 BLOCK_IDS = 1 << 20
 #: Rounds of replacement, and how often a pair must occur in a block to be worth a rule.
 ROUNDS, LEAST = 6, 12
-WORDS_KEPT = 600_000
+WORDS_KEPT = 200_000
 
 BLOCKS = ("part int, block int, ids_before bigint, doc_ids array<bigint>, doc_starts array<bigint>, n_ids bigint, "
           "rules binary, lengths binary, symbols binary")
