@@ -81,11 +81,10 @@ def test_main_text_drops_boilerplate(spark):
     html = [
         f"<body><nav><a href='/'>Home</a> {words}</nav><article><h1>T</h1><p>{words} &amp; more</p>"
         f"<p><a href='x'>{words}</a></p></article><footer>{words}</footer></body>",
-        "<body><nav>menu</nav><p>short</p></body>",
+        "<body><nav>menu</nav></body>", "<body><nav>menu</nav><p>short</p></body>",
     ]
     got = [r[0] for r in texts(spark, main_text_of, html)]
-    assert got[0] == f"{words} & more"
-    assert got[1] is None
+    assert got == [f"{words} & more", None, "short"]
 
 
 def test_links_and_resume(spark):
