@@ -82,9 +82,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; equal spans have equal hashes wherever they lie."""
-    size = 1 << max(20, int(len(data)).bit_length())
-    powers, inverse = _powers(size)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+    """A 64-bit hash of each span of bytes; equal spans have equal hashes wherever they lie. Spans come
+    in order and don't overlap, and are hashed for about ``BLOCK_BYTES`` at a time."""
+    hashes = np.empty(len(starts), np.uint64)
+    bounds = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), BLOCK_BYTES)), [0, len(starts)]))
+    for low, high in zip(bounds, bounds[1:]):
+        first = starts[low]
+        part = data[first:ends[high - 1]]
+        powers, inverse = _powers(1 << max(20, (len(part) - 1).bit_length()))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * powers[:len(part)], out=sums[1:])
+        hashes[low:high] = (sums[ends[low:high] - first] - sums[starts[low:high] - first]) * inverse[starts[low:high] - first]
+    return mixed(hashes)
