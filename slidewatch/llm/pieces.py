@@ -196,7 +196,8 @@ def encoded(text: Column | str, path: str) -> Column:
         offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    return encode(text)
+    # Spark repeats a deterministic function inside each Python function that reads its result
+    return encode.asNondeterministic()(text)
 
 
 def _id_rows(column: pa.Array):
