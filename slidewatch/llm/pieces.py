@@ -191,10 +191,12 @@ def encoded(text: Column | str, path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         vocab = vocabulary(path)
-        ends = [np.array([i], "<u4").tobytes() for i in (vocab.begin, vocab.end)]
-        packed = [ends[0] + vocab.encode(text or "") + ends[1] for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        begin, end = (np.array([i], "<u4").tobytes() for i in (vocab.begin, vocab.end))
+        packed, offsets = bytearray(), [0]
+        for text in texts:  # one text at a time is a Python string, and no ids are held twice
+            packed += begin + vocab.encode(text.as_py() or "") + end
+            offsets.append(len(packed) // 4)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(packed, np.int32)))
 
     # Spark repeats a deterministic function inside each Python function that reads its result
     return encode.asNondeterministic()(text)
@@ -211,7 +213,7 @@ def decoded(ids: Column | str, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([vocabulary(path).decode(row) for row in _id_rows(column)], pa.string())
+        return pa.array((vocabulary(path).decode(row) for row in _id_rows(column)), pa.string(), size=len(column))
 
     return decode(ids)
 
@@ -221,7 +223,7 @@ def packed_ids(ids: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def pack(column: pa.Array) -> pa.Array:
-        return pa.array([row.astype("<u4").tobytes() for row in _id_rows(column)], pa.binary())
+        return pa.array((row.astype("<u4").tobytes() for row in _id_rows(column)), pa.binary(), size=len(column))
 
     return pack(ids)
 

@@ -58,7 +58,7 @@ def _add_neighbours(batches):
     plus, minus = _index_vectors()
     sums = np.zeros(VECTORS * SIZE, np.int64)
     for batch in batches:
-        for _, data, offsets in text_blocks(batch.column(0), 4 << 20):
+        for _, data, offsets in text_blocks(batch.column(0), 2 << 20):
             hashes, firsts = _tokens(data, offsets)
             slot = (hashes % np.uint64(VECTORS)).astype(np.int64)
             text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
