@@ -95,12 +95,18 @@ def links_among(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     sets hold an element. The lists are made anew when half of the sets they name are reached.
     """
     sizes = np.array([len(s) for s in sets])
-    elements, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    vocabulary, numbers = np.unique(elements, return_inverse=True)
     bounds = np.cumsum([0, *sizes])
-    order = np.argsort(numbers, kind="stable")
-    holders, held = owners[order], numbers[order]
-    starts = np.searchsorted(held, np.arange(len(vocabulary) + 1))
+    elements = np.concatenate(sets)
+    order = np.argsort(elements, kind="stable")
+    elements = elements[order]
+    # elements are numbered in 32 bits, and sets are listed by the elements they hold
+    held = np.cumsum(np.append(False, elements[1:] != elements[:-1]), dtype=np.int32)
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    numbers = np.empty(len(held), np.int32)
+    numbers[order] = held
+    every = np.arange(held[-1] + 2, dtype=np.int32)
+    del elements, order
+    starts = np.searchsorted(held, every)
     waiting, listed, links = np.ones(len(sets), bool), len(sets), []
     for root in range(len(sets)):
         if not waiting[root]:
@@ -110,7 +116,7 @@ def links_among(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             if 2 * waiting.sum() < listed:
                 keep = waiting[holders]
                 holders, held, listed = holders[keep], held[keep], int(waiting.sum())
-                starts = np.searchsorted(held, np.arange(len(vocabulary) + 1))
+                starts = np.searchsorted(held, every)
             at = todo.pop()
             own = numbers[bounds[at]:bounds[at + 1]]
             times = starts[own + 1] - starts[own]
