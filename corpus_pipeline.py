@@ -36,10 +36,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Each document's ids, and whether they decode to its very text."""
-    path = pieces.model_path()
-    ids = pieces.encode_documents(docs, path)
-    exact = pieces.decoded("piece_ids", path) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_tokens"), exact.alias("exact"))
+    checked = docs.select("doc_id", "lang", "source", pieces.encoded_and_checked("text", pieces.model_path()).alias("pieces"))
+    return checked.select("doc_id", "lang", "source", "pieces.piece_ids", F.size("pieces.piece_ids").alias("n_tokens"), "pieces.exact")
 
 
 STAGES = [

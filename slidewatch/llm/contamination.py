@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidewatch.llm.blocks import fold_table, span_hashes, text_blocks, word_bounds
@@ -120,53 +121,65 @@ class TestTexts:
             yield int(t), {"item_id": int(item[i]), "item_word": int(word[i]), "doc_word": int(at[i] - t - firsts[t]), "words": int(word[j] - word[i] + length[j])}
 
 
-def verbatim_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, column: str = "matches") -> DataFrame:
-    """``docs`` with the longest passages each text shares with the texts of ``items`` (item_id, text).
-
-    A passage is at least ``window`` words long, or a whole item of fewer words. Items without an
-    id or without words match nothing. Items are collected in blocks of about ``TEST_BYTES``, each
-    searched in the same pass over the documents; blocks are chosen by a hash of the rows.
-    """
+def _test_blocks(spark: SparkSession, items: DataFrame, window: int) -> list[Broadcast]:
+    """The texts of ``items`` in blocks of about ``TEST_BYTES``, chosen by a hash of the rows."""
     items = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = size // TEST_BYTES + 1
-    found: Column = F.array().cast(MATCHES)
+    tests = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         if rows:
-            tests = docs.sparkSession.sparkContext.broadcast(TestTexts.of([(r.item_id, r.text) for r in rows], window))
-            found = F.concat(found, _searched(tests)("text"))
-    return docs.withColumn(column, found)
+            tests.append(spark.sparkContext.broadcast(TestTexts.of([(r.item_id, r.text) for r in rows], window)))
+    return tests
+
+
+def _found(tests: list[Broadcast], texts: pa.Array) -> list[list[dict]]:
+    found: list[list[dict]] = [[] for _ in range(len(texts))]
+    for block in tests:
+        for passages, more in zip(found, block.value.matches(texts)):
+            passages += more
+    return found
 
 
-def _searched(tests):
+def verbatim_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, column: str = "matches") -> DataFrame:
+    """``docs`` with the longest passages each text shares with the texts of ``items`` (item_id, text).
+
+    A passage is at least ``window`` words long, or a whole item of fewer words. Items without an
+    id or without words match nothing. All blocks of items are searched in one pass over the documents.
+    """
+    tests = _test_blocks(docs.sparkSession, items, window)
+
     @F.arrow_udf(MATCHES)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array(tests.value.matches(texts), MATCH_TYPE)
+        return pa.array(_found(tests, texts), MATCH_TYPE)
 
-    return search
+    return docs.withColumn(column, search("text"))
 
 
-def judged(docs: DataFrame, matches: str = "matches") -> DataFrame:
-    """``docs`` with ``judged``: words, words inside passages, items found, a digest of those items'
-    ids (sorted as text, joined by commas), and whether the document is contaminated."""
+def judged(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` with ``judged``: words, words inside passages of ``items``, items found, a digest of those
+    items' ids (sorted as text, joined by commas), and whether the document is contaminated. Passages are
+    those of ``verbatim_matches``; they are searched and judged in one step, so each text is sent to one worker."""
+    tests = _test_blocks(docs.sparkSession, items, window)
 
     @F.arrow_udf("struct<n_words:bigint,n_hit:bigint,n_items:bigint,items_sha256:string,contaminated:boolean>")
-    def judge(texts: pa.Array, found: pa.Array) -> pa.Array:
+    def judge(texts: pa.Array) -> pa.Array:
         words = np.concatenate([np.zeros(0, np.int64), *(
             np.diff(word_bounds(WORD_BYTES[data], offsets)[2]) for _, data, offsets in text_blocks(texts))])
         rows = []
-        for n, passages in zip(words.tolist(), found.to_pylist()):
+        for n, passages in zip(words.tolist(), _found(tests, texts)):
             hit = reach = 0
-            for start, end in sorted((p["doc_word"], p["doc_word"] + p["words"]) for p in passages or ()):
+            for start, end in sorted((p["doc_word"], p["doc_word"] + p["words"]) for p in passages):
                 hit += max(0, end - max(start, reach))
                 reach = max(reach, end)
-            items = sorted({str(p["item_id"]) for p in passages or ()})
-            rows.append({"n_words": n, "n_hit": hit, "n_items": len(items), "items_sha256": hashlib.sha256(",".join(items).encode()).hexdigest(),
+            found = sorted({str(p["item_id"]) for p in passages})
+            rows.append({"n_words": n, "n_hit": hit, "n_items": len(found), "items_sha256": hashlib.sha256(",".join(found).encode()).hexdigest(),
                          "contaminated": hit > 0 and WORDS_PER_HIT * hit >= n})
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("n_items", pa.int64()), ("items_sha256", pa.string()), ("contaminated", pa.bool_())]))
 
-    return docs.withColumn("judged", judge("text", matches))
+    # else Spark would search the texts once for a filter and again for the columns
+    return docs.withColumn("judged", judge.asNondeterministic()("text"))
 
 
 def contamination_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,12 +187,12 @@ def contamination_report(spark: SparkSession, base_dir: str) -> DataFrame:
     makes it unfit for training."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     items = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    return judged(verbatim_matches(docs, items)).select("doc_id", "judged.*")
+    return judged(docs, items).select("doc_id", "judged.*")
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that aren't contaminated, with their own columns. A null text is kept."""
     names = [f"c{i}" for i in range(len(docs.columns))]
     inner = docs.toDF(*names).withColumn("text", F.col(names[docs.columns.index("text")]))
-    kept = judged(verbatim_matches(inner, items)).where("not judged.contaminated")
+    kept = judged(inner, items).where("not judged.contaminated")
     return kept.select(*names).toDF(*docs.columns)

@@ -185,23 +185,40 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
+def _encoded_rows(texts: pa.Array, vocab: Vocabulary) -> pa.ListArray:
+    begin, end = (np.array([i], "<u4").tobytes() for i in (vocab.begin, vocab.end))
+    packed, offsets = bytearray(), [0]
+    for text in texts:  # one text at a time is a Python string, and no ids are held twice
+        packed += begin + vocab.encode(text.as_py() or "") + end
+        offsets.append(len(packed) // 4)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(packed, np.int32)))
+
+
 def encoded(text: Column | str, path: str) -> Column:
     """Ids of a text with begin and end ids, as an array of integers. A null counts as an empty text."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        vocab = vocabulary(path)
-        begin, end = (np.array([i], "<u4").tobytes() for i in (vocab.begin, vocab.end))
-        packed, offsets = bytearray(), [0]
-        for text in texts:  # one text at a time is a Python string, and no ids are held twice
-            packed += begin + vocab.encode(text.as_py() or "") + end
-            offsets.append(len(packed) // 4)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(packed, np.int32)))
+        return _encoded_rows(texts, vocabulary(path))
 
     # Spark repeats a deterministic function inside each Python function that reads its result
     return encode.asNondeterministic()(text)
 
 
+def encoded_and_checked(text: Column | str, path: str) -> Column:
+    """A struct of a text's ``piece_ids``, as from ``encoded``, and whether they are ``exact``: decode to the
+    very text. One worker does both, so the vocabulary is held once for each task."""
+
+    @F.arrow_udf("struct<piece_ids:array<int>,exact:boolean>")
+    def encode(texts: pa.Array) -> pa.Array:
+        vocab = vocabulary(path)
+        ids = _encoded_rows(texts, vocab)
+        exact = pa.array((vocab.decode(row) == (text.as_py() or "") for row, text in zip(_id_rows(ids), texts)), pa.bool_(), size=len(texts))
+        return pa.StructArray.from_arrays([ids, exact], ["piece_ids", "exact"])
+
+    return encode.asNondeterministic()(text)
+
+
 def _id_rows(column: pa.Array):
     values = column.values.to_numpy(zero_copy_only=False)
     offsets = column.offsets.to_numpy()

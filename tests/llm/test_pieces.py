@@ -37,3 +37,13 @@ def test_report_reads_whole_texts(spark, tmp_path):
         assert got[doc_id].n_tokens == len(ids)
         assert got[doc_id].ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert got[doc_id].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
+def test_checked_ids_are_those_of_the_plain_encoding(spark):
+    path = pieces.model_path()
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(TEXTS)], "doc_id long, text string")
+    rows = docs.select("text", pieces.encoded("text", path).alias("ids"), pieces.encoded_and_checked("text", path).alias("checked")).collect()
+    for row in rows:
+        assert row.checked.piece_ids == row.ids
+        assert row.checked.exact == (pieces.vocabulary(path).decode(np.array(row.ids)) == (row.text or ""))
+    assert any(row.checked.exact for row in rows) and not all(row.checked.exact for row in rows)
