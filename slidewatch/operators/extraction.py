@@ -8,6 +8,7 @@ stored text, so reruns and replays never call the model again.
 from __future__ import annotations
 
 import json
+import time
 from datetime import datetime, timezone
 from typing import Callable
 
@@ -77,23 +78,28 @@ CALL_SCHEMA = "link string, model string, requested_at timestamp, reply string,
 
 
 def extract_records(prompts: DataFrame, model_factory: Callable, model_name: str,
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int = 8, max_per_second: float | None = None) -> DataFrame:
     """Call the model once per prompt row, in Arrow batches on the executors.
 
     ``model_factory()`` builds a client with ``generate(prompt) -> str`` on each
     executor. A failure affects only its own row (``error`` set, ``reply`` null). Every
     attempt yields a row, so attempts, not only answers, count against the budget.
     Calls are at-least-once; write the result before parsing it.
+
+    ``partitions`` is the number of concurrent callers (prompts that a limit left in one
+    partition are spread over them), and ``max_per_second`` the rate limit of all together.
     """
-    todo = prompts.select("link", "prompt")
-    if partitions:
-        todo = todo.repartition(partitions)
+    todo = prompts.select("link", "prompt").repartition(partitions)
+    gap = partitions / max_per_second if max_per_second else 0.0
 
     def run(batches):
         model = model_factory()
+        due = 0.0
         for pdf in batches:
             out = []
             for link, prompt in zip(pdf["link"], pdf["prompt"]):
+                time.sleep(max(0.0, due - time.monotonic()))
+                due = time.monotonic() + gap
                 row = {"link": link, "model": model_name, "reply": None, "error": None}
                 try:
                     row["reply"] = model.generate(prompt)

@@ -181,6 +181,15 @@ def hosted_geocode_requests(articles: DataFrame, base_url: str) -> DataFrame:
         "query", F.concat(F.lit(base_url), F.replace(F.url_encode("query"), F.lit("%2B"), F.lit("+"))).alias("url"))
 
 
+def replies_from_fetches(requests: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Fetched answers to ``hosted_geocode_requests`` as geocoder replies, in the columns that
+    ``geocode_mentions`` and the reply reports read. A reply's id is a hash of its URL and time.
+    Store ``fetched`` first, so that reading the replies doesn't call the geocoder again."""
+    return requests.join(fetched, "url").select(
+        F.xxhash64("url", "fetched_at").alias("reply_id"), "query", F.col("fetched_at").alias("requested_at"),
+        "status", "body")
+
+
 # Reference SQL (DuckDB) for the geocoding jobs.
 GEOCODE_CANDIDATES_SQL = """
 WITH g AS (SELECT *, CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.items'), 0) ELSE 0 END AS n

@@ -13,6 +13,7 @@ from slidewatch.functions.dates import month_key, parse_published, published_sql
 from slidewatch.functions.geo import location_parts, parsed_location
 from slidewatch.functions.json import DECIMAL_TEXT
 from slidewatch.operators.mentions import MENTION_ROWS_SQL, is_confirmed
+from slidewatch.sources.sinks import append_partitioned
 
 IDENTITY = ("url", "lat", "lon", "state")
 
@@ -70,7 +71,7 @@ def store_inventory(inventory: DataFrame, path: str) -> DataFrame:
     partition) and return rows written per month. A failed write raises, so the
     caller learns that the run's rows did not all store."""
     staged = with_month(inventory)
-    staged.write.mode("append").partitionBy("month").parquet(path)
+    append_partitioned(staged, path, "month")
     return staged.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -42,9 +42,12 @@ def paragraph_text_of(html: Column) -> Column:
     return joined_paragraph_text(paragraphs(html))
 
 
+def joined_paragraphs(paras: Column) -> Column:
+    return F.array_join(F.transform(paras, lambda x: F.concat(F.lit(" "), x)), "")
+
+
 def joined_paragraph_text(paras: Column) -> Column:
-    joined = F.array_join(F.transform(paras, lambda x: F.concat(F.lit(" "), x)), "")
-    return F.translate(unescape_html(joined), "\r\n", "  ")
+    return F.translate(unescape_html(joined_paragraphs(paras)), "\r\n", "  ")
 
 
 def paragraph_text(pages: DataFrame) -> DataFrame:
@@ -84,9 +87,15 @@ LINK_OPEN, LINK_CLOSE, BLOCK_SEP = "\u0001", "\u0002", "\u001e"
 
 
 def main_text_of(html: Column, max_link_density: float = 0.33) -> Column:
-    """Main article body: blocks of the <article>, <main> or <body> region with at most
-    ``max_link_density`` of their characters in links, however short, joined by newlines. Navigation, asides, headers, footers and forms are
-    removed first. Null when no block qualifies.
+    """``main_markup_of`` with entities decoded once; null when no block qualifies."""
+    return unescape_html_or_null(main_markup_of(html, max_link_density))
+
+
+def main_markup_of(html: Column, max_link_density: float = 0.33) -> Column:
+    """Main article body, entities still encoded: blocks of the <article>, <main> or <body>
+    region with at most ``max_link_density`` of their characters in links, however short,
+    joined by newlines. Navigation, asides, headers, footers and forms are removed first.
+    '' when no block qualifies.
 
     Tags are handled in whole-document regular expression passes (link text and block
     boundaries become marker characters); only the per-block counting runs in lambdas.
@@ -119,8 +128,7 @@ def main_text_of(html: Column, max_link_density: float = 0.33) -> Column:
         & (m["link_chars"] <= m["chars"] * max_link_density),
     )
     # Kept blocks are never empty, so '' means that none qualified.
-    text = F.array_join(F.transform(kept, lambda m: m["text"]), "\n")
-    return unescape_html_or_null(text)
+    return F.array_join(F.transform(kept, lambda m: m["text"]), "\n")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -129,9 +137,20 @@ def main_text(pages: DataFrame) -> DataFrame:
     return ok.select("url", "fetched_at", main_text_of(F.col("body")).alias("text"))
 
 
-def article_text_of(html: Column) -> Column:
-    """The main body when there is one, else the paragraph text."""
-    return F.coalesce(main_text_of(html), paragraph_text_of(html))
+def with_article_text(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``contents``, the main body when there is one, else the paragraph text,
+    and ``text_source``, which of the two it is ('main' or 'paragraphs'); both are null without
+    a ``body``. The text is chosen first, so each page is decoded once.
+    """
+    main = pages.withColumn("main_markup", F.nullif(main_markup_of(F.col("body")), F.lit("")))
+    text = main.withColumn("contents", unescape_html(
+        F.coalesce("main_markup", joined_paragraphs(paragraphs(F.col("body"))))))
+    has_main = F.col("main_markup").isNotNull()
+    return text.withColumn(
+        "text_source", F.when(has_main, "main").when(F.col("contents").isNotNull(), "paragraphs"),
+    ).withColumn(
+        "contents", F.when(has_main, F.col("contents")).otherwise(F.translate("contents", "\r\n", "  ")),
+    ).drop("main_markup")
 
 
 def latest_ok_fetch(pages: DataFrame, with_body: bool = True) -> DataFrame:

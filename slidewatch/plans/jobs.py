@@ -127,24 +127,17 @@ def main_text(spark, base_dir):
 def article_contents(spark, base_dir):
     """Feed items with their article text: main body when present, else paragraphs."""
     entries = feeds.feed_entries(_t(spark, base_dir, "search_responses"))
-    best = pages.latest_ok_fetch(_t(spark, base_dir, "page_responses"))
-    main = pages.main_text_of(F.col("body"))
-    texts = best.select(F.col("url").alias("link"), "final_url", main.alias("main"),
-                        pages.paragraph_text_of(F.col("body")).alias("paragraphs"))
+    texts = pages.with_article_text(pages.latest_ok_fetch(_t(spark, base_dir, "page_responses"))).select(
+        F.col("url").alias("link"), "final_url", "text_source", "contents")
     return entries.join(texts, "link", "left").select(
-        "response_id", "entry_pos", "link", "final_url",
-        F.when(F.col("main").isNotNull(), "main").when(F.col("paragraphs").isNotNull(), "paragraphs")
-        .alias("text_source"),
-        F.coalesce("main", "paragraphs").alias("contents"))
+        "response_id", "entry_pos", "link", "final_url", "text_source", "contents")
 
 
 def harvest_news(spark, base_dir, year=2024, month=7, n=2):
     """Whole harvest; writes the article stage table and returns it."""
     df = stages.harvest(_t(spark, base_dir, "regions"), _t(spark, base_dir, "search_responses"),
                         _t(spark, base_dir, "page_responses"), year, month, n)
-    path = f"{run_folder(spark, 'harvest')}/articles"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return sinks.write_stage(df, f"{run_folder(spark, 'harvest')}/articles")
 
 
 def resume_harvest(spark, base_dir):
@@ -477,13 +470,11 @@ def end_to_end_inventory(spark, base_dir, year=2024, month=7, n=2):
     out = run_folder(spark, "end-to-end")
     harvested = stages.harvest(_t(spark, base_dir, "regions"), _t(spark, base_dir, "search_responses"),
                                _t(spark, base_dir, "page_responses"), year, month, n)
-    harvested.select("link", "title", "published", "summary", "contents").withColumn(
-        "landslide_record", F.lit(None).cast(RECORD_STRUCT)).write.mode("overwrite").parquet(f"{out}/listed")
-    listed = spark.read.parquet(f"{out}/listed")
-    stages.extract(listed, _t(spark, base_dir, "model_replies")).write.mode("overwrite").parquet(f"{out}/extracted")
-    extracted = spark.read.parquet(f"{out}/extracted")
-    stages.geocode(extracted, _t(spark, base_dir, "geocode_replies")).write.mode("overwrite").parquet(f"{out}/geocoded")
-    inv, _ = stages.publish(spark.read.parquet(f"{out}/geocoded"), f"{out}/articles", f"{out}/inventory")
+    listed = sinks.write_stage(harvested.select("link", "title", "published", "summary", "contents").withColumn(
+        "landslide_record", F.lit(None).cast(RECORD_STRUCT)), f"{out}/listed")
+    extracted = sinks.write_stage(stages.extract(listed, _t(spark, base_dir, "model_replies")), f"{out}/extracted")
+    geocoded = sinks.write_stage(stages.geocode(extracted, _t(spark, base_dir, "geocode_replies")), f"{out}/geocoded")
+    inv, _ = stages.publish(geocoded, f"{out}/articles", f"{out}/inventory")
     return inv
 
 
