@@ -83,7 +83,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes; equal spans have equal hashes wherever they lie. Spans come
-    in order and don't overlap, and are hashed for about ``BLOCK_BYTES`` at a time."""
+    in order of both starts and ends, and are hashed for about ``BLOCK_BYTES`` at a time."""
     hashes = np.empty(len(starts), np.uint64)
     bounds = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), BLOCK_BYTES)), [0, len(starts)]))
     for low, high in zip(bounds, bounds[1:]):

@@ -6,6 +6,10 @@ be left out. The others meet by key. Equal pieces are settled at once, and for p
 overlap a Burrows-Wheeler transform tells which strings they share: its intervals are extended
 to the left, level by level, which yields common prefixes by increasing length, and the levels
 stop at the 50 bytes that matter.
+
+Where very many documents share a passage, the pieces at its borders have one key but differ by
+document. The 50-byte strings of such keys are compared by hash instead, dealt out by that hash, so
+that no key gathers more text than a task can hold.
 """
 
 from __future__ import annotations
@@ -28,6 +32,9 @@ LEAST, GRAM = 50, 24
 SHARD_BYTES = 16 << 20
 #: Text that is cut at once, and bytes of pieces that share a suffix order, if keys allow.
 SLICE_BYTES, ORDER_BYTES = 8 << 20, 1 << 18
+#: Bytes of different pieces with one key from which on their strings are compared by hash, and one in
+#: how many documents is looked at to find such keys.
+KEY_BYTES, SAMPLE = 1 << 20, 32
 SEPARATOR = 255
 
 
@@ -206,6 +213,33 @@ def settled(pieces: Pieces, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return tuple(np.concatenate(columns) for columns in zip(*found))
 
 
+def _least_docs(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each row the smallest document among the rows with the same value."""
+    order = np.lexsort((docs, values))
+    first = np.flatnonzero(np.append(True, values[order][1:] != values[order][:-1])[:len(order)])
+    least = np.empty(len(order), np.int64)
+    least[order] = np.repeat(docs[order][first], np.diff(np.append(first, len(order))))
+    return least
+
+
+def _strings(pieces: Pieces, begins: np.ndarray, texts: np.ndarray) -> Pieces:
+    """Every 50-byte string of some pieces as a piece of its own, with its hash as the key."""
+    piece = np.repeat(np.arange(len(begins)), pieces.grams)
+    step = np.arange(len(piece)) - np.repeat(np.cumsum(pieces.grams) - pieces.grams, pieces.grams)
+    at = begins[piece] + step
+    return Pieces(span_hashes(texts, at, at + LEAST), pieces.doc[piece], pieces.start[piece] + step, np.ones(len(piece), np.int64))
+
+
+def _rejoined(strings: Pieces) -> Pieces:
+    """Strings that begin one byte after the other in a document, as one piece."""
+    strings = strings.take(np.lexsort((strings.start, strings.doc)))
+    doc, start = strings.doc, strings.start
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1))[:len(doc)])
+    joined = strings.take(first)
+    joined.grams = start[np.append(first[1:], len(doc))[:len(first)] - 1] - joined.start + 1
+    return joined
+
+
 def _code(keys: np.ndarray, shards: int) -> np.ndarray:
     """A shorter key that tells its shard; rarely two keys get the same, which costs time only."""
     return ((keys >> np.uint64(32)) * np.uint64(shards) + (keys & np.uint64(0xFFFFFFFF)) % np.uint64(shards)).astype(np.int64)
@@ -283,15 +317,47 @@ def _packed(shard: int, code: np.ndarray, doc: np.ndarray) -> pa.RecordBatch:
 SPANS = "doc_id long, start long, end long"
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Spans of bytes (doc_id, start, end) of ``docs`` (doc_id, text) that are covered by 50-byte strings
-    which also begin in a document with a smaller doc_id. Spans may overlap; every such byte is in one."""
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    shards = int(size // SHARD_BYTES + 1)
+def crowded_keys(docs: DataFrame, shards: int) -> np.ndarray:
+    """Codes of the keys whose different pieces take more than about ``KEY_BYTES``, in order.
+
+    They are estimated from a sample; the estimate only decides how pieces are compared, not what is found.
+    """
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            pieces, texts = _batch_pieces(batch, True)
+            lengths = pieces.grams + LEAST - 1
+            begins = np.cumsum(lengths) - lengths
+            _, different = np.unique(span_hashes(texts, begins, begins + lengths), return_index=True)
+            code, row = np.unique(_code(pieces.key[different], shards), return_inverse=True)
+            yield pa.record_batch([code, np.bincount(row, lengths[different], len(code)).astype(np.int64)], ["code", "size"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
+    found = sample.mapInArrow(sizes, "code long, size long").groupBy("code").agg(F.sum("size").alias("size"))
+    return np.sort(np.array([row.code for row in found.where(F.col("size") * SAMPLE > KEY_BYTES).collect()], np.int64))
+
+
+def sent_pieces(docs: DataFrame, shards: int) -> DataFrame:
+    """Packed pieces that may have passages in common with other documents, by the shard where they meet.
+
+    Shards from 0 on hold pieces with their text, those from ``shards`` on the strings of crowded keys
+    by hash, and negative ones what a smaller document of the same batch has too.
+    """
     keys = shared_keys(docs.where("doc_id is not null"), shards).groupBy("doc_id").agg(F.collect_set("code").alias("codes"))
+    crowded = crowded_keys(docs, shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
+
+        def parted(pieces: Pieces, shard: np.ndarray, begins: np.ndarray, texts: np.ndarray) -> Iterator[pa.RecordBatch]:
+            order = np.argsort(shard, kind="stable")
+            names, bounds = np.unique(shard[order], return_index=True)
+            for name, low, high in zip(names.tolist(), bounds, [*bounds[1:], len(order)]):
+                rows = order[low:high]
+                part = pieces.take(rows)
+                text = _bytes_at(texts, begins[rows], part.grams + LEAST - 1) if 0 <= name < shards else np.zeros(0, np.uint8)
+                columns = [*(_packed_numbers(c) for c in (part.key, part.doc, part.start, part.grams)), pack(text)]
+                yield pa.record_batch([pa.array([name]), *(pa.array([c], pa.binary()) for c in columns)], ["shard", "key", "doc", "start", "grams", "text"])
+
         for batch in _slices(batches):
             batch = batch.filter(batch.column(2).is_valid())
             if not len(batch):
@@ -308,22 +374,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             lengths = pieces.grams + LEAST - 1
             begins = np.cumsum(lengths) - lengths
             # a piece that a smaller document of the batch has too is settled; the others are sent on
-            same = span_hashes(texts, begins, begins + lengths)
-            _, first, back = np.unique(same[np.argsort(pieces.doc, kind="stable")], return_index=True, return_inverse=True)
-            by_doc = np.argsort(pieces.doc, kind="stable")
-            least = np.empty(len(by_doc), np.int64)
-            least[by_doc] = pieces.doc[by_doc[first]][back]
-            later = pieces.doc > least
+            later = pieces.doc > _least_docs(span_hashes(texts, begins, begins + lengths), pieces.doc)
             pieces.key = _code(pieces.key, shards).view(np.uint64)
-            shard = np.where(later, -1 - int(pieces.doc[0]) % shards, pieces.key.view(np.int64) % shards)
-            order = np.argsort(shard, kind="stable")
-            names, bounds = np.unique(shard[order], return_index=True)
-            for name, low, high in zip(names.tolist(), bounds, [*bounds[1:], len(order)]):
-                rows = order[low:high]
-                part = pieces.take(rows)
-                text = _bytes_at(texts, begins[rows], lengths[rows]) if name >= 0 else np.zeros(0, np.uint8)
-                columns = [*(_packed_numbers(c) for c in (part.key, part.doc, part.start, part.grams)), pack(text)]
-                yield pa.record_batch([pa.array([name]), *(pa.array([c], pa.binary()) for c in columns)], ["shard", "key", "doc", "start", "grams", "text"])
+            here = -1 - int(pieces.doc[0]) % shards
+            shard = np.where(later, here, pieces.key.view(np.int64) % shards)
+            split = ~later & np.isin(pieces.key.view(np.int64), crowded)
+            if split.any():
+                strings = _strings(pieces.take(split), begins[split], texts)
+                repeated = strings.doc > _least_docs(strings.key, strings.doc)
+                settled_here, strings = _rejoined(strings.take(repeated)), strings.take(~repeated)
+                yield from parted(settled_here, np.full(len(settled_here.key), here), begins, texts)
+                yield from parted(strings, shards + (strings.key % np.uint64(shards)).astype(np.int64), begins, texts)
+            yield from parted(pieces.take(~split), shard[~split], begins[~split], texts)
+
+    # an outer join, like that of ``without_repeats``, so that both use the same shuffled texts
+    return docs.join(keys, "doc_id", "left").mapInArrow(send, "shard long, key binary, doc binary, start binary, grams binary, text binary")
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """Spans of bytes (doc_id, start, end) of ``docs`` (doc_id, text) that are covered by 50-byte strings
+    which also begin in a document with a smaller doc_id. Spans may overlap; every such byte is in one."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    shards = int(size // SHARD_BYTES + 1)
 
     def settle(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -333,15 +405,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 parts.append(Pieces(_unpacked_numbers(row["key"]).view(np.uint64), *(_unpacked_numbers(row[c]) for c in ("doc", "start", "grams"))))
                 texts.append(np.frombuffer(unpack(row["text"]), np.uint8))
         pieces = Pieces.joined(parts)
-        if key[0].as_py() < 0:
+        if key[0].as_py() >= shards:
+            pieces = _rejoined(pieces.take(pieces.doc > _least_docs(pieces.key, pieces.doc)))
+        if not 0 <= key[0].as_py() < shards:
             spans = pieces.doc, pieces.start, pieces.start + pieces.grams + LEAST - 1
         else:
             spans = settled(pieces, np.concatenate(texts))
         yield pa.record_batch([pa.array(c.astype(np.int64)) for c in spans], ["doc_id", "start", "end"])
 
-    # an outer join, like that of ``without_repeats``, so that both use the same shuffled texts
-    sent = docs.join(keys, "doc_id", "left").mapInArrow(send, "shard long, key binary, doc binary, start binary, grams binary, text binary")
-    return sent.groupBy("shard").applyInArrow(settle, SPANS)
+    return sent_pieces(docs, shards).groupBy("shard").applyInArrow(settle, SPANS)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -62,6 +62,30 @@ def test_report_equals_brute_force(spark, tmp_path, monkeypatch):
         assert {i: r for i, r in got.items() if r != want[i]} == {} and len(got) == len(rows)
 
 
+def test_a_passage_that_very_many_documents_share_is_dealt_out(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    passage = "The river rose above its banks after a week of heavy rain, and the road was closed."
+    rows = ["".join(rng.choices("abcdefgh ", k=60)) + passage + "".join(rng.choices("abcdefgh ", k=60)) for _ in range(600)]
+    rows += rows[:20] + texts()
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(repeats, "KEY_BYTES", 8000)
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    for shards in (1, 3):
+        sizes = {}
+        for row in repeats.sent_pieces(docs, shards).where(f"shard >= 0 and shard < {shards}").collect():
+            for key, grams in zip(repeats._unpacked_numbers(row.key).tolist(), repeats._unpacked_numbers(row.grams).tolist()):
+                sizes[key] = sizes.get(key, 0) + grams + 49
+        assert 0 < max(sizes.values()) <= 8000
+    for limit, key_bytes in ((repeats.SHARD_BYTES, 8000), (5000, 8000), (5000, 0)):  # with 0, every key is dealt out
+        monkeypatch.setattr(repeats, "SHARD_BYTES", limit)
+        monkeypatch.setattr(repeats, "KEY_BYTES", key_bytes)
+        got = {r.doc_id: tuple(r)[1:] for r in repeats.repeated_text_report(spark, str(tmp_path)).collect()}
+        assert got == expected(rows)
+    none = repeats.Pieces.joined([])
+    assert len(repeats._rejoined(none).key) == 0
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert repeats.repeated_text_report(spark, str(tmp_path)).count() == 0
