@@ -27,8 +27,8 @@ SPAN = "struct<start:int,kind_order:int,kind:string,end:int,value:string>"
 
 #: Characters on each side of an address or number in which words count as close to it.
 NEAR = 80
-#: A word must be close to the same value in so many different contexts before it is judged.
-CONTEXTS = 2
+#: A word must be with the same value in at least two contexts before it is judged: these differ then.
+DIFFERENT = ("min(context) AS first_context", "max(context) AS last_context")
 #: Share of a value's information content that a word may give away.
 DISCLOSURE = 0.9
 WORD_BREAK = r"[^\p{L}]+"
@@ -83,7 +83,7 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     For a value v and a word w close to it, P(v|w) is the share of the documents with w that have
     both close together, and log2(P(v|w) / P(v)) the bits that w tells of v, of log2(1 / P(v)) in
     all. A word is revealing if that part reaches ``DISCLOSURE`` for any value that it was close to
-    in at least ``CONTEXTS`` different contexts; repeated passages count as one context.
+    in at least two different contexts; repeated passages count as one context.
     """
     spans = docs.where("text is not null").select("doc_id", "text", F.explode(personal_spans(F.col("text"))).alias("span"))
     start, end = F.col("span.start"), F.col("span.end")
@@ -98,8 +98,8 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     def told(with_word: str) -> Column:
         return F.log2(F.col("both") / F.col(with_word) * total / F.col("with_value")) / F.log2(F.lit(total) / F.col("with_value"))
 
-    pairs = (close.groupBy("value", "word").agg(F.approx_count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("both"))
-             .where(F.col("contexts") >= CONTEXTS)
+    pairs = (close.groupBy("value", "word").agg(F.count_distinct("doc_id").alias("both"), *map(F.expr, DIFFERENT))
+             .where("first_context != last_context")
              .join(close.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value")), "value").where(F.col("with_value") < total)
              # a word is in at least as many documents as have it close to any value, which rules out common words
              .join(close.groupBy("word").agg(F.count_distinct("doc_id").alias("close_to_any")), "word").where(told("close_to_any") >= DISCLOSURE))

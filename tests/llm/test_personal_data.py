@@ -58,6 +58,14 @@ def test_words_that_reveal_an_address_are_marked_everywhere(spark):
     assert texts[5] == rows[5][1] and texts[203] is None and texts[204] == ""
 
 
+def test_two_contexts_are_enough_for_every_word(spark):
+    names = ["name" + "".join(chr(97 + int(d)) for d in str(i)) for i in range(3000)]
+    rows = [(2 * i + k, f"{side} with {name} at {name[4:]}@example.com {side} more") for i, name in enumerate(names) for k, side in enumerate(("here", "there"))]
+    found = personal_data.revealing_words(spark.createDataFrame(rows, "doc_id long, text string"))
+    words = {word for row in found.collect() for word in row.words}
+    assert set(names) - words == set()
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert personal_data.personal_data_report(spark, str(tmp_path)).count() == 0
