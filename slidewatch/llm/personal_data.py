@@ -87,11 +87,13 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     """
     spans = docs.where("text is not null").select("doc_id", "text", F.explode(personal_spans(F.col("text"))).alias("span"))
     start, end = F.col("span.start"), F.col("span.end")
-    before = F.substring("text", F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
-    after = F.substring("text", end + 1, F.lit(NEAR))
+    # one character more on each side tells whether the word there is cut
+    before = F.substring("text", F.greatest(start - NEAR - 1, F.lit(0)) + 1, F.least(start, F.lit(NEAR + 1)))
+    after = F.substring("text", end + 1, F.lit(NEAR + 1))
+    before = F.when(start > NEAR, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
+    after = F.when(F.length(after) > NEAR, F.regexp_replace(after, r"(?<!\p{L})\p{L}++$", "")).otherwise(after)
     sides = spans.select("doc_id", F.col("span.value").alias("value"), F.lower(before).alias("before"), F.lower(after).alias("after"))
-    first, last = F.split("before", WORD_BREAK), F.split("after", WORD_BREAK)
-    whole = F.concat(F.slice(first, F.lit(2), F.size(first)), F.slice(last, F.lit(1), F.size(last) - 1))  # words at the edges may be cut
+    whole = F.concat(F.split("before", WORD_BREAK), F.split("after", WORD_BREAK))
     close = materialize(sides.select("doc_id", "value", F.xxhash64("before", "after").alias("context"), F.explode(F.array_distinct(whole)).alias("word")).where("word != ''"), "close-words")
     total = docs.count()
 

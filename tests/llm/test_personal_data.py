@@ -53,7 +53,7 @@ def test_words_that_reveal_an_address_are_marked_everywhere(spark):
              (203, None), (204, "")]
     found = personal_data.with_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     texts = {r.doc_id: r.text for r in personal_data.sanitised(found).collect()}
-    assert texts[200] == "common Write to [term] at [email] today"
+    assert texts[200] == "common Write to [term] at [email] [term]"  # only documents with the address say today
     assert texts[202] == "Only [term] was there"
     assert texts[5] == rows[5][1] and texts[203] is None and texts[204] == ""
 
@@ -66,6 +66,14 @@ def test_two_contexts_are_enough_for_every_word(spark):
     assert set(names) - words == set()
 
 
+def test_words_at_the_ends_of_a_text_count(spark):
+    rows = [(i, f"common words {i} and more common words") for i in range(200)]
+    rows += [(200, "Ferdinand f@example.com"), (201, "Ferdinand f@example.com and more"), (202, "g@example.com Gertrud"), (203, "more g@example.com Gertrud")]
+    found = personal_data.with_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r.text for r in personal_data.sanitised(found).collect()}
+    assert [texts[i] for i in (200, 201, 202, 203)] == ["[term] [email]", "[term] [email] and more", "[email] [term]", "more [email] [term]"]
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert personal_data.personal_data_report(spark, str(tmp_path)).count() == 0
