@@ -1,7 +1,7 @@
 """Finding personal data, and words that give it away, in DataFrame operations only.
 
 Addresses and numbers are found by pattern. A word can reveal them too: if most documents that
-hold the word also hold one address close to it, leaving out the address alone hides nothing.
+hold the word also hold one address, leaving out the address alone hides nothing.
 How much of an address's information a word gives is estimated from all documents, and words
 above a threshold are marked like personal data.
 """
@@ -80,10 +80,12 @@ def personal_spans(text: Column) -> Column:
 def revealing_words(docs: DataFrame) -> DataFrame:
     """doc_id and ``words``: those words of each document that reveal personal data of this corpus.
 
-    For a value v and a word w close to it, P(v|w) is the share of the documents with w that have
-    both close together, and log2(P(v|w) / P(v)) the bits that w tells of v, of log2(1 / P(v)) in
-    all. A word is revealing if that part reaches ``DISCLOSURE`` for any value that it was close to
-    in at least two different contexts; repeated passages count as one context.
+    For a value v and a word w, P(v|w) is the share of the documents with w that have v too, and
+    log2(P(v|w) / P(v)) the bits that w tells of v, of log2(1 / P(v)) in all. A word is revealing if
+    that part reaches ``DISCLOSURE`` for any value that it was with in at least two different contexts;
+    repeated passages count as one context. Words count wherever they are in a document, if they are
+    with the value in so many that chance would not do that to one word; words close to a value
+    count also within one document.
     """
     spans = docs.where("text is not null").select("doc_id", "text", F.explode(personal_spans(F.col("text"))).alias("span"))
     start, end = F.col("span.start"), F.col("span.end")
@@ -94,17 +96,32 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     after = F.when(F.length(after) > NEAR, F.regexp_replace(after, r"(?<!\p{L})\p{L}++$", "")).otherwise(after)
     sides = spans.select("doc_id", F.col("span.value").alias("value"), F.lower(before).alias("before"), F.lower(after).alias("after"))
     whole = F.concat(F.split("before", WORD_BREAK), F.split("after", WORD_BREAK))
-    close = materialize(sides.select("doc_id", "value", F.xxhash64("before", "after").alias("context"), F.explode(F.array_distinct(whole)).alias("word")).where("word != ''"), "close-words")
+    found = materialize(sides.select("doc_id", "value", F.xxhash64("before", "after").alias("context"), F.array_distinct(whole).alias("words")), "close-words")
+    close = found.select("doc_id", "value", "context", F.explode("words").alias("word")).where("word != ''")
+    values = materialize(found.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value")), "values")
     total = docs.count()
 
     def told(with_word: str) -> Column:
         return F.log2(F.col("both") / F.col(with_word) * total / F.col("with_value")) / F.log2(F.lit(total) / F.col("with_value"))
 
-    pairs = (close.groupBy("value", "word").agg(F.count_distinct("doc_id").alias("both"), *map(F.expr, DIFFERENT))
-             .where("first_context != last_context")
-             .join(close.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value")), "value").where(F.col("with_value") < total)
-             # a word is in at least as many documents as have it close to any value, which rules out common words
-             .join(close.groupBy("word").agg(F.count_distinct("doc_id").alias("close_to_any")), "word").where(told("close_to_any") >= DISCLOSURE))
+    near = (close.groupBy("value", "word").agg(F.count_distinct("doc_id").alias("both"), *map(F.expr, DIFFERENT))
+            .where("first_context != last_context")
+            .join(values, "value").where(F.col("with_value") < total)
+            # a word is in at least as many documents as have it close to any value, which rules out common words
+            .join(close.groupBy("word").agg(F.count_distinct("doc_id").alias("close_to_any")), "word").where(told("close_to_any") >= DISCLOSURE))
+    # documents with values that others have too, and their words but for those too common to reveal any
+    shared = values.where((F.col("with_value") > 1) & (F.col("with_value") < total))
+    held = (found.groupBy("doc_id", "value").agg(F.min("context").alias("context")).join(shared, "value")
+            .groupBy("doc_id").agg(F.collect_list(F.struct("value", "context", "with_value")).alias("values")))
+    held_words = materialize(docs.join(held.select("doc_id"), "doc_id").select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word")).where("word != ''"), "held-words")
+    most = shared.agg(F.max("with_value")).first()[0] or 1
+    seldom = held_words.groupBy("word").agg(F.count("*").alias("in_held")).where(F.col("in_held").between(2, most ** DISCLOSURE * max(total, 1) ** (1 - DISCLOSURE) + 1))
+    far = (held_words.join(seldom, "word").join(held, "doc_id").select("word", "in_held", F.inline("values"))
+           .where(F.log2(total / F.greatest("in_held", "with_value")) >= DISCLOSURE * F.log2(total / F.col("with_value")) - 1e-9)
+           .groupBy("value", "word", "with_value", "in_held").agg(F.count("*").alias("both"), *map(F.expr, DIFFERENT))
+           .where("first_context != last_context").where(told("in_held") >= DISCLOSURE)
+           .where(F.col("both") * F.log2(total / F.col("with_value")) >= F.log2(F.lit(total))))
+    pairs = near.select("value", "word", "both", "with_value").union(far.select("value", "word", "both", "with_value"))
     pairs = materialize(pairs, "word-pairs")
     words = materialize(pairs.select("word").distinct(), "words")
     hits = materialize(docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word")).join(words, "word"), "word-hits")

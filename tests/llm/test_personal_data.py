@@ -74,6 +74,16 @@ def test_words_at_the_ends_of_a_text_count(spark):
     assert [texts[i] for i in (200, 201, 202, 203)] == ["[term] [email]", "[term] [email] and more", "[email] [term]", "more [email] [term]"]
 
 
+def test_a_name_far_from_its_address_is_marked(spark):
+    filler = "common words and more common words " * 10
+    rows = [(i, f"{filler}{i}") for i in range(200)]
+    rows += [(200, f"Ferdinand {filler}more f@example.com"), (201, f"Ferdinand {filler}words f@example.com")]
+    found = personal_data.with_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r.text for r in personal_data.sanitised(found).collect()}
+    assert texts[200] == f"[term] {filler}more [email]" and texts[201] == f"[term] {filler}words [email]"
+    assert texts[5] == rows[5][1]
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert personal_data.personal_data_report(spark, str(tmp_path)).count() == 0
