@@ -29,9 +29,14 @@ def parse_published(c: Column) -> Column:
     return F.when(c.rlike(PUBLISHED_PATTERN), F.try_to_timestamp(F.concat(parts, F.lit(" +0000")), F.lit("d MMM yyyy HH:mm:ss Z")))
 
 
+def utc_date(ts: Column) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def month_key(ts: Column) -> Column:
-    """'yyyy-MM' of a timestamp; null stays null."""
-    return F.date_format(ts, "yyyy-MM")
+    """'yyyy-MM' of a timestamp in UTC; null stays null."""
+    return F.date_format(utc_date(ts), "yyyy-MM")
 
 
 def published_sql(col: str) -> str:

@@ -13,7 +13,8 @@ _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 def strict_json(c: Column) -> Column:
     """VARIANT of ``c`` when it is exactly one JSON value (surrounding JSON white space
-    allowed), else null.
+    allowed), else null. An object that has a key twice has no one value for it, and counts
+    as not valid.
 
     try_parse_json accepts trailing text, so the text is parsed inside '[...]': trailing
     values then make a longer array. Text that closes the bracket itself, such as
@@ -52,6 +53,11 @@ def variant_string(v: Column, path: str) -> Column:
     return F.when(variant_kind(x) == "string", F.try_variant_get(x, "$", "string"))
 
 
+def variant_number(v: Column, path: str) -> Column:
+    """Number at ``path``, given as a JSON number or as a string holding one; else null."""
+    return decimal_text(F.try_variant_get(v, path, "string"))
+
+
 def decimal_text(c: Column) -> Column:
     """Text parsed as a decimal number after trimming; 'NA', '' and other text give null."""
     t = F.trim(c)

@@ -1,6 +1,6 @@
 """Address geocoding from archived geocoder replies.
 
-Each reply body is parsed once with ``from_json``; the best candidate of a reply is
+Each reply body is parsed once, in ``with_items``; the best candidate of a reply is
 chosen inside its row with ``array_max``, so no shuffle is needed for it. Mentions meet
 replies through their address query with a skew-safe left join.
 """
@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slidewatch.functions.json import strict_json, variant_number
 from slidewatch.operators.gazetteer import ADDRESS_ROWS_SQL, address_parts
 from slidewatch.operators.joins import CHUNK, COPIES, collapse_copies, restore_copies, skew_join
 from slidewatch.operators.mentions import cleaned_mentions
-from slidewatch.schemas import GEOCODE_REPLY_SCHEMA, JSON_OPTIONS
 from slidewatch.session import materialize
 
 ROWS_PER_TASK = 2_000_000
@@ -40,37 +40,39 @@ def geocode_addresses(articles: DataFrame) -> DataFrame:
     return mentions_with_query(articles).select("link", "pos", "query")
 
 
-def parsed_reply(body: Column) -> Column:
-    return F.from_json(body, GEOCODE_REPLY_SCHEMA, JSON_OPTIONS)
+def with_items(replies: DataFrame) -> DataFrame:
+    """Adds ``parses``, whether the body is one JSON value, and ``items``, its candidates as
+    (score, lat, lon); null when it has no list of items. A part that is no number is null and
+    leaves the rest of its reply as it is."""
+    v = strict_json(F.col("body"))
+    items = F.transform(F.try_variant_get(v, "$.items", "array<variant>"), lambda x: F.struct(
+        variant_number(x, "$.scoring.queryScore").alias("score"),
+        variant_number(x, "$.position.lat").alias("lat"), variant_number(x, "$.position.lng").alias("lon")))
+    return replies.withColumn("parses", v.isNotNull()).withColumn("items", items)
 
 
-def _parses(r: Column) -> Column:
-    return r.isNotNull() & r.getField("_corrupt_record").isNull()
+def call_status() -> Column:
+    """'error' (not status 200, or a body that does not parse), 'empty' (no items) or 'ok' of
+    a reply ``with_items``."""
+    return (F.when(~F.coalesce((F.col("status") == 200) & F.col("parses"), F.lit(False)), "error")
+            .when(F.coalesce(F.size("items"), F.lit(0)) <= 0, "empty").otherwise("ok"))
 
 
 def geocode_candidates(replies: DataFrame) -> DataFrame:
     """One row per item of every status-200 reply whose body parses as JSON."""
-    df = replies.where(F.col("status") == 200).withColumn("r", parsed_reply(F.col("body")))
-    return df.where(_parses(F.col("r"))).select(
-        "reply_id", "query", F.posexplode("r.items").alias("cand_pos", "it")
-    ).select(
-        "reply_id", "query", F.col("cand_pos").cast("int").alias("cand_pos"),
-        F.col("it.scoring.queryScore").alias("score"),
-        F.col("it.position.lat").alias("lat"),
-        F.col("it.position.lng").alias("lon"),
-    )
+    df = with_items(replies.where(F.col("status") == 200))
+    return df.select("reply_id", "query", F.posexplode("items").alias("cand_pos", "it")).select(
+        "reply_id", "query", F.col("cand_pos").cast("int").alias("cand_pos"), "it.score", "it.lat", "it.lon")
 
 
 def best_item(items: Column) -> Column:
     """Highest-scoring item (null scores rank lowest, the first listed wins a tie) as
     struct(score, lat, lon); null for a null or empty list."""
     keyed = F.transform(items, lambda x, i: F.struct(
-        x.getField("scoring").getField("queryScore").isNotNull().alias("has"),
-        F.coalesce(x.getField("scoring").getField("queryScore"), F.lit(0.0)).alias("s"),
+        x.getField("score").isNotNull().alias("has"),
+        F.coalesce(x.getField("score"), F.lit(0.0)).alias("s"),
         (-i).alias("neg_pos"),
-        x.getField("scoring").getField("queryScore").alias("score"),
-        x.getField("position").getField("lat").alias("lat"),
-        x.getField("position").getField("lng").alias("lon"),
+        x.getField("score").alias("score"), x.getField("lat").alias("lat"), x.getField("lon").alias("lon"),
     ))
     return F.array_max(keyed)
 
@@ -78,13 +80,8 @@ def best_item(items: Column) -> Column:
 def best_geocode(replies: DataFrame) -> DataFrame:
     """Best coordinates per reply: status error (not 200, or a body that does not
     parse), empty (no items) or ok with the top candidate's position and score."""
-    r = F.when(F.col("status") == 200, parsed_reply(F.col("body")))
-    df = replies.withColumn("r", r).withColumn("b", best_item(F.col("r.items")))
-    status = (
-        F.when((F.col("status") != 200) | ~_parses(F.col("r")), "error")
-        .when(F.coalesce(F.size("r.items"), F.lit(0)) <= 0, "empty")
-        .otherwise("ok")
-    )
+    df = with_items(replies).withColumn("b", best_item(F.col("items")))
+    status = call_status()
     ok = status == "ok"
     return df.select(
         "reply_id", status.alias("status"),
@@ -110,10 +107,10 @@ def reply_per_query(replies: DataFrame) -> DataFrame:
     ok = replies.where(F.col("status") == 200)
     latest = ok.groupBy("query").agg(
         F.max_by(F.struct("reply_id", "body"), F.struct("requested_at", "reply_id")).alias("x"))
-    b = best_item(parsed_reply(F.col("x.body")).getField("items"))
-    has_items = F.coalesce(F.size(parsed_reply(F.col("x.body")).getField("items")), F.lit(0)) > 0
-    return latest.select(
-        "query", F.col("x.reply_id").alias("reply_id"),
+    b = best_item(F.col("items"))
+    has_items = F.coalesce(F.size("items"), F.lit(0)) > 0
+    return with_items(latest.select("query", "x.reply_id", "x.body")).select(
+        "query", "reply_id",
         F.when(has_items, "ok").otherwise("empty").alias("geocode_status"),
         F.when(has_items, b.getField("lat")).alias("lat"),
         F.when(has_items, b.getField("lon")).alias("lon"),

@@ -73,12 +73,26 @@ BLOCK_SPLIT = (
 LINK_TEXT = r"(?is)<a\b[^>]*>(.*?)</a\s*>"
 
 
+def inside(html: Column, tag: str) -> Column:
+    """All that lies in elements of one name, nested ones included; '' when there are none. An
+    element that isn't closed goes on to the end.
+
+    Each tag of that name begins a piece. A piece is inside if more of the tags up to it open an
+    element than close one; a closing tag too many closes nothing.
+    """
+    pieces = F.split(html, rf"(?i)(?=</?{tag}(?=[\s>/]))")
+
+    def add(state: Column, piece: Column) -> Column:
+        opens, closes = piece.rlike(rf"(?i)^<{tag}(?=[\s>/])"), piece.rlike(rf"(?i)^</{tag}(?=[\s>/])")
+        depth = F.greatest(F.lit(0), state["depth"] + F.when(opens, 1).when(closes, -1).otherwise(0))
+        return F.struct(depth.alias("depth"), F.when(depth > 0, F.array_append(state["kept"], piece)).otherwise(state["kept"]).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
+    return F.aggregate(pieces, start, add, lambda state: F.array_join(state["kept"], ""))
+
+
 def _region(html: Column) -> Column:
-    article = F.regexp_extract(html, r"(?is)<article\b[^>]*>(.*?)(?:</article\s*>|$)", 1)
-    main = F.regexp_extract(html, r"(?is)<main\b[^>]*>(.*?)(?:</main\s*>|$)", 1)
-    body = F.regexp_extract(html, r"(?is)<body\b[^>]*>(.*?)(?:</body\s*>|$)", 1)
-    return F.coalesce(F.nullif(article, F.lit("")), F.nullif(main, F.lit("")),
-                      F.nullif(body, F.lit("")), html)
+    return F.coalesce(*[F.nullif(inside(html, tag), F.lit("")) for tag in ("article", "main", "body")], html)
 
 
 # Control characters used as markers: they are not white space, so they survive the

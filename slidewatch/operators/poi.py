@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slidewatch.functions.geo import nan_to_null, usable
+from slidewatch.functions.json import strict_json, variant_number, variant_string
 from slidewatch.functions.similarity import ratcliff_obershelp, ratcliff_obershelp_each
 from slidewatch.operators.joins import skew_join
 from slidewatch.operators.spatial import within_radius
-from slidewatch.schemas import JSON_OPTIONS, POI_REPLY_SCHEMA
 from slidewatch.session import materialize
 
 
@@ -20,20 +20,20 @@ def route_mentions(poi_replies: DataFrame) -> DataFrame:
     return poi_replies.select("reply_id", F.when(nearby, "nearby").otherwise("address").alias("route"))
 
 
-def _parsed(df: DataFrame) -> DataFrame:
-    r = F.when(F.col("status") == 200, F.from_json(F.col("body"), POI_REPLY_SCHEMA, JSON_OPTIONS))
-    ok = r.isNotNull() & r.getField("_corrupt_record").isNull()
-    return df.withColumn("r", r).withColumn("parsed", F.coalesce(ok, F.lit(False)))
+def with_results(poi_replies: DataFrame) -> DataFrame:
+    """Adds ``results``: the points (name, lat, lon) of a status-200 reply whose body is one JSON
+    value with a list of results; else null. A part of another type is null and leaves the
+    rest of its reply as it is."""
+    v = F.when(F.col("status") == 200, strict_json(F.col("body")))
+    return poi_replies.withColumn("results", F.transform(F.try_variant_get(v, "$.results", "array<variant>"), lambda x: F.struct(
+        variant_string(x, "$.poi.name").alias("name"),
+        variant_number(x, "$.position.lat").alias("lat"), variant_number(x, "$.position.lon").alias("lon"))))
 
 
 def poi_candidates(poi_replies: DataFrame) -> DataFrame:
     """One row per result of every status-200 reply whose body parses as JSON."""
-    df = _parsed(poi_replies).where("parsed")
-    return df.select("reply_id", "query", F.posexplode("r.results").alias("result_pos", "x")).select(
-        "reply_id", "query", F.col("result_pos").cast("int").alias("result_pos"),
-        F.col("x.poi.name").alias("name"), F.col("x.position.lat").alias("lat"),
-        F.col("x.position.lon").alias("lon"),
-    )
+    return with_results(poi_replies).select("reply_id", "query", F.posexplode("results").alias("result_pos", "x")).select(
+        "reply_id", "query", F.col("result_pos").cast("int").alias("result_pos"), "x.name", "x.lat", "x.lon")
 
 
 def scored_pairs(pairs: DataFrame, a: str, b: str, out: str = "score",
@@ -90,20 +90,18 @@ def top_pois(poi_replies: DataFrame, k: int = 10, **kw) -> DataFrame:
 def best_poi(poi_replies: DataFrame) -> DataFrame:
     """Per search: the result whose name best matches the place ('poi'), ties to the
     first listed; else the seed ('seed'), NaN parts as null. Chosen inside each row."""
-    df = _parsed(poi_replies)
-    results = F.col("r.results")
-    names = F.transform(results, lambda x: F.lower(x.getField("poi").getField("name")))
-    df = df.withColumn("scores", F.when(F.col("parsed") & (F.size(results) > 0),
-                                         ratcliff_obershelp_each(F.lower(F.col("query")), names)))
+    df = with_results(poi_replies)
+    results = F.col("results")
+    use_poi = F.coalesce(F.size(results), F.lit(0)) > 0
+    names = F.transform(results, lambda x: F.lower(x.getField("name")))
+    df = df.withColumn("scores", F.when(use_poi, ratcliff_obershelp_each(F.lower(F.col("query")), names)))
     keyed = F.transform(results, lambda x, i: F.struct(
         F.get(F.col("scores"), i).isNotNull().alias("has"),
         F.coalesce(F.get(F.col("scores"), i), F.lit(0.0)).alias("s"),
         (-i).alias("neg_pos"),
-        x.getField("position").getField("lat").alias("lat"),
-        x.getField("position").getField("lon").alias("lon"),
+        x.getField("lat").alias("lat"), x.getField("lon").alias("lon"),
     ))
     best = F.array_max(keyed)
-    use_poi = F.col("parsed") & (F.coalesce(F.size(results), F.lit(0)) > 0)
     return df.select(
         "reply_id",
         F.when(use_poi, "poi").otherwise("seed").alias("source"),

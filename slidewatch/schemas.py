@@ -73,18 +73,6 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# Geocoder reply body: {"items": [{"position": {"lat", "lng"}, "scoring": {"queryScore"}}]}
-GEOCODE_REPLY_SCHEMA = (
-    "items ARRAY<STRUCT<title STRING, position STRUCT<lat DOUBLE, lng DOUBLE>, "
-    "scoring STRUCT<queryScore DOUBLE>>>, _corrupt_record STRING"
-)
-
-# Nearby point-of-interest reply body: {"results": [{"poi": {"name"}, "position": {"lat", "lon"}}]}
-POI_REPLY_SCHEMA = (
-    "results ARRAY<STRUCT<poi STRUCT<name STRING>, position STRUCT<lat DOUBLE, lon DOUBLE>>>, "
-    "_corrupt_record STRING"
-)
-
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",

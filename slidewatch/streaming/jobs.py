@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slidewatch.functions.dates import utc_date
 from slidewatch.operators.feeds import with_feed
-from slidewatch.schemas import GEOCODE_REPLY_SCHEMA, JSON_OPTIONS
+from slidewatch.operators.geocode import call_status, with_items
 
 PAGE_LATEST_KEYS = ["url"]
 PAGE_LATEST_COLUMNS = ["url", "final_url", "fetched_at", "fetches"]
@@ -89,16 +90,10 @@ GEOCODE_STATUS_COLUMNS = ["day", "n_calls", "n_error", "n_empty", "n_ok"]
 
 def geocode_stream_status(replies: DataFrame) -> DataFrame:
     """Geocoder calls per UTC day of request: failures, empty answers and the rest."""
-    r = F.from_json(F.col("body"), GEOCODE_REPLY_SCHEMA, JSON_OPTIONS)
-    parses = r.isNotNull() & r.getField("_corrupt_record").isNull()
-    error = (F.col("status") != 200) | ~F.coalesce(parses, F.lit(False))
-    empty = ~error & (F.coalesce(F.size(r.getField("items")), F.lit(0)) <= 0)
-    return replies.groupBy(F.to_date("requested_at").alias("day")).agg(
+    calls = with_items(replies).select(utc_date(F.col("requested_at")).alias("day"), call_status().alias("outcome"))
+    return calls.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_calls"),
-        F.count(F.when(error, 1)).alias("n_error"),
-        F.count(F.when(empty, 1)).alias("n_empty"),
-        F.count(F.when(~error & ~empty, 1)).alias("n_ok"),
-    )
+        *[F.count(F.when(F.col("outcome") == outcome, 1)).alias(f"n_{outcome}") for outcome in ("error", "empty", "ok")])
 
 
 # Reference SQL (DuckDB) for the final tables over the whole input.

@@ -87,6 +87,12 @@ def test_main_text_drops_boilerplate(spark):
     assert got == [f"{words} & more", None, "short"]
 
 
+def test_main_text_keeps_all_articles_and_what_follows_a_nested_one(spark):
+    html = ["<body><nav>Menu</nav><article><p>One<article>Two</article><p>Three</article>between<ARTICLE class=x>Four</ARTICLE>after</body>",
+            "<main>One<main>Two</main></main></main>out<main>Three", "</article><article/>One<articles>Two", "<body>One</body><body>Two"]
+    assert [r[0] for r in texts(spark, main_text_of, html)] == ["One\nTwo\nThree\nFour", "One\nTwo\nThree", "OneTwo", "One\nTwo"]
+
+
 def test_links_and_resume(spark):
     pages = spark.createDataFrame([
         ("a", "https://p.example/1?utm_source=x", 200, "2024-01-02 00:00:00"),

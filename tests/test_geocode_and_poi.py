@@ -3,10 +3,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from slidewatch.functions.dates import month_key
 from slidewatch.functions.similarity import is_subsequence, ratcliff_obershelp
-from slidewatch.operators.geocode import best_geocode, geocode_mentions
+from slidewatch.operators.geocode import best_geocode, geocode_candidates, geocode_mentions, reply_per_query
 from slidewatch.operators.poi import best_poi, route_mentions
 from slidewatch.schemas import ARTICLE_SCHEMA, MENTION_KEYS
+from slidewatch.streaming.jobs import geocode_stream_status
 
 
 def body(*scores):
@@ -72,3 +74,36 @@ def test_routes_and_best_poi(spark):
     assert {r.reply_id: r.route for r in route_mentions(df).collect()} == {1: "nearby", 2: "address", 3: "nearby"}
     got = {r.reply_id: (r.source, r.lat, r.lon) for r in best_poi(df).collect()}
     assert got == {1: ("poi", 3.0, 4.0), 2: ("seed", None, 20.0), 3: ("seed", 10.0, 20.0)}
+
+
+def test_odd_replies_are_read_strictly_but_completely(spark):
+    item = '{"position": {"lat": "1.0", "lng": 2}, "scoring": {"queryScore": 0.5}}'
+    bodies = {1: "[]", 2: '{"items": [%s, {"position": {"lat": "x", "lng": true}}, 7]}' % item, 3: '{"items": [%s]} more' % item,
+              4: '{"items": {}}', 5: None, 6: '{"items": [%s], "items": []}' % item}
+    df = spark.createDataFrame([(i, f"q{i}", "2024-01-01", 200, b) for i, b in bodies.items()],
+                               "reply_id long, query string, t string, status int, body string").withColumn("requested_at", F.to_timestamp("t"))
+    got = {r.reply_id: (r.status, r.lat, r.lon) for r in best_geocode(df).collect()}
+    assert got == {1: ("empty", None, None), 2: ("ok", 1.0, 2.0), 3: ("error", None, None), 4: ("empty", None, None),
+                   5: ("error", None, None), 6: ("error", None, None)}
+    assert [(r.cand_pos, r.lat, r.lon) for r in geocode_candidates(df).orderBy("cand_pos").collect()] == [(0, 1.0, 2.0), (1, None, None), (2, None, None)]
+    found = {r["query"]: (r.geocode_status, r.lat) for r in reply_per_query(df).collect()}
+    assert found == {"q1": ("empty", None), "q2": ("ok", 1.0), "q3": ("empty", None), "q4": ("empty", None), "q5": ("empty", None), "q6": ("empty", None)}
+
+
+def test_one_odd_coordinate_leaves_the_other_points(spark):
+    body = '{"results": [{"poi": {"name": "Zed"}, "position": {"lat": "7.5", "lon": 8}}, {"poi": {"name": "Kelum"}, "position": {"lat": [], "lon": 4}}]}'
+    df = spark.createDataFrame([(1, "kelum", 10.0, 20.0, 200, body), (2, "zed", 10.0, 20.0, 200, body), (3, "zed", 10.0, 20.0, 200, body + "]")],
+                               "reply_id long, query string, seed_lat double, seed_lon double, status int, body string")
+    got = {r.reply_id: (r.source, r.lat, r.lon) for r in best_poi(df).collect()}
+    assert got == {1: ("poi", None, 4.0), 2: ("poi", 7.5, 8.0), 3: ("seed", 10.0, 20.0)}
+
+
+def test_days_and_months_are_utc(spark):
+    df = spark.createDataFrame([(1, 200, "{}")], "reply_id long, status int, body string").withColumn("requested_at", F.timestamp_micros(F.lit(1704059999000000)))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")  # there, the new year has begun
+    try:
+        assert str(geocode_stream_status(df).first().day) == "2023-12-31"
+        assert df.select(month_key(F.col("requested_at"))).first()[0] == "2023-12"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
