@@ -6,6 +6,8 @@ being edited in place; Parquet has no DELETE, and a snapshot can be re-run safel
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from slidewatch.functions.dates import month_key, parse_published, published_sql
 from slidewatch.functions.geo import location_parts, parsed_location
 from slidewatch.functions.json import DECIMAL_TEXT
 from slidewatch.operators.mentions import MENTION_ROWS_SQL, is_confirmed
-from slidewatch.sources.sinks import append_partitioned
+from slidewatch.session import materialize
+from slidewatch.sources.sinks import append_partitioned, store_rows
 
 IDENTITY = ("url", "lat", "lon", "state")
 
@@ -68,13 +71,35 @@ def with_month(inventory: DataFrame) -> DataFrame:
 
 def store_inventory(inventory: DataFrame, path: str) -> DataFrame:
     """Append inventory rows partitioned by publication month (null date: the null
-    partition) and return rows written per month. A failed write raises, so the
-    caller learns that the run's rows did not all store."""
-    staged = with_month(inventory)
+    partition) and return rows written per month. The write is all or nothing: if it fails,
+    it raises. For a store that may refuse single rows, see ``publish_each``."""
+    staged = materialize(with_month(inventory), "inventory-run")
     append_partitioned(staged, path, "month")
     return staged.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def publish_each(articles: DataFrame, client_factory: Callable, outcomes_path: str, batch_size: int = 100) -> DataFrame:
+    """Sends the inventory row of every located mention to a store, and accounts for every mention.
+
+    Returns link, pos, stored, issue and the store's error. ``issue`` says why a mention isn't stored:
+    'not_geocoded' (no location), 'unreadable' (neither a list nor an object), 'no_match' (no usable
+    coordinate) or 'refused' (by the store); or what is wrong with a stored one: 'half_location' (one
+    coordinate is missing), 'out_of_range' or 'no_date'; else it is null. Outcomes are written to
+    ``outcomes_path`` and read from there, so reading them again sends nothing.
+    """
+    m = normalize_coordinates(articles, keep=("link", "published")).withColumn("date", parse_published(F.col("published")))
+    lat, lon = F.col("lat"), F.col("lon")
+    why_not = (F.when(F.col("form").isNull(), "not_geocoded").when(F.col("form") == "invalid", "unreadable")
+               .when(lat.isNull() & lon.isNull(), "no_match"))
+    flaw = (F.when(lat.isNull() | lon.isNull(), "half_location").when(~lat.between(-90, 90) | ~lon.between(-180, 180), "out_of_range")
+            .when(F.col("date").isNull(), "no_date"))
+    row = F.to_json(F.struct(F.col("link").alias("url"), "date", "lat", "lon", F.col("state_name").alias("state")))
+    sent = store_rows(m.select("link", "pos", why_not.alias("why_not"), flaw.alias("flaw"), F.when(why_not.isNull(), row).alias("doc")),
+                      "doc", client_factory, outcomes_path, batch_size)
+    refused = F.when(~F.col("stored"), "refused")
+    return sent.select("link", "pos", "stored", F.coalesce("why_not", refused, "flaw").alias("issue"), "error")
+
+
 def removal_counts(inventory: DataFrame, urls: DataFrame) -> DataFrame:
     """Per distinct URL of ``urls``: how many inventory rows carry exactly that URL."""
     targets = urls.select("url").where(F.col("url").isNotNull()).distinct()

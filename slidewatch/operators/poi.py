@@ -87,9 +87,10 @@ def top_pois(poi_replies: DataFrame, k: int = 10, **kw) -> DataFrame:
         "reply_id", F.col("rank").cast("int").alias("rank"), "name", "lat", "lon", "score", "distance_m")
 
 
-def best_poi(poi_replies: DataFrame) -> DataFrame:
+def best_poi(poi_replies: DataFrame, keep: tuple[str, ...] = ("reply_id",)) -> DataFrame:
     """Per search: the result whose name best matches the place ('poi'), ties to the
-    first listed; else the seed ('seed'), NaN parts as null. Chosen inside each row."""
+    first listed; else the seed ('seed'), NaN parts as null. Chosen inside each row.
+    ``keep`` names the columns carried along."""
     df = with_results(poi_replies)
     results = F.col("results")
     use_poi = F.coalesce(F.size(results), F.lit(0)) > 0
@@ -103,13 +104,27 @@ def best_poi(poi_replies: DataFrame) -> DataFrame:
     ))
     best = F.array_max(keyed)
     return df.select(
-        "reply_id",
+        *keep,
         F.when(use_poi, "poi").otherwise("seed").alias("source"),
         F.when(use_poi, best.getField("lat")).otherwise(nan_to_null(F.col("seed_lat"))).alias("lat"),
         F.when(use_poi, best.getField("lon")).otherwise(nan_to_null(F.col("seed_lon"))).alias("lon"),
     )
 
 
+def searched_places(poi_replies: DataFrame, searches: DataFrame) -> DataFrame:
+    """link, pos, source, lat and lon of each mention that a nearby search was made for.
+
+    ``searches`` (reply_id, link, pos) tells which search served which mention. Only searches with a
+    usable seed count. Of several, a successful one goes first, then the latest, then the
+    larger reply_id; a failed or empty one gives its seed.
+    """
+    usable_seed = poi_replies.where(usable(F.col("seed_lat")) & usable(F.col("seed_lon")))
+    fields = ("query", "seed_lat", "seed_lon", "status", "body")
+    order = F.struct(F.coalesce(F.col("status") == 200, F.lit(False)), "requested_at", "reply_id")
+    best = searches.select("reply_id", "link", "pos").join(usable_seed, "reply_id").groupBy("link", "pos").agg(F.max_by(F.struct(*fields), order).alias("r"))
+    return best_poi(best.select("link", "pos", "r.*"), keep=("link", "pos"))
+
+
 # Reference SQL (DuckDB) for routing and reply parsing.
 ROUTE_MENTIONS_SQL = """
 SELECT reply_id, CASE WHEN seed_lat IS NOT NULL AND NOT isnan(seed_lat) AND seed_lon IS NOT NULL

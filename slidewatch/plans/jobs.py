@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from slidewatch.functions.dates import parse_published as parse_published_expr
 from slidewatch.operators import (
-    extraction, feeds, gazetteer, geocode, incidents, inventory, mentions, pages, poi, reports, search,
-    windows,
+    extraction, feeds, gazetteer, geocode, incidents, inventory, mentions, pages, poi, records, reports,
+    search, windows,
 )
 from slidewatch.plans import stages
 from slidewatch.schemas import RECORD_STRUCT
@@ -195,6 +195,17 @@ def extraction_prompts(spark, base_dir):
     return extraction.extraction_prompts(_t(spark, base_dir, "articles"))
 
 
+def extract_incidents(spark, base_dir):
+    """Whole extraction from stored replies: writes the next stage table, confirmed records cleaned,
+    and returns each article's outcome and places."""
+    found = records.with_records(_t(spark, base_dir, "articles"), _t(spark, base_dir, "page_responses"), _t(spark, base_dir, "model_replies"))
+    stored = sinks.write_stage(stages.clean_records(found), f"{run_folder(spark, 'extracted')}/articles")
+    rec = F.col("landslide_record")
+    places = F.transform(rec.getField("locations"), lambda m: m.getField("village_name/town_name"))
+    return stored.select("link", "outcome", rec.getField("landslide_report").alias("landslide_report"), rec.getField("source_name").alias("source_name"),
+                         F.when(rec.isNotNull(), F.coalesce(places, F.array().cast("array<string>"))).alias("places"))
+
+
 def parse_replies(spark, base_dir):
     """Each stored model reply parsed as an incident record; invalid replies give nulls."""
     return extraction.parse_replies(_t(spark, base_dir, "model_replies"))
@@ -313,6 +324,14 @@ def geocode_mentions(spark, base_dir):
         "link", "pos", "query", "geocode_status", "lat", "lon", "state_name")
 
 
+def locate_mentions(spark, base_dir):
+    """Geocodes every confirmed mention by its nearby search or else its address; also writes the
+    geocoded stage table and appends located mentions to the inventory."""
+    out = run_folder(spark, "located")
+    return stages.locate(*(_t(spark, base_dir, t) for t in ("articles", "geocode_replies", "poi_replies", "nearby_searches")),
+                         f"{out}/articles", f"{out}/inventory")
+
+
 def nest_mentions(spark, base_dir):
     """Confirmed articles with their geocoded mentions nested back in position order."""
     return geocode.nest_mentions(_t(spark, base_dir, "articles"), _t(spark, base_dir, "geocode_replies"))
@@ -374,6 +393,14 @@ def publish_inventory(spark, base_dir):
     return inv
 
 
+def publish_report(spark, base_dir):
+    """Sends the inventory row by row to a JSON store; says of every mention whether it is stored, and
+    what is wrong with it."""
+    out, run = run_folder(spark, "publish-report"), uuid.uuid4().hex
+    sent = inventory.publish_each(_t(spark, base_dir, "articles"), lambda: sinks.JsonBatchStore(f"{out}/inventory", run), f"{out}/outcomes")
+    return sent.drop("error")
+
+
 def store_inventory(spark, base_dir):
     """Appends the inventory to a store partitioned by publication month; rows per month."""
     path = f"{run_folder(spark, 'inventory-store')}/inventory"
