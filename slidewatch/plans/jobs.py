@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from slidewatch.functions.dates import parse_published as parse_published_expr
 from slidewatch.operators import (
-    extraction, feeds, gazetteer, geocode, incidents, inventory, mentions, pages, poi, records, reports,
-    search, windows,
+    extraction, feeds, gazetteer, geocode, incidents, inventory, mentions, nearest, pages, poi, records,
+    reports, search, windows,
 )
 from slidewatch.plans import stages
 from slidewatch.schemas import RECORD_STRUCT
@@ -22,8 +22,9 @@ from slidewatch.session import run_folder
 from slidewatch.sources import sinks
 from slidewatch.sources.tables import load_gazetteer as load_gazetteer_table
 from slidewatch.sources.tables import read_table, region_list as region_list_of
+from slidewatch.streaming import alerts
 from slidewatch.streaming import jobs as streams
-from slidewatch.streaming.keyed import read_keyed, run_update, stream_table
+from slidewatch.streaming.keyed import KeyedUpsert, read_keyed, run_update, stream_table
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -485,6 +486,11 @@ def incident_groups(spark, base_dir):
     return incidents.incident_groups(_inventory(spark, base_dir))
 
 
+def nearest_office(spark, base_dir):
+    """Each mapped point of the inventory with its nearest postal office, at any distance."""
+    return nearest.nearest_office(_inventory(spark, base_dir), load_gazetteer_table(_t(spark, base_dir, "postal_offices")))
+
+
 def incident_region_summary(spark, base_dir):
     """Incidents per region and year of their first report: counts, points, multi-article
     incidents, the largest and the longest-running."""
@@ -510,12 +516,13 @@ def end_to_end_inventory(spark, base_dir, year=2024, month=7, n=2):
 def _stream(spark, base_dir, table, job, keys, columns):
     schema = _t(spark, base_dir, table).schema
     path = f"{base_dir}/{table}.parquet"
-    first = spark.read.parquet(path).select(F.input_file_name().alias("name")).first()
     # a table is either one file, picked from its folder by name, or a folder of files
-    single = first is not None and first["name"].endswith(f"/{table}.parquet")
+    single = any(name.endswith(f"/{table}.parquet") for name in spark.read.parquet(path).inputFiles())
     src = stream_table(spark, base_dir, schema, file_glob=f"{table}.parquet") if single else stream_table(spark, path, schema)
     out = run_folder(spark, f"stream-{table}")
-    run_update(job(src), f"{out}/table", f"{out}/checkpoint")
+    changes = job(src)
+    KeyedUpsert(f"{out}/table")(spark.createDataFrame([], changes.schema), -1)  # an empty table to begin with
+    run_update(changes, f"{out}/table", f"{out}/checkpoint")
     return read_keyed(spark, f"{out}/table", keys, columns)
 
 
@@ -543,6 +550,11 @@ def reply_stream_latest(spark, base_dir):
                    streams.REPLY_KEYS, streams.REPLY_COLUMNS)
 
 
+def district_alert_stream(spark, base_dir):
+    """Streaming: landslide episodes per district, opened by a first report after three quiet days."""
+    return alerts.episodes(_stream(spark, base_dir, "model_replies", alerts.district_alerts, alerts.ALERTS_KEYS, alerts.ALERTS_COLUMNS))
+
+
 def geocode_stream_status(spark, base_dir):
     """Streaming: geocoder calls, failures and empty answers per day."""
     return _stream(spark, base_dir, "geocode_replies", streams.geocode_stream_status,
