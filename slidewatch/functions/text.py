@@ -14,6 +14,9 @@ from slidewatch.schemas import GENERIC_PLACE_WORDS
 # Runs of Unicode white space; Java's (?U)\s misses the separators U+001C..U+001F.
 WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
+#: What a name can't have next to it where it stands as a whole: letters, marks and digits.
+WORD_PART = r"[\p{L}\p{M}\p{Nd}]"
+
 GENERIC_WORDS_PATTERN = r"(?iU)\b(?:" + "|".join(GENERIC_PLACE_WORDS) + r")\b"
 
 
@@ -22,6 +25,18 @@ def collapse_ws(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, WHITESPACE_RUN, " "))
 
 
+def strip_ws(c: Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+
+
+def occurs_in(name: Column, text: Column) -> Column:
+    """Whether ``name`` stands in ``text`` as a whole. Both are compared as they are, accents and
+    punctuation included. The name is looked for first, and only then what is next to it."""
+    quoted = F.concat(F.lit("\\Q"), F.replace(name, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    return F.rlike(text, F.concat(quoted, F.lit(f"(?<!{WORD_PART}"), quoted, F.lit(f")(?!{WORD_PART})")))
+
+
 def clean_place(c: Column, pattern: str = GENERIC_WORDS_PATTERN) -> Column:
     """Delete generic place words (whole word, any case), collapse white space, trim.
 

@@ -10,10 +10,12 @@ lineage stays short and a lost executor recomputes one round only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slidewatch.functions.geo import haversine_m, usable
+from slidewatch.functions.dates import parse_published
+from slidewatch.functions.geo import haversine_m, location_parts, parsed_location, usable
+from slidewatch.functions.text import region_key, strip_ws
 from slidewatch.operators.components import connected_components
 from slidewatch.operators.joins import skew_join
 from slidewatch.operators.spatial import cover_cells, grid, point_cell
@@ -85,11 +87,11 @@ def incident_nodes(points: DataFrame, max_days: float) -> DataFrame:
     return nodes.withColumn("node", F.struct("lo", "lat", "lon"))
 
 
-def incident_groups(inventory: DataFrame, radius_m: float = 5000.0, max_days: float = 3.0,
-                    cell_deg: float | None = None, rows_per_task: int = 2_000_000) -> DataFrame:
-    """One row per group of inventory points linked within ``radius_m`` metres and
-    ``max_days`` days, transitively. The anchor is the member least by (date, url,
-    lat, lon)."""
+def incident_members(inventory: DataFrame, radius_m: float = 5000.0, max_days: float = 3.0,
+                     cell_deg: float | None = None, rows_per_task: int = 2_000_000) -> DataFrame:
+    """url, date, lat and lon of each distinct inventory point with the ``label`` of its group: points
+    linked within ``radius_m`` metres and ``max_days`` days, transitively. Points with a null part
+    belong to no group."""
     checkpoint_root(inventory.sparkSession)
     # The points feed the node list, both sides of the grid join, its hot-cell count
     # and the final membership join; materialize them once instead of re-deriving the
@@ -102,8 +104,13 @@ def incident_groups(inventory: DataFrame, radius_m: float = 5000.0, max_days: fl
     groups = connected_components(edges.select("src", "dst"))
     labels = nodes.select("node").join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     keyed = nodes.join(labels, "node").select("lat", "lon", "tb", "label")
-    members = points.withColumn("tb", _node_bucket(F.col("date"), max_days)).join(keyed, ["lat", "lon", "tb"])
-    g = members.groupBy("label").agg(
+    return points.withColumn("tb", _node_bucket(F.col("date"), max_days)).join(keyed, ["lat", "lon", "tb"]).drop("tb")
+
+
+def incident_groups(inventory: DataFrame, radius_m: float = 5000.0, max_days: float = 3.0, **kw) -> DataFrame:
+    """One row per group of ``incident_members``. The anchor is the member least by (date, url,
+    lat, lon)."""
+    g = incident_members(inventory, radius_m, max_days, **kw).groupBy("label").agg(
         F.min(F.struct("date", "url", "lat", "lon")).alias("a"),
         F.count(F.lit(1)).alias("n_points"),
         F.count_distinct("url").alias("n_urls"),
@@ -116,6 +123,42 @@ def incident_groups(inventory: DataFrame, radius_m: float = 5000.0, max_days: fl
     )
 
 
+STATED_DATE = r"(?i)^(\d{1,2}) (January|February|March|April|May|June|July|August|September|October|November|December) (\d{4})$"
+
+
+def stated_date(text: Column) -> Column:
+    """The date in text such as '02 June 2024'; null for other text and impossible dates."""
+    t = strip_ws(text)
+    return F.when(t.rlike(STATED_DATE), F.try_to_date(F.initcap(t), "d MMMM yyyy"))
+
+
+def stated_number(text: Column, word: str) -> Column:
+    """The greatest whole number directly before ``word``, in any case: 12 for '3 Dead, later 12 dead'."""
+    found = F.regexp_extract_all(text, F.lit(rf"(?iU)(?<![\d.,])(\d{{1,3}}(?:,\d{{3}})+|\d+)\s+{word}\b"), 1)
+    return F.array_max(F.transform(found, lambda n: F.replace(n, F.lit(",")).try_cast("bigint")))
+
+
+def incident_catalogue(articles: DataFrame, **kw) -> DataFrame:
+    """A row for each landslide incident, a group of ``incident_groups`` named by its anchor, with what
+    its mentions say: regions, the earliest stated date, the highest stated numbers of dead and injured (never
+    added up, because articles repeat each other) and the number of sources."""
+    rec = F.col("landslide_record")
+    mentions = F.transform(rec.getField("locations"), lambda m: F.struct(
+        m.getField("location").alias("location"), parsed_location(m.getField("location")).alias("parsed"),
+        region_key(m.getField("state_name")).alias("region"), stated_date(m.getField("date")).alias("event_date"),
+        *[stated_number(m.getField("casualty_description"), w).alias(w) for w in ("dead", "injured")]))
+    rows = articles.select(F.col("link").alias("url"), parse_published(F.col("published")).alias("date"),
+                           F.nullif(strip_ws(rec.getField("source_name")), F.lit("")).alias("source"), F.explode(mentions).alias("m"))
+    _, lat, lon = location_parts(F.col("m.location"), F.col("m.parsed"))
+    # repeated articles say the same again
+    said = materialize(rows.select("url", "date", lat.alias("lat"), lon.alias("lon"), "source", "m.region", "m.event_date", "m.dead", "m.injured").distinct(), "said-of-places")
+    members = materialize(incident_members(said, **kw), "incident-members")
+    facts = members.join(said, ["url", "date", "lat", "lon"]).groupBy("label").agg(
+        F.min(F.struct("date", "url", "lat", "lon")).alias("a"), F.array_sort(F.collect_set(F.nullif("region", F.lit("")))).alias("regions"),
+        F.min("event_date").alias("event_date"), F.max("dead").alias("dead"), F.max("injured").alias("injured"), F.count_distinct("source").alias("n_sources"))
+    return facts.select(*[F.col(f"a.{c}").alias(f"anchor_{c}") for c in ("url", "date", "lat", "lon")], "regions", "event_date", "dead", "injured", "n_sources")
+
+
 def incident_region_summary(inventory: DataFrame, radius_m: float = 5000.0, max_days: float = 3.0,
                             **kw) -> DataFrame:
     """Incidents per region and year of their first report.

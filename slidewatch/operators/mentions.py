@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slidewatch.functions.text import blank_if_null, clean_place
+from slidewatch.functions.text import blank_if_null, clean_place, collapse_ws, occurs_in
 from slidewatch.schemas import CLEANED_KEYS, MENTION_KEYS, PLAIN_NAMES
 
 
@@ -90,6 +90,30 @@ def clean_place_names(articles: DataFrame) -> DataFrame:
         "link", "pos", "nearby", "place", "area_name", "district_name", "state_name")
 
 
+def unsupported_names(articles: DataFrame) -> DataFrame:
+    """Place names of confirmed mentions that the article's own text doesn't have: link, pos, field and name.
+
+    A name is there if it stands in the text as stored, or without generic place words, as a whole; case
+    and kinds of white space don't matter. Names of generic words alone are not checked, nor are articles
+    without text. Each article is searched where it lies, so no text is copied per mention.
+    """
+    rec = F.col("landslide_record")
+    plain_text = F.lower(collapse_ws(F.col("contents")))
+    rows = articles.where(is_confirmed(rec.getField("landslide_report"))).select("link", plain_text.alias("text"), rec.getField("locations").alias("l")).where("text != ''")
+
+    def missing(m: Column) -> Column:
+        names = F.array(*[F.struct(F.lit(plain(k)).alias("field"), blank_if_null(m.getField(k)).alias("name")) for k in CLEANED_KEYS])
+
+        def lacks(n: Column) -> Column:
+            stored, cleaned = (F.lower(collapse_ws(c)) for c in (n["name"], clean_place(n["name"])))
+            return (cleaned != "") & ~occurs_in(cleaned, F.col("text")) & ~occurs_in(stored, F.col("text"))
+
+        return F.filter(names, lacks)
+
+    return rows.select("link", F.posexplode(F.transform("l", missing)).alias("pos", "missing")).select(
+        "link", F.col("pos").cast("int").alias("pos"), F.explode("missing").alias("n")).select("link", "pos", "n.field", "n.name")
+
+
 def resume_geocode(articles: DataFrame) -> DataFrame:
     """Confirmed mentions with no stored location yet; '[]' counts as done."""
     m = F.col("m")

@@ -251,6 +251,11 @@ def blank_mention_nulls(spark, base_dir):
     return mentions.blank_mention_nulls(_t(spark, base_dir, "articles"))
 
 
+def unsupported_names(spark, base_dir):
+    """Place names that the model gave for a confirmed mention but the article's text doesn't have."""
+    return mentions.unsupported_names(_t(spark, base_dir, "articles"))
+
+
 def clean_place_names(spark, base_dir):
     """Confirmed mentions with generic place words removed from their name fields."""
     return mentions.clean_place_names(_t(spark, base_dir, "articles"))
@@ -486,6 +491,21 @@ def incident_groups(spark, base_dir):
     return incidents.incident_groups(_inventory(spark, base_dir))
 
 
+def incident_catalogue(spark, base_dir):
+    """One row per landslide incident: regions, stated date, casualties and number of sources."""
+    return incidents.incident_catalogue(_t(spark, base_dir, "articles"))
+
+
+def source_reliability(spark, base_dir):
+    """Per source name: confirmed reports, their mentions and the share with usable coordinates."""
+    return reports.source_reliability(_t(spark, base_dir, "articles"))
+
+
+def quiet_months(spark, base_dir):
+    """Region-months whose searches found items but that have no confirmed report."""
+    return reports.quiet_months(_t(spark, base_dir, "search_responses"), _t(spark, base_dir, "page_responses"), _t(spark, base_dir, "articles"))
+
+
 def nearest_office(spark, base_dir):
     """Each mapped point of the inventory with its nearest postal office, at any distance."""
     return nearest.nearest_office(_inventory(spark, base_dir), load_gazetteer_table(_t(spark, base_dir, "postal_offices")))
