@@ -87,16 +87,17 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     with the value in so many that chance would not do that to one word; words close to a value
     count also within one document.
     """
-    spans = docs.where("text is not null").select("doc_id", "text", F.explode(personal_spans(F.col("text"))).alias("span"))
+    all_words = F.array_distinct(F.split(F.lower("text"), WORD_BREAK))
+    spans = docs.where("text is not null").select("doc_id", "text", F.posexplode(personal_spans(F.col("text"))).alias("pos", "span"))
     start, end = F.col("span.start"), F.col("span.end")
     # one character more on each side tells whether the word there is cut
     before = F.substring("text", F.greatest(start - NEAR - 1, F.lit(0)) + 1, F.least(start, F.lit(NEAR + 1)))
     after = F.substring("text", end + 1, F.lit(NEAR + 1))
     before = F.when(start > NEAR, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
     after = F.when(F.length(after) > NEAR, F.regexp_replace(after, r"(?<!\p{L})\p{L}++$", "")).otherwise(after)
-    sides = spans.select("doc_id", F.col("span.value").alias("value"), F.lower(before).alias("before"), F.lower(after).alias("after"))
+    sides = spans.select("doc_id", F.when(F.col("pos") == 0, all_words).alias("all_words"), F.col("span.value").alias("value"), F.lower(before).alias("before"), F.lower(after).alias("after"))
     whole = F.concat(F.split("before", WORD_BREAK), F.split("after", WORD_BREAK))
-    found = materialize(sides.select("doc_id", "value", F.xxhash64("before", "after").alias("context"), F.array_distinct(whole).alias("words")), "close-words")
+    found = materialize(sides.select("doc_id", "value", F.xxhash64("before", "after").alias("context"), F.array_distinct(whole).alias("words"), "all_words"), "close-words")
     close = found.select("doc_id", "value", "context", F.explode("words").alias("word")).where("word != ''")
     values = materialize(found.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value")), "values")
     total = docs.count()
@@ -113,7 +114,8 @@ def revealing_words(docs: DataFrame) -> DataFrame:
     shared = values.where((F.col("with_value") > 1) & (F.col("with_value") < total))
     held = (found.groupBy("doc_id", "value").agg(F.min("context").alias("context")).join(shared, "value")
             .groupBy("doc_id").agg(F.collect_list(F.struct("value", "context", "with_value")).alias("values")))
-    held_words = materialize(docs.join(held.select("doc_id"), "doc_id").select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word")).where("word != ''"), "held-words")
+    held_words = found.where("all_words is not null").select("doc_id", "all_words").join(held.select("doc_id"), "doc_id")
+    held_words = materialize(held_words.select("doc_id", F.explode("all_words").alias("word")).where("word != ''"), "held-words")
     most = shared.agg(F.max("with_value")).first()[0] or 1
     seldom = held_words.groupBy("word").agg(F.count("*").alias("in_held")).where(F.col("in_held").between(2, most ** DISCLOSURE * max(total, 1) ** (1 - DISCLOSURE) + 1))
     far = (held_words.join(seldom, "word").join(held, "doc_id").select("word", "in_held", F.inline("values"))
@@ -123,10 +125,11 @@ def revealing_words(docs: DataFrame) -> DataFrame:
            .where(F.col("both") * F.log2(total / F.col("with_value")) >= F.log2(F.lit(total))))
     pairs = near.select("value", "word", "both", "with_value").union(far.select("value", "word", "both", "with_value"))
     pairs = materialize(pairs, "word-pairs")
-    words = materialize(pairs.select("word").distinct(), "words")
-    hits = materialize(docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_BREAK))).alias("word")).join(words, "word"), "word-hits")
-    revealing = pairs.join(hits.groupBy("word").agg(F.count("*").alias("with_word")), "word").where(told("with_word") >= DISCLOSURE).select("word").distinct()
-    return materialize(hits.join(revealing, "word").groupBy("doc_id").agg(F.array_sort(F.collect_list("word")).alias("words")), "revealing-words")
+    # words are counted before they meet the candidates, and documents looked through again only for the few left
+    every = docs.select("doc_id", F.explode(all_words).alias("word"))
+    counts = every.groupBy("word").agg(F.count("*").alias("with_word")).where(F.col("with_word") > 1)
+    revealing = materialize(pairs.join(counts, "word").where(told("with_word") >= DISCLOSURE).select("word").distinct(), "revealing")
+    return materialize(every.join(revealing, "word").groupBy("doc_id").agg(F.array_sort(F.collect_list("word")).alias("words")), "revealing-words")
 
 
 def with_personal_data(docs: DataFrame) -> DataFrame:
