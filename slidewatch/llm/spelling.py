@@ -25,7 +25,7 @@ LETTERS, OCCURRENCES = 5, 3
 #: How many times as frequent as its variant a form is at least.
 RATIO = 2
 #: Characters looked at together, words counted before they are passed on, and letters cut together.
-SLICE, COUNTED, SPELLED = 1 << 20, 1 << 18, 1 << 18
+SLICE, COUNTED, SPELLED = 1 << 18, 1 << 16, 1 << 16
 
 _RUN = re.compile(r"[A-Za-zÀ-ÿ]+")
 _LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
