@@ -28,8 +28,8 @@ END_ID = 2
 FIRST_RULE = 1 << 17
 #: A block is closed when it holds so many ids, and a document is never split.
 BLOCK_IDS = 1 << 20
-#: Rounds of replacement, and how often a pair must occur in a block to be worth a rule.
-ROUNDS, LEAST = 6, 12
+#: How often a pair must occur in a block to be worth a rule.
+LEAST = 12
 WORDS_KEPT = 200_000
 
 BLOCKS = ("part int, block int, ids_before bigint, doc_ids array<bigint>, doc_starts array<bigint>, n_ids bigint, "
@@ -46,13 +46,11 @@ class Grammar:
 
     @classmethod
     def of(cls, ids: np.ndarray) -> Grammar:
-        """Replaces frequent pairs in rounds, all frequent ones of a round at once; where two overlap,
-        the more frequent one is replaced."""
+        """Replaces frequent pairs in rounds until none are left, all frequent ones of a round at once; where
+        two overlap, the more frequent one is replaced."""
         symbols, rules, lengths = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)], [np.zeros(0, np.uint32)]
         count = 0
-        for _ in range(ROUNDS):
-            if len(symbols) < 2 * LEAST:
-                break
+        while len(symbols) >= 2 * LEAST:
             pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
             slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(45)).astype(np.int32)
             owner = np.zeros(1 << 19, np.uint64)
@@ -142,9 +140,10 @@ class WordTokenizer:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        new = list(set().union(*split) - self.words.keys())
+        used = set().union(*split)
+        if len(self.words) > WORDS_KEPT:  # common words are among those used now, and stay
+            self.words = {word: self.words[word] for word in used & self.words.keys()}
+        new = list(used - self.words.keys())
         for at in range(0, len(new), 1000):
             self._learn(new[at:at + 1000])
         return [b"".join(map(self.words.__getitem__, words)) for words in split]

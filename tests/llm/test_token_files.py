@@ -18,6 +18,7 @@ def test_compression_is_exact_and_any_part_can_be_read():
         for start, stop in ((0, 1), (17, 18), (100, 999), (5, 5)):
             assert (grammar.ids(start, min(stop, len(ids))) == ids[start:min(stop, len(ids))]).all()
     assert len(grammar.symbols) < len(ids) / 20
+    assert len(token_files.Grammar.of(np.full(1 << 20, 7)).symbols) < 2 * token_files.LEAST
 
 
 def test_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, monkeypatch):
