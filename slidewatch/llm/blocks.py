@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+LONG = 32
 
 
 def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -94,3 +96,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         np.cumsum(_BYTE_VALUES[part] * powers[:len(part)], out=sums[1:])
         hashes[low:high] = (sums[ends[low:high] - first] - sums[starts[low:high] - first]) * inverse[starts[low:high] - first]
     return mixed(hashes)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``span_hashes`` that are also safe for long words of a regular pattern, whose sums of powers can be
+    equal though the words differ: words over ``LONG`` bytes get a cryptographic hash."""
+    hashes = span_hashes(data, starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG).tolist():
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
+    return hashes

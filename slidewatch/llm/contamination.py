@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidewatch.llm.blocks import fold_table, span_hashes, text_blocks, word_bounds
+from slidewatch.llm.blocks import fold_table, text_blocks, word_bounds, word_hashes
 
 #: Shortest passage that counts, in words; a shorter evaluation text counts as a whole.
 WINDOW = 13
@@ -36,7 +36,7 @@ MATCH_TYPE = pa.list_(pa.struct([("item_id", pa.int64()), ("item_word", pa.int32
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     folded = WORD_BYTES[data]
     starts, ends, firsts = word_bounds(folded, offsets)
-    return span_hashes(folded, starts, ends), firsts
+    return word_hashes(folded, starts, ends), firsts
 
 
 def _keys(numbers: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:

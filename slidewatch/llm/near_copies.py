@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidewatch.llm.blocks import fold_table, mixed, span_hashes, text_blocks, word_bounds
+from slidewatch.llm.blocks import fold_table, mixed, text_blocks, word_bounds, word_hashes
 from slidewatch.operators.components import connected_components
 from slidewatch.session import materialize
 
@@ -39,7 +39,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
     for row, data, offsets in text_blocks(texts):
         folded = WORD_BYTES[data]
         starts, ends, firsts = word_bounds(folded, offsets)
-        words = span_hashes(folded, starts, ends)
+        words = word_hashes(folded, starts, ends)
         length = max(0, len(words) - SHINGLE + 1)
         shingles = mixed(sum((words[i:i + length] * steps[i] for i in range(SHINGLE)), np.zeros(length, np.uint64)))
         sets = []
@@ -173,6 +173,10 @@ def near_copy_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` less all but one document of each group of near copies. Rows without a doc_id stay."""
-    copies = near_copy_groups(docs).where("doc_id != component_id").select(F.col("doc_id").alias("copy_id"))
+    """``docs`` less all but one document of each group of near copies. Rows without a doc_id stay.
+
+    Rows with the same doc_id are one document's: they stay together if any of their texts is
+    to be kept, so no text that stands alone is lost."""
+    judged = near_copy_groups(docs).groupBy(F.col("doc_id").alias("copy_id")).agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy"))
+    copies = judged.where("copy").select("copy_id")
     return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")

@@ -54,3 +54,17 @@ def test_removal_keeps_one_of_each_group_and_all_columns(spark):
     kept = near_copies.without_near_copies(docs)
     assert kept.columns == docs.columns and sorted(r.component for r in kept.collect()) == [2, 3, 4, 5]
     assert near_copies.without_near_copies(docs.where("false")).count() == 0
+
+
+def test_long_words_of_a_regular_pattern_differ(spark):
+    """Texts of two words each that only a sum of powers takes for the same."""
+    flips = ["ab"[bin(i).count("1") % 2] for i in range(2048)]
+    words = "".join(flips), "".join("ba"["ab".index(c)] for c in flips)
+    docs = spark.createDataFrame([(i, w + " end") for i, w in enumerate(words)], "doc_id long, text string")
+    assert {r.component_id for r in near_copies.near_copy_groups(docs).collect()} == {0, 1}
+
+
+def test_repeated_ids_lose_no_text_that_stands_alone(spark):
+    text = " ".join(map(str, range(50)))
+    docs = spark.createDataFrame([(1, text), (2, text), (2, "all alone"), (3, text), (3, text)], "doc_id long, text string")
+    assert sorted(r.text for r in near_copies.without_near_copies(docs).collect()) == sorted([text, text, "all alone"])
