@@ -57,8 +57,8 @@ def read_gazetteer_csv(spark: SparkSession, path: str, columns: dict | None = No
     """A gazetteer CSV read as text with no NA detection, renamed to our columns.
 
     ``columns`` maps source header -> our name; the default fits the postal file
-    (OfficeName, Pincode, District, StateName, Latitude, Longitude). A row number
-    becomes ``office_id`` when the file has none.
+    (OfficeName, Pincode, District, StateName, Latitude, Longitude). When the file has no ids,
+    ``office_id`` is a hash of the row and of its number among equal rows, the same in every scan.
     """
     mapping = columns or {
         "OfficeName": "office_name", "Pincode": "pincode", "District": "district",
@@ -71,7 +71,9 @@ def read_gazetteer_csv(spark: SparkSession, path: str, columns: dict | None = No
         if need not in df.columns:
             df = df.withColumn(need, F.lit(""))
     if "office_id" not in df.columns:
-        df = df.withColumn("office_id", F.monotonically_increasing_id())
+        counted = df.groupBy(*df.columns).agg(F.count("*").alias("_n"))
+        numbered = counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_nth"))
+        df = numbered.select(*df.columns, F.xxhash64(*df.columns, "_nth").alias("office_id"))
     return df
 
 
