@@ -110,7 +110,8 @@ def read_turns(text: Column) -> Column:
 def as_messages(conversations: DataFrame) -> DataFrame:
     """A table of turns (conv_id, turn, role, text) as messages that each answer the one before.
 
-    Rows of the same turn follow each other by role and text, null turns come first; no row is dropped.
+    Rows of the same turn follow each other by role and text, null turns come first. Formatting leaves out rows
+    without a conv_id, since nothing tells which conversation they belong to; no other row is dropped.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     return conversations.select(
