@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from slidewatch.functions.dates import parse_published as parse_published_expr
 from slidewatch.operators import (
-    extraction, feeds, gazetteer, geocode, incidents, inventory, mentions, nearest, pages, poi, records,
-    reports, search, windows,
+    extraction, feeds, gazetteer, geocode, hotspots, incidents, inventory, mentions, nearest, pages, poi, ranking,
+    records, reports, search, takedown as takedowns, windows,
 )
 from slidewatch.plans import stages
 from slidewatch.schemas import RECORD_STRUCT
@@ -191,6 +191,11 @@ def extraction_budget(spark, base_dir, n=1500):
     return extraction.extraction_budget(_t(spark, base_dir, "articles"), n)
 
 
+def rank_pending(spark, base_dir):
+    """Articles with text, scored by how likely it is a landslide report, so that model calls go where they pay."""
+    return ranking.rank_pending(_t(spark, base_dir, "articles"))
+
+
 def extraction_prompts(spark, base_dir):
     """One extraction prompt per pending article."""
     return extraction.extraction_prompts(_t(spark, base_dir, "articles"))
@@ -428,6 +433,20 @@ def retract_urls(spark, base_dir):
     return inventory.retract_urls(_inventory(spark, base_dir), _t(spark, base_dir, "retractions"), snapshot)
 
 
+def takedown(spark, base_dir):
+    """Removes retracted stories: writes pages, model replies, articles and inventory without them, and reports
+    the rows removed per requested URL."""
+    requests, pages_, replies, articles = (_t(spark, base_dir, t) for t in ("retractions", "page_responses", "model_replies", "articles"))
+    retracted = takedowns.retracted_urls(pages_, requests)
+    out = run_folder(spark, "takedown")
+    sinks.write_stage(takedowns.without_retracted(pages_, "url", retracted), f"{out}/page_responses.parquet")
+    sinks.write_stage(takedowns.without_retracted(replies, "article_url", retracted), f"{out}/model_replies.parquet")
+    kept = sinks.write_stage(takedowns.without_retracted(articles, "link", retracted), f"{out}/articles.parquet")
+    sinks.write_stage(inventory.inventory_rows(kept), f"{out}/inventory.parquet")
+    return takedowns.takedown_report(requests, retracted, pages=pages_, replies=replies.select(F.col("article_url").alias("url")),
+                                     articles=articles.select(F.col("link").alias("url")), inventory=inventory.inventory_rows(articles))
+
+
 def delete_by_url(spark, base_dir, url=None):
     """Removes the rows of one URL (by default the smallest URL in the inventory)."""
     inv = _inventory(spark, base_dir)
@@ -496,6 +515,13 @@ def incident_catalogue(spark, base_dir):
     return incidents.incident_catalogue(_t(spark, base_dir, "articles"))
 
 
+def landslide_hotspots(spark, base_dir, size=0.5):
+    """Grid cells with incidents or postal offices, and how strongly incidents cluster around each."""
+    groups = incidents.incident_groups(_inventory(spark, base_dir))
+    return hotspots.hotspots(groups.select(F.col("anchor_lat").alias("lat"), F.col("anchor_lon").alias("lon")),
+                             load_gazetteer_table(_t(spark, base_dir, "postal_offices")), size)
+
+
 def source_reliability(spark, base_dir):
     """Per source name: confirmed reports, their mentions and the share with usable coordinates."""
     return reports.source_reliability(_t(spark, base_dir, "articles"))
