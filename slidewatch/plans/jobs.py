@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from slidewatch.functions.dates import parse_published as parse_published_expr
 from slidewatch.operators import (
     extraction, feeds, gazetteer, geocode, hotspots, incidents, inventory, mentions, nearest, pages, poi, ranking,
-    records, reports, search, takedown as takedowns, windows,
+    records, reports, search, seeds, takedown as takedowns, windows,
 )
 from slidewatch.plans import stages
 from slidewatch.schemas import RECORD_STRUCT
@@ -311,6 +311,11 @@ def gazetteer_geocode(spark, base_dir):
     return gazetteer.gazetteer_geocode(_t(spark, base_dir, "articles"), _t(spark, base_dir, "postal_offices"))
 
 
+def choose_seeds(spark, base_dir):
+    """The postal office to start each confirmed mention's nearby search from."""
+    return seeds.choose_seeds(_t(spark, base_dir, "articles"), _t(spark, base_dir, "postal_offices"))
+
+
 def geocode_candidates(spark, base_dir):
     """Candidate coordinates and scores from each stored geocoder reply."""
     return geocode.geocode_candidates(_t(spark, base_dir, "geocode_replies"))
