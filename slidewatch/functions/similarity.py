@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _ratio(a, b):
+def ratio(a: str | None, b: str | None) -> float | None:
+    """``ratcliff_obershelp`` of two texts."""
     if a is None or b is None:
         return None
     return SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
 def _ratio_series(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([_ratio(x, y) for x, y in zip(a, b)], dtype="float64")
+    return pd.Series([ratio(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
 def _ratio_arrays(a: pd.Series, names: pd.Series) -> pd.Series:
@@ -26,7 +27,7 @@ def _ratio_arrays(a: pd.Series, names: pd.Series) -> pd.Series:
         if arr is None:
             out.append(None)
         else:
-            out.append([_ratio(x, y) for y in arr])
+            out.append([ratio(x, y) for y in arr])
     return pd.Series(out)
 
 

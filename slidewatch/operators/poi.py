@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from slidewatch.functions.geo import nan_to_null, usable
 from slidewatch.functions.json import strict_json, variant_number, variant_string
 from slidewatch.functions.similarity import ratcliff_obershelp, ratcliff_obershelp_each
+from slidewatch.operators.best_named import best_named_within_radius
 from slidewatch.operators.joins import skew_join
-from slidewatch.operators.spatial import within_radius
+from slidewatch.operators.spatial import with_distance, within_radius
 from slidewatch.session import materialize
 
 
@@ -66,21 +67,28 @@ def known_points(poi_replies: DataFrame) -> DataFrame:
         F.col("name").isNotNull() & usable(F.col("lat")) & usable(F.col("lon"))).distinct()
 
 
-def nearby_pois(poi_replies: DataFrame, cell_deg: float = 0.2, **kw) -> DataFrame:
-    """Every known point within each seed's radius, with its great-circle distance."""
+def nearby_pois(poi_replies: DataFrame, cell_deg: float = 0.2, best: int | None = None, **kw) -> DataFrame:
+    """Every known point within each seed's radius, with its great-circle distance.
+
+    With ``best`` a seed gets only the points that can be among its ``best`` ones by similarity of
+    name (``score``, as in ``name_similarity``), then distance, and a few more. They are found without
+    listing all of them.
+    """
     pts = known_points(poi_replies).select("name", "lat", "lon", F.col("lat").alias("p_lat"),
                                            F.col("lon").alias("p_lon"))
-    pairs = within_radius(seeds(poi_replies), pts, cell_deg=cell_deg, **kw)
-    return pairs.select("reply_id", "query", "name", "lat", "lon", "distance_m")
+    columns = ["reply_id", "query", "name", "lat", "lon", "distance_m"]
+    if best is None:
+        return within_radius(seeds(poi_replies), pts, cell_deg=cell_deg, **kw).select(columns)
+    # Points are counted by cell before they are dealt out; store them rather than parse every reply twice.
+    found = best_named_within_radius(seeds(poi_replies), materialize(pts), best, cell_deg=cell_deg, **kw)
+    return with_distance(found).select(*columns, "score")
 
 
-def top_pois(poi_replies: DataFrame, k: int = 10, **kw) -> DataFrame:
+def top_pois(poi_replies: DataFrame, k: int = 10, cell_deg: float = 0.5, **kw) -> DataFrame:
     """At most ``k`` nearby points per seed, by name similarity, then distance, then
     name, lat, lon. The row_number filter is planned as a per-partition group limit
     before the shuffle."""
-    # The pairs feed the distinct-pair scoring, its join back and that join's hot-key
-    # count; store them once rather than re-parsing every reply for each.
-    scored = scored_pairs(materialize(nearby_pois(poi_replies, **kw)), "query", "name")
+    scored = nearby_pois(poi_replies, cell_deg, best=k, **kw)
     w = Window.partitionBy("reply_id").orderBy(
         F.col("score").desc_nulls_last(), "distance_m", "name", "lat", "lon")
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(

@@ -54,6 +54,16 @@ def cover_cells(lat: Column, lon: Column, radius_m: Column, cell: float, n_lon:
     return F.flatten(F.transform(ys, lambda y: F.transform(xs, lambda x: F.named_struct(F.lit("cy"), y, F.lit("cx"), x))))
 
 
+def in_cells(seeds: DataFrame, points: DataFrame, cell_deg: float) -> tuple[DataFrame, DataFrame]:
+    """``points`` and ``seeds`` with their cell (cy, cx): a point has one, a seed a row for each under its circle."""
+    cell, n_lon = grid(cell_deg)
+    cy, cx = point_cell(F.col("p_lat"), F.col("p_lon"), cell, n_lon)
+    probes = seeds.withColumn("c", F.explode(cover_cells(F.col("s_lat"), F.col("s_lon"),
+                                                          F.col("radius_m"), cell, n_lon)))
+    return (points.withColumn("cy", cy).withColumn("cx", cx),
+            probes.withColumn("cy", F.col("c.cy")).withColumn("cx", F.col("c.cx")).drop("c"))
+
+
 def within_radius(seeds: DataFrame, points: DataFrame, cell_deg: float = 0.2,
                   rows_per_task: int = 2_000_000, max_splits: int = 256) -> DataFrame:
     """Every (seed, point) pair with haversine distance <= the seed's radius.
@@ -61,12 +71,12 @@ def within_radius(seeds: DataFrame, points: DataFrame, cell_deg: float = 0.2,
     ``seeds`` has columns s_lat, s_lon, radius_m (and any others); ``points`` has p_lat,
     p_lon (and any others). Adds ``distance_m``.
     """
-    cell, n_lon = grid(cell_deg)
-    cy, cx = point_cell(F.col("p_lat"), F.col("p_lon"), cell, n_lon)
-    pts = points.withColumn("cy", cy).withColumn("cx", cx)
-    probes = seeds.withColumn("c", F.explode(cover_cells(F.col("s_lat"), F.col("s_lon"),
-                                                          F.col("radius_m"), cell, n_lon)))
-    probes = probes.withColumn("cy", F.col("c.cy")).withColumn("cx", F.col("c.cx")).drop("c")
+    pts, probes = in_cells(seeds, points, cell_deg)
     pairs = skew_join(pts, probes, ["cy", "cx"], rows_per_task=rows_per_task, max_splits=max_splits)
+    return with_distance(pairs.drop("cy", "cx"))
+
+
+def with_distance(pairs: DataFrame) -> DataFrame:
+    """Adds ``distance_m`` to pairs of a seed and a point and keeps those within the seed's radius."""
     d = haversine_m(F.col("s_lat"), F.col("s_lon"), F.col("p_lat"), F.col("p_lon"))
-    return pairs.withColumn("distance_m", d).where(F.col("distance_m") <= F.col("radius_m")).drop("cy", "cx")
+    return pairs.withColumn("distance_m", d).where(F.col("distance_m") <= F.col("radius_m"))
