@@ -1,8 +1,7 @@
 """Archived page fetches: article text, link resolution and fetch reports.
 
 Text extraction runs as JVM string functions on each row (regular expressions and
-higher-order array functions); only the final HTML entity decoding is an
-Arrow-batched pandas UDF.
+higher-order array functions); only HTML entities go through Python to be decoded.
 """
 
 from __future__ import annotations
@@ -39,15 +38,15 @@ def paragraphs(html: Column) -> Column:
 def paragraph_text_of(html: Column) -> Column:
     """Concatenation of ' ' + text of every paragraph, entities decoded once and CR/LF
     turned into spaces. No paragraph gives ''. ' a b c' for '<p>a\\nb</p><p><b>c</b></p>'."""
-    return joined_paragraph_text(paragraphs(html))
+    return decoded_paragraphs(joined_paragraphs(paragraphs(html)))
 
 
 def joined_paragraphs(paras: Column) -> Column:
     return F.array_join(F.transform(paras, lambda x: F.concat(F.lit(" "), x)), "")
 
 
-def joined_paragraph_text(paras: Column) -> Column:
-    return F.translate(unescape_html(joined_paragraphs(paras)), "\r\n", "  ")
+def decoded_paragraphs(joined: Column) -> Column:
+    return F.translate(unescape_html(joined), "\r\n", "  ")
 
 
 def paragraph_text(pages: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def paragraph_text(pages: DataFrame) -> DataFrame:
     split = ok.select("url", "fetched_at", paragraphs(F.col("body")).alias("paras"))
     return split.select(
         "url", "fetched_at",
-        joined_paragraph_text(F.col("paras")).alias("text"),
+        decoded_paragraphs(joined_paragraphs(F.col("paras"))).alias("text"),
         F.size("paras").cast("int").alias("n_paragraphs"),
     )
 
@@ -148,7 +147,8 @@ def main_markup_of(html: Column, max_link_density: float = 0.33) -> Column:
 def main_text(pages: DataFrame) -> DataFrame:
     """Main body of each page fetch with status 200 and a body; null when none."""
     ok = spread(pages.where((F.col("status") == 200) & F.col("body").isNotNull()))
-    return ok.select("url", "fetched_at", main_text_of(F.col("body")).alias("text"))
+    markup = ok.select("url", "fetched_at", main_markup_of(F.col("body")).alias("text"))
+    return markup.withColumn("text", unescape_html_or_null(F.col("text")))
 
 
 def with_article_text(pages: DataFrame) -> DataFrame:
@@ -157,8 +157,8 @@ def with_article_text(pages: DataFrame) -> DataFrame:
     a ``body``. The text is chosen first, so each page is decoded once.
     """
     main = pages.withColumn("main_markup", F.nullif(main_markup_of(F.col("body")), F.lit("")))
-    text = main.withColumn("contents", unescape_html(
-        F.coalesce("main_markup", joined_paragraphs(paragraphs(F.col("body"))))))
+    chosen = main.withColumn("contents", F.coalesce("main_markup", joined_paragraphs(paragraphs(F.col("body")))))
+    text = chosen.withColumn("contents", unescape_html(F.col("contents")))
     has_main = F.col("main_markup").isNotNull()
     return text.withColumn(
         "text_source", F.when(has_main, "main").when(F.col("contents").isNotNull(), "paragraphs"),
