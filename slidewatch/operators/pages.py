@@ -53,11 +53,9 @@ def paragraph_text(pages: DataFrame) -> DataFrame:
     """Paragraph text of each page fetch with status 200 and a body."""
     ok = spread(pages.where((F.col("status") == 200) & F.col("body").isNotNull()))
     split = ok.select("url", "fetched_at", paragraphs(F.col("body")).alias("paras"))
-    return split.select(
-        "url", "fetched_at",
-        decoded_paragraphs(joined_paragraphs(F.col("paras"))).alias("text"),
-        F.size("paras").cast("int").alias("n_paragraphs"),
-    )
+    joined = split.select("url", "fetched_at", joined_paragraphs(F.col("paras")).alias("text"),
+                          F.size("paras").cast("int").alias("n_paragraphs"))
+    return joined.withColumn("text", decoded_paragraphs(F.col("text")))
 
 
 # Main-text heuristic: page region and link density (Kohlschuetter, Fankhauser and

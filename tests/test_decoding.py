@@ -20,7 +20,7 @@ def test_as_the_standard_library_decodes(spark):
     assert got == [t if t is None else html.unescape(t) for t in texts]
 
 
-@pytest.mark.parametrize("job", [pages.main_text])
+@pytest.mark.parametrize("job", [pages.main_text, pages.paragraph_text])
 def test_long_pages_do_not_pass_through_python(spark, monkeypatch, job):
     def short_only(s: pd.Series) -> pd.Series:
         assert s.str.len().max() < 100
