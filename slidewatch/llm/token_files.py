@@ -7,17 +7,22 @@ ids each symbol stands for, so a reader finds and expands just the part it wants
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import ByteLevel
 
 from slidewatch.session import run_folder
 
@@ -30,7 +35,9 @@ FIRST_RULE = 1 << 17
 BLOCK_IDS = 1 << 20
 #: How often a pair must occur in a block to be worth a rule.
 LEAST = 12
-WORDS_KEPT = 200_000
+#: So much text is encoded at a time.
+SLICE_BYTES = 4 << 20
+WORDS_KEPT = 500_000
 
 BLOCKS = ("part int, block int, ids_before bigint, doc_ids array<bigint>, doc_starts array<bigint>, n_ids bigint, "
           "rules binary, lengths binary, symbols binary")
@@ -47,39 +54,59 @@ class Grammar:
     @classmethod
     def of(cls, ids: np.ndarray) -> Grammar:
         """Replaces frequent pairs in rounds until none are left, all frequent ones of a round at once; where
-        two overlap, the more frequent one is replaced."""
-        symbols, rules, lengths = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)], [np.zeros(0, np.uint32)]
-        count = 0
-        while len(symbols) >= 2 * LEAST:
-            pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-            slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(45)).astype(np.int32)
-            owner = np.zeros(1 << 19, np.uint64)
+        two overlap, the more frequent one is replaced.
+
+        Only pairs with a new symbol can become frequent, so each round looks at these and at those left over.
+        """
+        size = len(ids)
+        symbols = np.append(ids, 0).astype(np.uint32)  # one place more, so that the last id has a neighbour
+        after, before = np.arange(1, size + 2), np.arange(-1, size)
+        kept, waiting = np.ones(size + 1, bool), np.ones(size + 1, bool)
+        kept[size] = waiting[-2:] = False
+        rules, lengths, count = [np.zeros((0, 2), np.uint32)], [np.zeros(0, np.uint32)], 0
+        while len(at := np.flatnonzero(waiting)) >= LEAST:
+            pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[after[at]]
+            # in a run of one symbol, only every other pair counts
+            again = np.flatnonzero((pairs[1:] == pairs[:-1]) & (at[1:] == after[at[:-1]])) + 1
+            if len(again):
+                place = np.arange(len(again))
+                first = np.maximum.accumulate(np.where(np.diff(again, prepend=-1) == 1, 0, place))
+                odd = again[(place - first) % 2 == 0]
+                at, pairs = np.delete(at, odd), np.delete(pairs, odd)
+            bits = min(18, len(at).bit_length() + 1)
+            slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+            owner = np.zeros(1 << bits, np.uint64)
             owner[slots] = pairs  # pairs that share a slot take turns over the rounds
-            times = np.bincount(slots[owner[slots] == pairs], minlength=len(owner))
-            often = np.where(owner[slots] == pairs, times[slots], 0)
-            often[often < LEAST] = 0
-            # no two pairs count as equally frequent, and in a run of one pair every other one comes first
-            place = np.arange(len(pairs))
-            run = np.maximum.accumulate(np.where(np.append(True, pairs[1:] != pairs[:-1]), place, 0))
-            often = np.where(often > 0, often << 20 | slots.astype(np.int64) << 1 | (place - run + 1) % 2, 0)
-            padded = np.concatenate([[0], often, [0]])
-            taken = np.flatnonzero((often > padded[:-2]) & (often >= padded[2:]))
-            used = np.bincount(slots[taken], minlength=len(owner))
-            taken = taken[used[slots[taken]] >= LEAST]
+            own = owner[slots] == pairs
+            often = np.bincount(slots[own], minlength=len(owner))[slots]
+            waiting[at[own & (often < LEAST)]] = False
+            frequent = np.flatnonzero(own & (often >= LEAST))
+            if not len(frequent):
+                continue
+            at, slots = at[frequent], slots[frequent]
+            rank = often[frequent] << 20 | slots  # no two pairs count as equally frequent
+            overlap = at[1:] == after[at[:-1]]
+            best = np.ones(len(at), bool)
+            best[1:] &= ~overlap | (rank[1:] > rank[:-1])
+            best[:-1] &= ~overlap | (rank[:-1] > rank[1:])
+            used = np.bincount(slots[best], minlength=len(owner))
             chosen = np.flatnonzero(used >= LEAST)
-            if not len(chosen):
-                break
-            number = np.zeros(len(owner), np.uint32)
-            number[chosen] = np.arange(len(chosen)) + FIRST_RULE + count
+            best &= used[slots] >= LEAST
+            at, slots = at[best], slots[best]
             new = np.column_stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
             rules.append(new)
             lengths.append(cls._sizes(new, np.concatenate(lengths)).sum(axis=1).astype(np.uint32))
+            number = np.zeros(len(owner), np.uint32)
+            number[chosen] = np.arange(len(chosen)) + FIRST_RULE + count
             count += len(chosen)
-            symbols[taken] = number[slots[taken]]
-            keep = np.ones(len(symbols), bool)
-            keep[taken + 1] = False
-            symbols = symbols[keep]
-        return cls(np.concatenate(rules), np.concatenate(lengths), symbols)
+            gone = after[at]
+            symbols[at] = number[slots]
+            after[at] = after[gone]
+            before[after[gone]] = at
+            kept[gone] = waiting[gone] = False
+            waiting[at] = waiting[before[at]] = True
+            waiting[[before[size], size]] = False
+        return cls(np.concatenate(rules), np.concatenate(lengths), symbols[kept])
 
     @staticmethod
     def _sizes(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -90,30 +117,57 @@ class Grammar:
 
     def ids(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` to ``stop``; only the symbols that cover them are expanded."""
-        ends = np.cumsum(self._sizes(self.symbols, self.lengths))
+        sizes = self._sizes(self.symbols, self.lengths)
+        ends = np.cumsum(sizes)
         stop = (int(ends[-1]) if len(ends) else 0) if stop is None else stop
         if stop <= start:
             return np.zeros(0, np.uint32)
-        first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left")
-        symbols = self.symbols[first:last + 1]
-        skipped = start - (int(ends[first - 1]) if first else 0)
-        while (rule := symbols >= FIRST_RULE).any():
-            at = np.arange(len(symbols)) + np.cumsum(rule) - rule
-            wider = np.empty(len(symbols) + int(rule.sum()), np.uint32)
-            pairs = self.rules[symbols[rule] - FIRST_RULE]
-            wider[at] = symbols
-            wider[at[rule]], wider[at[rule] + 1] = pairs[:, 0], pairs[:, 1]
-            symbols = wider
-        return symbols[skipped:skipped + stop - start]
+        first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
+        symbols, sizes, begins = self.symbols[first:last], sizes[first:last], (ends - sizes)[first:last]
+        ids = np.repeat(symbols, sizes)
+        # each rule is expanded once, and copied to where it stands
+        rule = np.flatnonzero(symbols >= FIRST_RULE)
+        numbers, sizes = symbols[rule] - FIRST_RULE, sizes[rule]
+        used = np.zeros(len(self.rules), bool)
+        used[numbers] = True
+        lengths = np.where(used, self.lengths, 0).astype(np.int64)
+        expanded = self._expanded(np.flatnonzero(used) + FIRST_RULE, lengths[used])
+        shift = (np.cumsum(lengths) - lengths)[numbers] - (begins[rule] - begins[0])
+        places = np.flatnonzero(ids >= FIRST_RULE)
+        ids[places] = expanded[places + np.repeat(shift, sizes)]
+        return ids[start - begins[0]:stop - begins[0]]
+
+    def _expanded(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        at, ids = np.cumsum(sizes) - sizes, np.empty(int(sizes.sum()), np.uint32)
+        while len(symbols):
+            rule = symbols >= FIRST_RULE
+            ids[at[~rule]] = symbols[~rule]
+            pairs, at = self.rules[symbols[rule] - FIRST_RULE], at[rule]
+            at = np.concatenate([at, at + self._sizes(pairs[:, 0], self.lengths)])
+            symbols = pairs.T.ravel()
+        return ids
 
 
 class WordTokenizer:
     """Ids of texts by a tokenizer that drops white space, so that each word can be encoded once.
 
-    Only blanks and line ends separate words here; other white space is left to the tokenizer.
+    Only blanks and line ends separate words here; other white space is left to the tokenizer. Where the
+    tokenizer is known to lower-case words and to part letters from signs (``PARTS``), most words are
+    letters with signs behind them, and both go straight to its model, each once.
     """
 
     MARK = "\x01"
+    #: Latin letters that are composed and have one lower-case form each, then signs without the apostrophe.
+    PLAIN = r"\A(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)(?P<signs>[!-&(-/:-@\[-^`{-~]*)\z"
+    #: Such letters in lower case, or such signs, alone.
+    PART = r"\A([a-zß-öø-ÿ]+|[!-&(-/:-@\[-^`{-~]+)\z"
+    PARTS = {
+        "normalizer": {"type": "Sequence", "normalizers": [
+            {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+        "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+    }
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -121,6 +175,12 @@ class WordTokenizer:
             raise ValueError("the tokenizer keeps white space")
         mark = self._ids(self.MARK)
         self.mark = mark[0] if len(mark) == 1 else None
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        # a token of its own must not lie in a plain word, which has no letter behind a sign
+        self.parted = all(parts[name] == part for name, part in self.PARTS.items()) and all(
+            re.search(r"\W\w", token["content"]) for token in parts["added_tokens"])
+        self.model = self.tokenizer.model
         self.words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
@@ -137,16 +197,45 @@ class WordTokenizer:
             self.words[word] = packed[4 * start:4 * end]
             start = end + 1
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _learn_parts(self, parts: list[str]) -> None:
+        """Encodes parts that the tokenizer would leave whole by its model, which takes each byte as a character."""
+        for part, shown in zip(parts, ByteLevel().normalize_str("\n".join(parts)).split("Ċ")):
+            ids = [token.id for token in self.model.tokenize(shown)]
+            self.words[part] = pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        used = set().union(*split)
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        whole = words.dictionary
+        if self.parted:
+            found = pc.extract_regex(whole, self.PLAIN)
+            letters, signs = pc.utf8_lower(found.field("letters")), found.field("signs")
+            plain = found.is_valid()
+            both = [pc.if_else(plain, letters, whole), pc.if_else(plain, signs, "")]
+        else:
+            both = [whole]
+        parts = pa.concat_arrays(both).dictionary_encode()
+        used = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.words) > WORDS_KEPT:  # common words are among those used now, and stay
-            self.words = {word: self.words[word] for word in used & self.words.keys()}
-        new = list(used - self.words.keys())
+            self.words = {word: self.words[word] for word in used if word in self.words}
+        packed = list(map(self.words.get, used))
+        new = [word for word, ids in zip(used, packed) if ids is None]
+        if self.parted:
+            alone = pc.match_substring_regex(pa.array(new, pa.string()), self.PART).to_numpy(zero_copy_only=False).tolist()
+            self._learn_parts([word for word, is_part in zip(new, alone) if is_part])
+            new = [word for word, is_part in zip(new, alone) if not is_part]
         for at in range(0, len(new), 1000):
             self._learn(new[at:at + 1000])
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        packed = [self.words[word] if ids is None else ids for word, ids in zip(used, packed)]
+        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        codes = parts.indices.to_numpy().reshape(len(both), -1).T[words.indices.to_numpy()].ravel()
+        sizes = lengths[codes]
+        ends = np.append(0, np.cumsum(sizes))
+        places = np.arange(ends[-1]) + np.repeat((np.cumsum(lengths) - lengths)[codes] - ends[:-1], sizes)
+        ids = memoryview(np.frombuffer(b"".join(packed), "<u4")[places].tobytes())
+        bounds = (4 * ends[len(both) * split.offsets.to_numpy()]).tolist()
+        return [bytes(ids[start:end]) for start, end in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -172,9 +261,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
         return pa.RecordBatch.from_pylist([row], BLOCK_TYPE)
 
     for batch in batches:
-        for at in range(0, len(batch), 500):
-            rows = batch.slice(at, 500)
-            for doc_id, ids in zip(rows.column(0).to_pylist(), tokenizer.encode(rows.column(1).to_pylist())):
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES, prepend=-1)).tolist()
+        for start, stop in zip(cuts, [*cuts[1:], len(batch)]):
+            rows = batch.slice(start, stop - start)
+            for doc_id, ids in zip(rows.column(0).to_pylist(), tokenizer.encode(rows.column(1))):
                 doc_ids.append(doc_id)
                 packed.append(ids + end)
                 size += len(ids) // 4 + 1

@@ -3,6 +3,8 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from slidewatch.llm import token_files
@@ -21,6 +23,35 @@ def test_compression_is_exact_and_any_part_can_be_read():
     assert len(token_files.Grammar.of(np.full(1 << 20, 7)).symbols) < 2 * token_files.LEAST
 
 
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(3)
+    for ids in (rng.zipf(1.3, 50_000) % 500, np.repeat(rng.integers(0, 5, 9000), rng.integers(1, 9, 9000))):
+        symbols = token_files.Grammar.of(ids).symbols.tolist()
+        last, times = {}, {}
+        for at, pair in enumerate(zip(symbols, symbols[1:])):
+            if last.get(pair) != at - 1:  # pairs of one symbol in a row overlap
+                last[pair], times[pair] = at, times.get(pair, 0) + 1
+        assert max(times.values()) < token_files.LEAST
+
+
+def test_capitals_and_signs_make_no_new_words_to_encode():
+    words = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
+    words.encode(pa.array(["Café café, CAFÉ. (café)\ncafé!"]))
+    assert set(words.words) == {"", "café", ",", ".", "!", "(café)"}
+
+
+@pytest.mark.parametrize("parted", [True, False])
+def test_each_text_gets_the_tokenizers_ids(parted):
+    words = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
+    words.parted &= parted
+    rng = random.Random(4)
+    # made-up texts of letters whose lower case or composition is special, signs and control strings
+    pieces = [*"aZéÉßİıǅŸªµº×Σςſ²٣_'’.,!<|>`~^-\t\x1c\x85\u0307\u0308\u0331HtTJ \n  ", "<|endoftext|>", "'S", "it's", "Ġ", "Ċ", "word"]
+    texts = TEXTS + ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(4000)]
+    for text, ids in zip(texts, words.encode(pa.array(["cut off", *texts])[1:]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == words.tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 def test_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 3000)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
